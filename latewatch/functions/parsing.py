@@ -10,6 +10,8 @@ from latewatch.functions.numbers import as_column
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
 
+_SEAL = "_seal"
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters reuse them.
@@ -25,12 +27,17 @@ def json_object(text: Column | str, schema: StructType | MapType) -> Column:
     """Parse text that is exactly one complete JSON object; anything else gives null.
 
     On its own ``from_json`` keeps the fields of a truncated object and overlooks text after a
-    complete one. Parsing the text as the first of two array elements exposes both faults.
+    complete one. So the text is parsed as the first of two array elements. The second is a seal
+    made from the text's hash, which the parser reaches only if the text was one whole value.
     """
-    wrapped = F.concat(F.lit("["), as_column(text), F.lit(",null]"))
-    parsed = F.from_json(wrapped, ArrayType(schema), {"allowSingleQuotes": "false"})
-    pairs = F.filter(F.array(parsed), lambda elements: F.array_size(elements) == 2)
-    return F.get(F.get(pairs, 0), 0)
+    text = as_column(text)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    if isinstance(schema, StructType):
+        schema = StructType(list(schema)).add(_SEAL, "string")
+    parsed = F.from_json(sealed, ArrayType(schema), {"allowSingleQuotes": "false"})
+    intact = F.filter(F.array(parsed), lambda elements: F.get(elements, 1)[_SEAL] == seal)
+    return F.get(F.get(intact, 0), 0)
 
 
 def csv_records(content: Column | str) -> Column:

@@ -17,6 +17,9 @@ SMALLEST_DEVIATION = 0.1
 # Fitting stops when a step gains less than this in mean log-likelihood.
 _CONVERGED = 1e-7
 
+# Keeps a regime that explains next to nothing from getting a share of exactly 0.
+_SMALLEST_SHARE = 1e-15
+
 _MIXTURE = record(
     route=STRING,
     events=LONG,
@@ -63,12 +66,13 @@ def _fit_bins(bins: pd.DataFrame) -> pd.DataFrame:
     membership = np.array([~is_above, is_above], dtype=float)
     likelihood = -math.inf
     while True:
-        mass = np.maximum(membership * weight, np.finfo(float).tiny)
-        shares = mass.sum(axis=1, keepdims=True)
-        centres = (mass * mean).sum(axis=1, keepdims=True) / shares
+        mass = membership * weight + np.finfo(float).tiny
+        totals = mass.sum(axis=1, keepdims=True)
+        centres = (mass / totals * mean).sum(axis=1, keepdims=True)
         squares = variance + (mean - centres) ** 2
-        spreads = np.sqrt((mass * squares).sum(axis=1, keepdims=True) / shares)
+        spreads = np.sqrt((mass / totals * squares).sum(axis=1, keepdims=True))
         spreads = np.maximum(spreads, SMALLEST_DEVIATION)
+        shares = totals.clip(_SMALLEST_SHARE, 1 - _SMALLEST_SHARE)
 
         joint = np.log(shares / spreads) - squares / spreads**2 / 2
         density = np.logaddexp(*joint)
