@@ -4,11 +4,10 @@ import math
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.operators.bins import bin_moments
+from latewatch.operators.bins import Bins, bin_moments, fit_to_bins
 from latewatch.operators.lookup import Lookup
 from latewatch.schemas import DOUBLE, INT, LONG, STRING, record
 from latewatch.workspace import checkpoint
@@ -47,7 +46,7 @@ def clipped_baselines(
     finished = []
     while True:
         bins = bin_moments(remaining, ["route", "events", "rounds"], "delay_min")
-        progress = checkpoint(bins.groupBy("route").applyInPandas(lambda b: clip(b), _PROGRESS))
+        progress = checkpoint(fit_to_bins(bins, "route", clip, _PROGRESS))
         finished.append(progress.where(F.col("ceiling").isNull()).drop("ceiling"))
         unfinished = progress.dropna(subset="ceiling").select("route", "events", "rounds", "ceiling")
         if unfinished.isEmpty():
@@ -56,13 +55,10 @@ def clipped_baselines(
         remaining = remaining.where(F.col("delay_min") <= F.col("ceiling"))
 
 
-def _clip_bins(bins: pd.DataFrame, threshold: float, min_samples: int) -> pd.DataFrame:
-    route, events, steps = bins.loc[0, ["route", "events", "rounds"]]
-    bins = bins.sort_values("bin")
-    n, mean, variance, low, high = (
-        bins[name].to_numpy() for name in ("n", "mean", "variance", "low", "high")
-    )
-    stop, ceiling = len(bins), None
+def _clip_bins(bins: Bins, threshold: float, min_samples: int) -> tuple:
+    route, events, steps = (bins[name][0] for name in ("route", "events", "rounds"))
+    n, mean, variance, low, high = (bins[name] for name in ("n", "mean", "variance", "low", "high"))
+    stop, ceiling = len(n), None
     while ceiling is None:
         kept = int(n[:stop].sum())
         if low[0] == high[stop - 1]:
@@ -77,5 +73,4 @@ def _clip_bins(bins: pd.DataFrame, threshold: float, min_samples: int) -> pd.Dat
         stop = np.searchsorted(high, limit, side="right")
         if low[stop] <= limit:
             ceiling = limit
-    row = (route, events or int(n.sum()), kept, steps, centre, spread, high[stop - 1], ceiling)
-    return pd.DataFrame([row], columns=_PROGRESS.names)
+    return route, events or n.sum(), kept, steps, centre, spread, high[stop - 1], ceiling

@@ -53,8 +53,9 @@ def score_rolling(
     rows = segments.rows
     entries = _entry_baselines(segments, rule, value, baselines)
     if entries is not None:
-        # An entry has no position, so it sorts ahead of the rows of its segment.
-        rows = rows.unionByName(entries, allowMissingColumns=True)
+        # An entry has no position, so it sorts ahead of the rows of its segment. Those get an
+        # empty array, because Spark takes quadratic time to hand null arrays to Arrow.
+        rows = rows.withColumn(_ENTRY, F.array()).unionByName(entries, allowMissingColumns=True)
 
     continued = baselines is not None
     added = [*SCORES, *(_NEXT_BASELINE if continued else [])]

@@ -15,7 +15,7 @@ from latewatch.schemas import DELAY_EVENTS, SCORED_DELAY_EVENTS, SCORED_MESSAGES
 from latewatch.sinks.parquet import BatchTable, VersionedTable
 from latewatch.sources.events import is_scorable, rejected_events
 from latewatch.sources.history import FILE_ORDER, parse_exports, valid_records, without_context
-from latewatch.workspace import checkpoint
+from latewatch.workspace import spooled
 
 logger = logging.getLogger(__name__)
 
@@ -38,10 +38,10 @@ def backfill_events(
 
 def backfill_history(files: DataFrame, target: str, rule: RollingRule = DEFAULT_RULE) -> DataFrame:
     """Replace ``target`` with the valid records of CSV exports, scored in file order."""
-    records = checkpoint(valid_records(parse_exports(files)))
-    scored = score_rolling(records, rule, order=FILE_ORDER)
-    stored = without_context(scored.select(*records.columns, stored_zscore(), "is_anomaly"))
-    return VersionedTable(files.sparkSession, target).replace(stored)
+    with spooled(valid_records(parse_exports(files))) as records:
+        scored = score_rolling(records, rule, order=FILE_ORDER)
+        stored = without_context(scored.select(*records.columns, stored_zscore(), "is_anomaly"))
+        return VersionedTable(files.sparkSession, target).replace(stored)
 
 
 class ScheduledScoring:

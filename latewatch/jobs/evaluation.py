@@ -8,21 +8,22 @@ from latewatch.detectors.rule import RollingRule
 from latewatch.reports.accuracy import precision_recall
 from latewatch.reports.delivery import exact_latency, throughput
 from latewatch.schemas import SCORED_MESSAGES
+from latewatch.session import side_by_side
 from latewatch.sinks.parquet import VersionedTable
 from latewatch.sources.messages import decode_messages, valid_messages
 from latewatch.sources.tables import small_table
-from latewatch.workspace import checkpoint
+from latewatch.workspace import spooled
 
 
 def evaluate_feed(messages: DataFrame, target: str, rule: RollingRule = DEFAULT_RULE) -> DataFrame:
     """Score the whole feed into a fresh table; return its throughput, latency and accuracy."""
     spark = messages.sparkSession
-    events = checkpoint(valid_messages(decode_messages(messages)))
-    scored = score_rolling(events, rule).withColumn("zscore", stored_zscore())
-    stored = VersionedTable(spark, target, SCORED_MESSAGES).replace(scored)
-
-    parts = [throughput(events), exact_latency(stored).drop("measured"), precision_recall(stored)]
-    speed, latency, accuracy = (part.first() for part in parts)
+    with spooled(valid_messages(decode_messages(messages))) as events:
+        scored = score_rolling(events, rule).withColumn("zscore", stored_zscore())
+        stored = VersionedTable(spark, target, SCORED_MESSAGES).replace(scored)
+        percentiles = exact_latency(stored).drop("measured")
+        parts = [throughput(events), percentiles, precision_recall(stored)]
+        speed, latency, accuracy = side_by_side(spark, *(part.first for part in parts))
     if (count := stored.count()) != speed.events:
         raise RuntimeError(f"Stored {count} events for {speed.events} valid messages")
     schema = StructType([field for part in parts for field in part.schema])

@@ -12,7 +12,7 @@ from latewatch.operators.context import Context
 from latewatch.schemas import STORED_EVENTS
 from latewatch.sinks.parquet import VersionedTable
 from latewatch.sources.events import is_scorable
-from latewatch.workspace import checkpoint
+from latewatch.workspace import spool
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def rescore(table: VersionedTable, rule: RollingRule) -> DataFrame:
     former = {"zscore": "former_zscore", "is_anomaly": "was_anomaly"}
     scorable = stored.where(is_scorable()).select("id", "route", "delay_min", *former)
     keeps_verdict = F.col("is_anomaly").eqNullSafe(F.col("was_anomaly"))
-    updates = checkpoint(
+    updates = spool(
         score_rolling(scorable.withColumnsRenamed(former), rule, order=["id"])
         .withColumn("zscore", stored_zscore())
         .where(~(keeps_verdict & F.col("zscore").eqNullSafe(F.col("former_zscore"))))
@@ -77,7 +77,7 @@ def first_copies(stored: DataFrame) -> DataFrame:
 
 def remove_repeats(stored: DataFrame, target: str) -> DataFrame:
     """Replace ``target`` with one row per event; return those rows with their ``copies``."""
-    kept = checkpoint(first_copies(stored))
+    kept = spool(first_copies(stored))
     VersionedTable(stored.sparkSession, target, STORED_EVENTS).replace(kept)
     events, rows = kept.agg(F.count("*"), *sums("copies")).first()
     logger.info("Removed %d repeated rows and kept %d events", rows - events, events)

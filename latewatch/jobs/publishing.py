@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from latewatch.operators.context import Context
 from latewatch.sinks.topics import Topic
 from latewatch.sources.events import is_scorable
-from latewatch.sources.history import FILE_ORDER, parse_exports, valid_records, without_context
+from latewatch.sources.history import (
+    FILE_ORDER,
+    NEEDED_COLUMNS,
+    parse_exports,
+    valid_records,
+    without_context,
+)
 from latewatch.sources.messages import encode_message, now_ms
-from latewatch.workspace import checkpoint
+from latewatch.workspace import spooled
 
 logger = logging.getLogger(__name__)
 
@@ -30,9 +36,9 @@ def enrich_and_publish(events: DataFrame, context: Context, topic: Topic) -> int
 
 def replay_history(files: DataFrame, topic: Topic) -> int:
     """Send the valid records of CSV exports in file order, and warn about unusable files."""
-    records = checkpoint(parse_exports(files))
-    unusable = records.where(F.col("reason") == "missing_column")
-    by_column = unusable.groupBy("detail").agg(F.count("*"), F.min("file_id"))
-    for column, count, example in by_column.collect():
-        logger.warning("No column %r in %d file(s), such as file %d", column, count, example)
-    return publish_events(without_context(valid_records(records)), topic, FILE_ORDER)
+    with spooled(parse_exports(files)) as records:
+        unusable = records.where(F.col("reason") == "missing_column")
+        by_column = unusable.groupBy("detail").agg(F.count("*"), F.min("file_id"))
+        for column, count, example in by_column.take(len(NEEDED_COLUMNS)):
+            logger.warning("No column %r in %d file(s), such as file %d", column, count, example)
+        return publish_events(without_context(valid_records(records)), topic, FILE_ORDER)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.numbers import clamp
 from latewatch.models.logistic import condition_indicators
 from latewatch.models.route_norms import RouteNorms
 from latewatch.operators.lookup import Lookup
@@ -15,32 +14,31 @@ _EFFECTS = (
     (("conditions",), 5),
     (("route",), 2),
     (("station",), 10),
-    (("route", "station"), 15),
     (("route", "conditions"), 200),
 )
 
-# Training delays count as at most this many spreads from their route's usual one.
+# A delay further than this many spreads from its route's usual one is not an ordinary delay.
 _TRUSTED_SPREADS = 4
 
 
 class ExpectedDelayModel:
-    """A network-wide level plus effects of the conditions, the route, the station and the stop.
+    """A network-wide level plus effects of the conditions, the route and the station.
 
     Each effect is the mean of what the earlier ones leave unexplained, shrunk towards 0 where
-    there are few events, so a name that was never seen just has no effect. Far-off delays are
-    capped, so that a spell of unlabelled disruption does not become a route's normal.
+    there are few events, so a name that was never seen just has no effect. Far-off delays carry
+    no weight, so that a spell of unlabelled disruption does not become a route's normal.
 
     The events, which must be valid and have their context, are counted once per stop and
     conditions; the effects are fitted to those counts.
     """
 
     def __init__(self, ordinary: DataFrame):
-        reach = F.col("spread") * _TRUSTED_SPREADS
-        capped = clamp("delay_min", F.col("usual") - reach, F.col("usual") + reach)
+        distance = F.abs(F.col("delay_min") - F.col("usual"))
         cells = checkpoint(
             _with_conditions(RouteNorms(ordinary).add_to(ordinary))
+            .where(distance <= F.col("spread") * _TRUSTED_SPREADS)
             .groupBy("route", "station", "conditions")
-            .agg(F.count("*").alias("events"), F.sum(capped).alias("minutes"))
+            .agg(F.count("*").alias("events"), F.sum("delay_min").alias("minutes"))
         )
         self.level = cells.agg(F.try_divide(F.sum("minutes"), F.sum("events"))).first()[0] or 0.0
         self.effects: list[Lookup] = []

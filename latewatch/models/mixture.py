@@ -3,11 +3,10 @@
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.operators.bins import bin_moments
+from latewatch.operators.bins import Bins, bin_moments, fit_to_bins
 from latewatch.operators.lookup import Lookup
 from latewatch.schemas import DOUBLE, LONG, STRING, record
 
@@ -43,7 +42,7 @@ def delay_regimes(events: DataFrame, min_events: int = 100) -> DataFrame:
     eligible = F.when(varies & (F.count("*") >= min_events), F.avg("delay_min")).alias("centre")
     centres = Lookup(delays.groupBy("route").agg(eligible).dropna(), "route")
     bins = bin_moments(centres.join(delays, "inner"), ["route"], "delay_min", F.col("centre"))
-    fits = Lookup(bins.groupBy("route").applyInPandas(_fit_bins, _MIXTURE), "route")
+    fits = Lookup(fit_to_bins(bins, "route", _fit_bins, _MIXTURE), "route")
 
     share = F.col("disrupted_share")
     normal, disrupted = _log_density("normal", 1 - share), _log_density("disrupted", share)
@@ -58,11 +57,10 @@ def _log_density(regime: str, weight: Column) -> Column:
     return F.log(weight / deviation / math.sqrt(math.tau)) - distance * distance / 2
 
 
-def _fit_bins(bins: pd.DataFrame) -> pd.DataFrame:
-    bins = bins.sort_values("bin")
-    n, mean, variance = (bins[name].to_numpy() for name in ("n", "mean", "variance"))
+def _fit_bins(bins: Bins) -> tuple:
+    n, mean, variance = bins["n"], bins["mean"], bins["variance"]
     weight = n / n.sum()
-    is_above = bins["bin"].to_numpy() > 0
+    is_above = bins["bin"] > 0
     membership = np.array([~is_above, is_above], dtype=float)
     likelihood = -math.inf
     while True:
@@ -82,5 +80,4 @@ def _fit_bins(bins: pd.DataFrame) -> pd.DataFrame:
             break
 
     normal, disrupted = sorted(zip(centres.flat, spreads.flat, shares.flat))
-    row = (bins["route"].iloc[0], n.sum(), *normal[:2], *disrupted)
-    return pd.DataFrame([row], columns=_MIXTURE.names)
+    return bins["route"][0], n.sum(), *normal[:2], *disrupted

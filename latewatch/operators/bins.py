@@ -1,15 +1,21 @@
 """Summaries of a distribution whose size does not depend on the number of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Bins are this wide near the origin and widen by one part in ten thousand with distance, so
 # values within a day's worth of minutes either way fall into fewer than 60,000 bins.
 _FINEST = 0.01
 _GROWTH = 1e-4
 
+Bins = dict[str, np.ndarray]
+
 
 def bin_moments(
     rows: DataFrame, keys: Sequence[str], value: str, origin: Column | float = 0.0
@@ -28,3 +34,19 @@ def bin_moments(
         F.min(value).alias("low"),
         F.max(value).alias("high"),
     )
+
+
+def fit_to_bins(
+    bins: DataFrame, key: str, fit: Callable[[Bins], tuple], schema: StructType
+) -> DataFrame:
+    """One row per ``key``, which ``fit`` makes from the columns of its bins, lowest bin first."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_key(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("bin")
+        result = fit({name: rows[name].to_numpy() for name in rows.column_names})
+        return pa.table([[value] for value in result], schema=arrow_schema)
+
+    # Bins are few but fitting them is not cheap, so keep Spark from merging them into one task.
+    spread = bins.repartition(bins.sparkSession.sparkContext.defaultParallelism, key)
+    return spread.groupBy(key).applyInArrow(fit_key, schema)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day, hour_number, parse_strictly
 from latewatch.operators.lookup import Lookup
+from latewatch.session import side_by_side
 from latewatch.sources.tables import read_optional_table
 from latewatch.sources.weather import UNKNOWN_WEATHER, weather_by_hour
 
@@ -31,8 +32,11 @@ class Context:
     """
 
     def __init__(self, weather: DataFrame, calendar: DataFrame):
-        self._weather = Lookup(known_hours(weather).toDF("_hour", "_weather"), "_hour")
-        self._calendar = Lookup(event_days(calendar).toDF("_day", "_event"), "_day")
+        self._weather, self._calendar = side_by_side(
+            weather.sparkSession,
+            lambda: Lookup(known_hours(weather).toDF("_hour", "_weather"), "_hour"),
+            lambda: Lookup(event_days(calendar).toDF("_day", "_event"), "_day"),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Context":

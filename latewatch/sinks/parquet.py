@@ -111,17 +111,15 @@ class BatchTable:
     def folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"
 
-    def append(
-        self, rows: DataFrame, number: int, finish: Callable[[str], None] | None = None
-    ) -> None:
-        """Add a batch unless it is there already. ``finish`` sees its folder before readers do."""
-        if self.has(number):
-            return
-        hidden = f"{self.path}/_incoming-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(hidden)
-        if finish:
-            finish(hidden)
-        self._files.rename(hidden, self.folder(number))
+    def commit(self, number: int, write: Callable[[str], None]) -> None:
+        """Unless the batch is there already, let ``write`` fill a folder and publish that as it."""
+        if not self.has(number):
+            hidden = f"{self.path}/_incoming-{uuid.uuid4().hex}"
+            write(hidden)
+            self._files.rename(hidden, self.folder(number))
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        self.commit(number, rows.select(*self.schema.names).write.parquet)
 
     def append_unless_empty(self, rows: DataFrame, number: int) -> None:
         """Like ``append``, for rows that are cheap to look at twice; no rows leave no files."""

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from latewatch.workspace import checkpoint
+from latewatch.workspace import spooled
 
 REFRESH_INTERVAL = "3 seconds"
 
@@ -37,7 +37,7 @@ class StreamingJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.process(checkpoint(batch), number))
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start(checkpointLocation=f"{self.target}/checkpoint")
         )
@@ -45,3 +45,7 @@ class StreamingJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and return when that is done."""
         self.start(stream, interval=None).awaitTermination()
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with spooled(batch) as rows:
+            self.process(rows, number)

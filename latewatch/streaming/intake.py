@@ -7,11 +7,11 @@ from latewatch.functions.clock import is_rush_hour
 from latewatch.operators.context import Context
 from latewatch.schemas import BOOLEAN, DOUBLE, FEED_MESSAGES, LONG, STRING, WALL_CLOCK, record
 from latewatch.sinks.parquet import BatchTable
-from latewatch.sinks.topics import OrderedFolder, in_ranges
+from latewatch.sinks.topics import OrderedFolder
 from latewatch.sources.history import HISTORY_EVENTS, is_valid_record, parse_exports, valid_records
 from latewatch.streaming.base import StreamingJob
 from latewatch.streaming.scoring import FeedJob
-from latewatch.workspace import checkpoint
+from latewatch.workspace import spooled
 
 LEDGER = record(
     file_id=LONG,
@@ -52,12 +52,10 @@ class RepeatAwareJob(StreamingJob):
         firsts = rows.groupBy(digest).agg(F.min(self.position).alias("_first")).drop("_digest")
         return rows.unionByName(firsts, allowMissingColumns=True)
 
-    def mark_repeats(self, batch: DataFrame) -> DataFrame:
-        """The rows of a batch, each with ``is_repeat``."""
-        firsts = batch.select("_first").dropna()
-        rows = batch.dropna(subset=self.position).drop("_first")
-        marked = rows.join(firsts, F.col(self.position) == F.col("_first"), "left")
-        return marked.withColumn("is_repeat", F.col("_first").isNull()).drop("_first")
+    def first_sightings(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch whose text no earlier row had."""
+        firsts = batch.select(F.col("_first").alias(self.position))
+        return batch.drop("_first").join(firsts, self.position, "left_semi")
 
 
 class ResendFilter(RepeatAwareJob):
@@ -71,8 +69,7 @@ class ResendFilter(RepeatAwareJob):
         self.messages = OrderedFolder(spark, f"{self.target}/messages", FEED_MESSAGES)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        firsts = self.mark_repeats(batch).where(~F.col("is_repeat"))
-        self.messages.append(in_ranges(firsts, ["seq"], batch.count(), min_files=1), number)
+        self.messages.append(self.first_sightings(batch).orderBy("seq"), number)
 
 
 class HistoryIngest(RepeatAwareJob):
@@ -87,22 +84,25 @@ class HistoryIngest(RepeatAwareJob):
         self.ledger = BatchTable(spark, f"{self.target}/ledger", LEDGER)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        files = self.mark_repeats(batch)
-        records = checkpoint(parse_exports(files.where(~F.col("is_repeat"))))
-        self.events.append_unless_empty(valid_records(records), number)
-
-        loaded_at = F.when(is_valid_record(), F.col("ts"))
-        is_unusable = F.bool_or(F.col("reason") == "missing_column")
-        outcomes = records.groupBy("file_id").agg(
-            F.when(is_unusable, "missing_column").otherwise("loaded").alias("status"),
-            F.count(loaded_at).alias("loaded_records"),
-            (F.max("record_no") - F.count(loaded_at)).alias("rejected_records"),
-            F.min(loaded_at).alias("first_ts"),
-            F.max(loaded_at).alias("last_ts"),
-        )
         arrived = batch.select("file_id", "file_name").dropna(subset="file_id")
-        unread = {"status": "repeat", "loaded_records": 0, "rejected_records": 0}
-        self.ledger.append(arrived.join(outcomes, "file_id", "left").fillna(unread), number)
+        with spooled(parse_exports(self.first_sightings(batch))) as records:
+            self.events.append_unless_empty(valid_records(records), number)
+            self.ledger.append(_ledger_entries(arrived, records), number)
+
+
+def _ledger_entries(arrived: DataFrame, records: DataFrame) -> DataFrame:
+    """What became of each file. One that wasn't parsed at all repeats an earlier one."""
+    loaded_at = F.when(is_valid_record(), F.col("ts"))
+    is_unusable = F.bool_or(F.col("reason") == "missing_column")
+    outcomes = records.groupBy("file_id").agg(
+        F.when(is_unusable, "missing_column").otherwise("loaded").alias("status"),
+        F.count(loaded_at).alias("loaded_records"),
+        (F.max("record_no") - F.count(loaded_at)).alias("rejected_records"),
+        F.min(loaded_at).alias("first_ts"),
+        F.max(loaded_at).alias("last_ts"),
+    )
+    unread = {"status": "repeat", "loaded_records": 0, "rejected_records": 0}
+    return arrived.join(outcomes, "file_id", "left").fillna(unread)
 
 
 class ContextCompletion(FeedJob):
@@ -113,6 +113,7 @@ class ContextCompletion(FeedJob):
         self.events = BatchTable(spark, f"{self.target}/events", COMPLETED_EVENTS)
         self._context = context
 
-    def process(self, batch: DataFrame, number: int) -> None:
-        completed = self._context.complete(self.admit(batch, number))
-        self.events.append_unless_empty(completed.withColumn("is_rush", is_rush_hour("ts")), number)
+    def process_valid(self, events: DataFrame, number: int) -> None:
+        if not events.isEmpty():
+            completed = self._context.complete(events).withColumn("is_rush", is_rush_hour("ts"))
+            self.events.append(completed, number)

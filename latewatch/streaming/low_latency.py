@@ -19,13 +19,20 @@ from pyspark.sql.types import StructType
 
 from latewatch.detectors.rolling import DEFAULT_RULE, SCORES, stored_zscore
 from latewatch.detectors.rule import RollingRule, apply_rule
-from latewatch.schemas import BINARY, DOUBLE, SCORED_DELAY_EVENTS, STRING, WALL_CLOCK, record
+from latewatch.schemas import (
+    BINARY,
+    DOUBLE,
+    REJECTED_MESSAGES,
+    SCORED_DELAY_EVENTS,
+    STRING,
+    WALL_CLOCK,
+    record,
+)
 from latewatch.sinks.database import DatabaseTable
 from latewatch.sinks.parquet import BatchTable
 from latewatch.sources.events import is_scorable
-from latewatch.sources.messages import rejected_messages, valid_messages
+from latewatch.sources.messages import decode_messages, rejected_messages, valid_messages
 from latewatch.streaming.base import StreamingJob
-from latewatch.streaming.scoring import FeedJob
 
 logger = logging.getLogger(__name__)
 
@@ -77,7 +84,7 @@ class EventScoring(StreamingJob):
         self.scored.append_unless_empty(batch, number)
 
 
-class DatabaseScoring(FeedJob):
+class DatabaseScoring(StreamingJob):
     """Score messages into a relational table, with the measured time from sending to scoring.
 
     A message's position in the topic is its ``id``, so a replayed batch inserts nothing twice.
@@ -91,12 +98,13 @@ class DatabaseScoring(FeedJob):
         rule: RollingRule = DEFAULT_RULE,
     ):
         super().__init__(spark, target)
+        self.quarantine = BatchTable(spark, f"{self.target}/quarantine", REJECTED_MESSAGES)
         self.database = database
         self.rule = rule
         database.create_if_absent()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        decoded = super().transform(stream)
+        decoded = decode_messages(stream)
         scored = score_stream(valid_messages(decoded), self.rule).withColumns(
             {
                 "id": F.col("seq"),

@@ -4,9 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.filesystem import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -35,8 +39,31 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, keep them in the shared folder and cut their lineage."""
+    """Compute a summary once, keep it in the shared folder and cut its lineage."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for rows as numerous as the events.
+
+    They are kept as Parquet, which is far smaller and lets each reader take only its columns.
+    """
+    return _through(rows, scratch_dir(rows.sparkSession, "spool"))
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``spool`` that is removed when the block ends, so that a long job doesn't pile them up."""
+    folder = scratch_dir(rows.sparkSession, "spool")
+    try:
+        yield _through(rows, folder)
+    finally:
+        FileSystem(rows.sparkSession, folder).remove_own_folder(folder)
+
+
+def _through(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
