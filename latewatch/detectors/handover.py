@@ -21,13 +21,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, StructType
 
 from latewatch.detectors.rule import RollingRule, apply_rule
 from latewatch.operators.segments import SEGMENT, Segmented
+from latewatch.operators.sequences import map_segments
 from latewatch.schemas import DOUBLE, LONG, record
 from latewatch.workspace import checkpoint
 
@@ -45,13 +45,12 @@ def pack(segments: Segmented, value: str, label: str | None = None) -> Segmented
     """Reduce each segment to one row of ordered ``values`` and ``labels``, cheap to replay."""
     group, order = [*segments.keys, SEGMENT], list(segments.order)
 
-    def pack_segment(rows: pa.Table) -> pa.Table:
-        in_order = pc.sort_indices(rows, [(name, "ascending") for name in order])
-        packed = rows.select(group).slice(0, 1)
-        for name in ("values", "labels"):
-            items = rows[name].take(in_order).combine_chunks()
-            packed = packed.append_column(name, pa.ListArray.from_arrays([0, len(items)], items))
-        return packed
+    def pack_segments(rows: pa.Table, members: list[np.ndarray]) -> pa.Table:
+        packed = pa.concat_tables(rows.select(group).slice(numbers[0], 1) for numbers in members)
+        for name in _PACKED.names:
+            items = rows[name].to_numpy()
+            packed = packed.append_column(name, pa.array([items[numbers] for numbers in members]))
+        return packed.combine_chunks()
 
     labels = F.col(label) if label else F.lit(None)
     narrow = segments.rows.select(
@@ -61,7 +60,8 @@ def pack(segments: Segmented, value: str, label: str | None = None) -> Segmented
         F.coalesce(labels.cast("int"), F.lit(_UNLABELLED)).cast("tinyint").alias("labels"),
     )
     schema = StructType([*narrow.select(*group).schema, *_PACKED])
-    return segments.with_rows(checkpoint(narrow.groupBy(*group).applyInArrow(pack_segment, schema)))
+    packed = map_segments(segments.with_rows(narrow), pack_segments, schema)
+    return segments.with_rows(checkpoint(packed))
 
 
 def settle(

@@ -1,19 +1,19 @@
 """The main detector: each delay against the recent normal delays of its route."""
 
-import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from latewatch.detectors.handover import pack, settle
 from latewatch.detectors.rule import RollingRule, Scores, apply_rule
+from latewatch.functions.numbers import round_quickly
 from latewatch.operators.segments import SEGMENT, Segmented, split_large_keys
+from latewatch.operators.sequences import map_segments
 from latewatch.schemas import BOOLEAN, DOUBLE, INT, record
 
 DEFAULT_RULE = RollingRule()
@@ -25,7 +25,7 @@ _ENTRY = "_entry"
 
 def stored_zscore() -> Column:
     """``zscore`` to the six decimals that tables keep. Verdicts use the unrounded score."""
-    return F.round("zscore", 6).alias("zscore")
+    return round_quickly("zscore", 6).alias("zscore")
 
 
 def score_rolling(
@@ -43,32 +43,23 @@ def score_rolling(
     Python workers, so select the ones you need first.
 
     To continue an earlier run, pass ``baselines`` with the keys and their ``baseline`` arrays. The
-    result then also has ``next_baseline``, which is set at least on the last row of every key.
+    result then also has ``next_baseline``, which is set on the last row of every segment.
 
-    The rows are shuffled and sorted once and then streamed through their tasks. Large keys are
-    scored in parallel segments, with exactly the result of a single sequential pass.
+    The rows are shuffled once. Large keys are scored in parallel segments, with exactly the result
+    of a single sequential pass; finding where those start takes a second, narrow shuffle of them.
     """
     segments = split_large_keys(events, keys, order)
-    group = [*keys, SEGMENT]
-    rows = segments.rows
     entries = _entry_baselines(segments, rule, value, baselines)
     if entries is not None:
         # An entry has no position, so it sorts ahead of the rows of its segment. Those get an
         # empty array, because Spark takes quadratic time to hand null arrays to Arrow.
-        rows = rows.withColumn(_ENTRY, F.array()).unionByName(entries, allowMissingColumns=True)
-
-    continued = baselines is not None
-    added = [*SCORES, *(_NEXT_BASELINE if continued else [])]
-    score = partial(
-        _score_partition,
-        rule=rule,
-        group=group,
-        value=value,
-        columns=events.columns,
-        continued=continued,
-    )
-    ordered = rows.repartition(*group).sortWithinPartitions(F.xxhash64(*group), *group, *order)
-    return ordered.mapInArrow(score, StructType([*events.schema, *added]))
+        rows = segments.rows.withColumn(_ENTRY, F.array())
+        segments = segments.with_rows(rows.unionByName(entries, allowMissingColumns=True))
+
+    added = SCORES if baselines is None else [*SCORES, *_NEXT_BASELINE]
+    schema = StructType([*events.schema, *added])
+    score = partial(_score_segments, rule=rule, value=value, columns=schema.names)
+    return map_segments(segments, score, schema)
 
 
 def _entry_baselines(
@@ -87,46 +78,22 @@ def _entry_baselines(
     return entries
 
 
-def _score_partition(
-    batches: Iterator[pa.RecordBatch],
-    rule: RollingRule,
-    group: list[str],
-    value: str,
-    columns: list[str],
-    continued: bool,
-) -> Iterator[pa.RecordBatch]:
-    last_group, baseline = None, np.empty(0)
-    for batch in batches:
-        groups = batch.select(group)
-        values = batch[value].to_numpy(zero_copy_only=False).astype(float)
-        parts, closing = [], {}
-        for start, stop in _runs(groups):
-            if start > 0 or not (last_group and last_group.equals(groups[:1])):
-                baseline = np.empty(0)
-            if np.isnan(values[start]):
-                baseline = batch[_ENTRY][start].values.to_numpy()
-                start += 1
-            if start < stop:
-                scores, baseline = apply_rule(rule, baseline, values[start:stop])
-                parts.append(scores)
-                closing[stop - 1] = baseline
-        last_group = groups[-1:]
-        if not parts:
-            continue
-
-        is_event = batch[value].is_valid()
-        scored = batch.select(columns).filter(is_event)
-        for name, column in Scores.concatenate(parts)._asdict().items():
-            scored = scored.append_column(name, pa.array(column))
-        if continued:
-            arrays = pa.array(map(closing.get, range(len(batch))), pa.list_(pa.float64()))
-            scored = scored.append_column("next_baseline", arrays.filter(is_event))
-        yield scored
-
-
-def _runs(groups: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-    """Start and stop of each stretch of equal rows."""
-    changes = np.zeros(len(groups) - 1, dtype=bool)
-    for column in groups.columns:
-        changes |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    return itertools.pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(groups)])
+def _score_segments(
+    rows: pa.Table, segments: list[np.ndarray], rule: RollingRule, value: str, columns: list[str]
+) -> pa.Table:
+    values = rows[value].to_numpy().astype(float)
+    scores = Scores.blank(len(rows))
+    closing = np.full(len(rows), None)
+    for segment in segments:
+        baseline = np.empty(0)
+        if np.isnan(values[segment[0]]):
+            baseline, segment = rows[_ENTRY][segment[0]].values.to_numpy(), segment[1:]
+        if len(segment):
+            found, closing[segment[-1]] = apply_rule(rule, baseline, values[segment])
+            scores.put(segment, found)
+
+    for name, column in scores._asdict().items():
+        rows = rows.append_column(name, pa.array(column))
+    if "next_baseline" in columns:
+        rows = rows.append_column("next_baseline", pa.array(closing, pa.list_(pa.float64())))
+    return rows.select(columns).filter(rows[value].is_valid())

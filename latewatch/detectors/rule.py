@@ -53,20 +53,25 @@ class Scores(NamedTuple):
     is_anomaly: np.ndarray
 
     @classmethod
-    def concatenate(cls, parts: list["Scores"]) -> "Scores":
-        return parts[0] if len(parts) == 1 else cls(*map(np.concatenate, zip(*parts)))
+    def blank(cls, size: int) -> "Scores":
+        return cls(*(np.zeros(size, kind) for kind in (np.int32, float, float, bool)))
+
+    def put(self, places: np.ndarray | slice, scores: "Scores") -> None:
+        for column, part in zip(self, scores):
+            column[places] = part
 
 
 def apply_rule(
     rule: RollingRule, baseline: np.ndarray, values: np.ndarray
 ) -> tuple[Scores, np.ndarray]:
-    """Score one or more finite values that follow ``baseline``; also return the next baseline."""
-    parts = []
+    """Score finite values that follow ``baseline``; also return the baseline after them."""
+    scores = Scores.blank(len(values))
     for start in range(0, len(values), _BLOCK):
-        block = values[start : start + _BLOCK]
-        parts.append(_score_block(rule, baseline, block))
-        baseline = np.concatenate([baseline, block[~parts[-1].is_anomaly]])[-rule.window :]
-    return Scores.concatenate(parts), baseline
+        block = slice(start, start + _BLOCK)
+        found = _score_block(rule, baseline, values[block])
+        scores.put(block, found)
+        baseline = np.concatenate([baseline, values[block][~found.is_anomaly]])[-rule.window :]
+    return scores, baseline
 
 
 def _score_block(rule: RollingRule, baseline: np.ndarray, block: np.ndarray) -> Scores:
@@ -108,7 +113,7 @@ def _settle_verdicts(rule: RollingRule, units: np.ndarray, scale: int, guess: np
         verdicts = zscore > rule.threshold
         if np.array_equal(verdicts, guess):
             mean = total / (np.maximum(size, 1).astype(units.dtype) * scale)
-            return Scores(size.astype(np.int32), mean.astype(float), zscore, verdicts)
+            return Scores(size, mean, zscore, verdicts)
         guess = verdicts
 
 

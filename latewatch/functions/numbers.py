@@ -39,6 +39,16 @@ def clamp(value: Column | str, low: Column | float, high: Column | float) -> Col
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def round_quickly(value: Column | str, places: int) -> Column:
+    """Round a computed value, halves away from zero, without the decimals that ``round`` builds.
+
+    The two can differ only for a value within a rounding error of a half.
+    """
+    value, scale = as_column(value), 10.0**places
+    rounded = F.rint(value * (scale + 2 * math.ulp(scale))) / scale + 0.0
+    return F.when(F.abs(value) < 2**50 / scale, rounded).otherwise(value)
+
+
 def floor_divide(value: Column | str, divisor: int) -> Column:
     """``floor(value / divisor)`` of a bigint, without the digits that floating point would lose."""
     value = as_column(value)

@@ -13,6 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewatch.functions.parsing import evaluate_once
 from latewatch.settings import SEGMENT_ROWS
 from latewatch.workspace import checkpoint
 
@@ -21,8 +22,8 @@ SEGMENT = "_segment"
 # A segment spans this many sampled rows, which keeps its size within about twice the target.
 _SAMPLES_PER_SEGMENT = 32
 
-# Bounds the broadcast of cut points to some tens of megabytes; beyond it segments grow instead.
-MAX_CUTS = 1_000_000
+# The most cut points that are broadcast, at 8 to 40 bytes each. Beyond it segments grow instead.
+MAX_CUTS = 4_000_000
 
 
 class Running(NamedTuple):
@@ -125,36 +126,42 @@ def split_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     from a sample, which costs one scan of ``rows`` and no shuffle of them. The sample decides only
     how the work is divided, never a result. ``order`` names numbers or times.
     """
-    key, position = F.xxhash64(*keys), F.struct(*order)
-    cuts = _sample_cuts(rows.select(key.alias("_key"), position.alias("_cut")))
-    if cuts.isEmpty():
+    key = F.xxhash64(*keys)
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    cuts = _choose_cuts(rows.select(key.alias("_key"), position.alias("_cut")))
+    if cuts is None:
         return Segmented(rows.withColumn(SEGMENT, F.lit(0)), keys, order, is_split=False)
 
-    total, longest = cuts.agg(F.count("*"), F.max("_cut_no")).first()
-    stride = math.ceil(total / MAX_CUTS)
-    cuts_by_key = (
-        cuts.where(F.col("_cut_no") % stride == 0)
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    located = rows.join(F.broadcast(cuts_by_key), key == F.col("_key"), "left")
-    located = located.withColumn(SEGMENT, F.col("_cuts").isNotNull().cast("int"))
     # A binary search, unrolled, for the number of cuts at or before the row.
-    for power in reversed(range((longest // stride).bit_length())):
-        passed = F.get("_cuts", F.col(SEGMENT) + (2**power - 2)) <= position
-        step = F.when(passed, 2**power).otherwise(0)
-        located = located.withColumn(SEGMENT, F.col(SEGMENT) + step)
-    return Segmented(located.drop("_key", "_cuts"), keys, order, is_split=True)
-
-
-def _sample_cuts(positions: DataFrame) -> DataFrame:
-    """Positions about one segment apart, numbered along each key."""
+    longest = cuts.agg(F.max(F.array_size("_cuts"))).first()[0] or 0
+    located = rows.join(F.broadcast(cuts), key == F.col("_key"), "left")
+    located = located.withColumn("_passed", F.lit(0))
+    for step in (2**power for power in reversed(range(longest.bit_length()))):
+        is_beyond = F.get("_cuts", F.col("_passed") + (step - 1)) <= position
+        advance = F.when(is_beyond, step).otherwise(0)
+        located = located.withColumn("_passed", F.col("_passed") + advance)
+    # If Spark copied the search into a later filter, the copy would double in size at every step.
+    number = F.col("_passed") + F.col("_cuts").isNotNull().cast("int")
+    numbered = evaluate_once(located, **{SEGMENT: number}).select(*rows.columns, SEGMENT)
+    return Segmented(numbered, keys, order, is_split=True)
+
+
+def _choose_cuts(positions: DataFrame) -> DataFrame | None:
+    """For each large key, sorted positions about one segment apart; None if no key is large."""
     segment_rows = SEGMENT_ROWS.get(positions.sparkSession)
     spacing = min(_SAMPLES_PER_SEGMENT, segment_rows)
-    rank = F.row_number().over(Window.partitionBy("_key").orderBy("_cut"))
+    sample = checkpoint(positions.sample(spacing / segment_rows, seed=1).hint("rebalance"))
+    large = sample.groupBy("_key").count().where(F.col("count") > spacing)
+    if large.isEmpty():
+        return None
+
+    spacing = max(spacing, math.ceil(sample.count() / MAX_CUTS))
     return checkpoint(
-        positions.sample(fraction=spacing / segment_rows, seed=1)
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") % spacing == 0)
-        .select("_key", "_cut", (F.col("_rank") / spacing).cast("int").alias("_cut_no"))
+        sample.join(large, "_key", "left_semi")
+        .repartitionByRange("_key", "_cut")
+        .sortWithinPartitions("_key", "_cut")
+        .withColumn("_row", F.monotonically_increasing_id())
+        .where(F.col("_row") % spacing == spacing - 1)
+        .groupBy("_key")
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )

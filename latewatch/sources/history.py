@@ -4,6 +4,8 @@ Exports differ in their columns and in the order of them, so each file is read b
 Spark's CSV source would apply one file's header to all, which is why whole files are split here.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from latewatch.functions.parsing import (
 from latewatch.operators.ranking import top
 from latewatch.schemas import DOUBLE, LONG, STRING, WALL_CLOCK, record
 from latewatch.sources.weather import UNKNOWN_WEATHER
+from latewatch.workspace import checkpoint
 
 # The columns that an export must have, in the order in which a missing one is reported.
 NEEDED_COLUMNS = ("Date", "Time", "Line", "Station", "Min Delay")
@@ -28,6 +31,8 @@ HISTORY_EVENTS = record(
     file_id=LONG, record_no=LONG, ts=WALL_CLOCK, route=STRING, station=STRING, delay_min=DOUBLE
 )
 
+_FIRST_FILES = 64
+
 _DATE_SHAPE = r"\d{4}-\d\d?-\d\d?"
 _TIME_SHAPE = r"^([01]?\d|2[0-3]):[0-5]?\d\z"
 _DELAY_SHAPE = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
@@ -112,8 +117,18 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def first_valid_records(files: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` valid records in file order, numbered by ``event_no``."""
-    first = top(valid_records(parse_exports(files)), n, FILE_ORDER)
+    """The first ``n`` valid records in file order, numbered by ``event_no``.
+
+    Ever more of the earliest files are parsed, until they hold ``n`` valid records or are all the
+    files there are. No later file could change the result, so a long history costs little.
+    """
+    for wanted in (_FIRST_FILES * 16**attempt for attempt in itertools.count()):
+        earliest = files.select("file_id").orderBy("file_id").limit(wanted)
+        found, last_id = earliest.agg(F.count("*"), F.max("file_id")).first()
+        records = valid_records(parse_exports(files.where(F.col("file_id") <= last_id)))
+        first = checkpoint(top(records, n, FILE_ORDER))
+        if found < wanted or first.count() == n:
+            break
     return first.select(F.col("rank").cast("long").alias("event_no"), *HISTORY_EVENTS.names)
 
 

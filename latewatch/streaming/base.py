@@ -1,6 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,10 @@ class StreamingJob(ABC):
 
     output_mode = "append"
 
+    # A batch is normally computed once and kept while it is processed. A job whose ``transform``
+    # only filters, and which reads each batch just once, has no need of that.
+    keeps_batch = True
+
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target.rstrip("/")
@@ -29,7 +34,7 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
-        """Store one batch of the transformed stream. It is computed once and cheap to reread."""
+        """Store one batch of the transformed stream."""
 
     def start(self, stream: DataFrame, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
         """Run a batch every ``interval``; with None, take what has arrived and then stop."""
@@ -47,5 +52,5 @@ class StreamingJob(ABC):
         self.start(stream, interval=None).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
-        with spooled(batch) as rows:
+        with spooled(batch) if self.keeps_batch else nullcontext(batch) as rows:
             self.process(rows, number)

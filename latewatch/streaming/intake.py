@@ -85,7 +85,8 @@ class HistoryIngest(RepeatAwareJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         arrived = batch.select("file_id", "file_name").dropna(subset="file_id")
-        with spooled(parse_exports(self.first_sightings(batch))) as records:
+        new = self.first_sightings(batch).repartition(self.spark.sparkContext.defaultParallelism)
+        with spooled(parse_exports(new)) as records:
             self.events.append_unless_empty(valid_records(records), number)
             self.ledger.append(_ledger_entries(arrived, records), number)
 

@@ -86,6 +86,7 @@ class LiveSummaries(LiveReport):
 class LiveRecentAnomalies(LiveReport):
     """The latest anomalies by event time. The published list is all the state there is."""
 
+    keeps_batch = False
     schema = record(
         rank=INT,
         id=LONG,

@@ -122,3 +122,10 @@ def test_components_of_chains_stars_and_loops(spark, configure, slice_edges):
     expected += [(-1, -1), (5_000, 5_000), (5_001, 5_000)]
     graph = frame(spark, record(a=LONG, b=LONG), ({"a": a, "b": b} for a, b in edges))
     assert_same_rows(connected_components(graph), expected)
+
+
+def test_a_key_with_very_many_segments_can_still_be_planned(spark, configure):
+    configure(SEGMENT_ROWS.key, 1)
+    rows = spark.range(300_000).withColumn("key", F.col("id") % 2)
+    segmented = split_large_keys(rows, ["key"], ["id"]).rows
+    assert segmented.where(F.col(SEGMENT) == F.floor(F.col("id") / 2) + 2).count() == 300_000

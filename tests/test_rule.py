@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from latewatch.detectors.rule import RollingRule, Scores, apply_rule
+from latewatch.detectors.rule import RollingRule, apply_rule
 from tests.support import STEADY, noisy, rolling_by_definition
 
 RULES = st.builds(
@@ -77,8 +77,8 @@ def test_a_cut_changes_no_bit_of_the_result(values, rule, data):
     cut = data.draw(st.integers(1, len(values) - 1))
     head, baseline = apply_rule(rule, np.empty(0), np.array(values[:cut]))
     tail, _ = apply_rule(rule, baseline, np.array(values[cut:]))
-    for in_parts, at_once in zip(Scores.concatenate([head, tail]), score(values, rule)):
-        assert in_parts.tolist() == at_once.tolist()
+    for first, second, at_once in zip(head, tail, score(values, rule)):
+        assert [*first, *second] == at_once.tolist()
 
 
 def test_a_sequence_of_many_blocks():
