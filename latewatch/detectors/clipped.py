@@ -48,7 +48,7 @@ def clipped_baselines(
         bins = bin_moments(remaining, ["route", "events", "rounds"], "delay_min")
         progress = checkpoint(fit_to_bins(bins, "route", clip, _PROGRESS))
         finished.append(progress.where(F.col("ceiling").isNull()).drop("ceiling"))
-        unfinished = progress.dropna(subset="ceiling").select("route", "events", "rounds", "ceiling")
+        unfinished = progress.select("route", "events", "rounds", "ceiling").dropna()
         if unfinished.isEmpty():
             return reduce(DataFrame.unionByName, finished)
         remaining = Lookup(unfinished, "route").join(delays, "inner")

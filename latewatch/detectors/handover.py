@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, StructType
 
 from latewatch.detectors.rule import RollingRule, apply_rule
+from latewatch.operators.lookup import Lookup
 from latewatch.operators.segments import SEGMENT, Segmented
 from latewatch.operators.sequences import map_segments
 from latewatch.schemas import DOUBLE, LONG, record
@@ -82,6 +83,7 @@ def settle(
     if not packed.is_split:
         return outcomes
 
+    group = [*keys, SEGMENT]
     for passes in itertools.count(1):
         checked = checkpoint(_hand_over(outcomes, keys, rules))
         confirmed = checked.where(~F.col("is_stale")).drop("is_stale")
@@ -89,7 +91,11 @@ def settle(
         if stale.isEmpty():
             logger.info("Baselines of split keys settled after %d passes", passes)
             return confirmed
-        trials = packed.rows.join(stale.drop("admitted").hint("shuffle_hash"), [*keys, SEGMENT])
+        # After the first pass few segments are stale, and only those should be shuffled.
+        wanted = packed.rows
+        if passes > 1:
+            wanted = Lookup(stale.select(*group).distinct(), *group).join(wanted, "inner")
+        trials = wanted.join(stale.drop("admitted").hint("shuffle_hash"), group)
         outcomes = confirmed.unionByName(_replay(trials, keys, rules))
 
 

@@ -1,5 +1,6 @@
 """The main detector: each delay against the recent normal delays of its route."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -35,6 +36,7 @@ def score_rolling(
     order: Sequence[str] = ("seq",),
     value: str = "delay_min",
     baselines: DataFrame | None = None,
+    row_count: float = math.inf,
 ) -> DataFrame:
     """Add ``baseline_n``, ``baseline_mean``, ``zscore`` and ``is_anomaly`` to valid events.
 
@@ -47,8 +49,9 @@ def score_rolling(
 
     The rows are shuffled once. Large keys are scored in parallel segments, with exactly the result
     of a single sequential pass; finding where those start takes a second, narrow shuffle of them.
+    A ``row_count``, if known, spares a small input the search for large keys.
     """
-    segments = split_large_keys(events, keys, order)
+    segments = split_large_keys(events, keys, order, row_count)
     entries = _entry_baselines(segments, rule, value, baselines)
     if entries is not None:
         # An entry has no position, so it sorts ahead of the rows of its segment. Those get an

@@ -62,9 +62,9 @@ class ScheduledScoring:
             stored = self.scored.read(run_no).select(*DELAY_EVENTS.names)
             self.baselines.score(stored, run_no, store=lambda rows: None)
             self.run(events)
-        elif not new.isEmpty():
-            self.baselines.score(new, run_no, lambda rows: self._store(rows, run_no))
-            logger.info("Finished scoring run %d", run_no)
+        else:
+            count = self.baselines.score(new, run_no, lambda rows: self._store(rows, run_no))
+            logger.info("Scored %d new events", count)
 
     def _store(self, scored: DataFrame, run_no: int) -> None:
         self.scored.append(scored.withColumn("zscore", stored_zscore()), run_no)

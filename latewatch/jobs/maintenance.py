@@ -44,7 +44,8 @@ def rescore(table: VersionedTable, rule: RollingRule) -> DataFrame:
     )
     if not updates.isEmpty():
         merged = stored.join(updates.select("id", F.struct(*former).alias("new")), "id", "left")
-        table.replace(merged.withColumns({name: F.coalesce(f"new.{name}", name) for name in former}))
+        newest = {name: F.coalesce(f"new.{name}", name) for name in former}
+        table.replace(merged.withColumns(newest))
     return updates.where(~keeps_verdict)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.models.logistic import condition_indicators
+from latewatch.functions.measures import condition_indicators
 from latewatch.models.route_norms import RouteNorms
 from latewatch.operators.lookup import Lookup
 from latewatch.workspace import checkpoint

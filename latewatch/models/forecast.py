@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,39 +79,40 @@ def _route_shares(history: DataFrame) -> DataFrame:
 
 def _network_forecast(history: DataFrame, events: DataFrame, first_day: date) -> list[float]:
     """The anomalies to expect on all routes together, on each of the seven days."""
-    is_event = F.col("event").isNotNull()
-    is_recent = F.col("day") >= first_day - timedelta(weeks=_LEVEL_WEEKS)
-    days = history.groupBy("day").agg(F.sum("anomalies").alias("n")).join(events, "day", "left")
-    weekdays = (
-        days.groupBy(F.pmod(F.datediff("day", F.lit(first_day)), F.lit(_WEEK)).alias("ahead"))
-        .agg(
-            F.count("*").alias("days"),
-            F.sum("n").alias("anomalies"),
-            F.count_if(is_event).alias("event_days"),
-            F.sum(F.col("n") * is_event.cast("int")).alias("on_event_days"),
-            F.sum(F.col("n") * is_recent.cast("int")).alias("recent"),
-        )
-        .toPandas()
-        .set_index("ahead")
-        .reindex(range(_WEEK), fill_value=0)
-    )
+    weekdays = _weekday_totals(history, events, first_day)
     total = weekdays.sum()
     if not total.anomalies:
         return [0.0] * _WEEK
 
-    def ratio(observed, expected):
-        return (observed + _PRIOR_ANOMALIES) / (expected + _PRIOR_ANOMALIES)
-
     per_day = total.anomalies / total.days
-    usual = per_day * ratio(weekdays.anomalies, per_day * weekdays.days)
-    usual_on_event_days = usual @ weekdays.event_days
-    event_factor = ratio(total.on_event_days, usual_on_event_days)
-    other_factor = ratio(
-        total.anomalies - total.on_event_days, usual @ weekdays.days - usual_on_event_days
+    usual = per_day * _cautious_ratio(weekdays.anomalies, per_day * weekdays.days)
+    event_factor = _cautious_ratio(total.on_event_days, usual @ weekdays.event_days)
+    plain_factor = _cautious_ratio(
+        total.anomalies - total.on_event_days, usual @ (weekdays.days - weekdays.event_days)
     )
 
     ahead = F.datediff("day", F.lit(first_day))
     coming = events.where(ahead.between(0, _WEEK - 1)).agg(F.collect_set(ahead)).first()[0]
-    shape = usual / usual.sum() * [event_factor if i in coming else other_factor for i in usual.index]
-    swing = min(max(shape.sum(), 1 / _LARGEST_SWING), _LARGEST_SWING)
+    shape = usual / usual.sum() * np.where(usual.index.isin(coming), event_factor, plain_factor)
+    swing = np.clip(shape.sum(), 1 / _LARGEST_SWING, _LARGEST_SWING)
     return (shape / shape.sum() * swing * total.recent / _LEVEL_WEEKS).tolist()
+
+
+def _weekday_totals(history: DataFrame, events: DataFrame, first_day: date) -> pd.DataFrame:
+    """Seven rows of network-wide counts, starting with the weekday of ``first_day``."""
+    is_event = F.col("event").isNotNull()
+    is_recent = F.col("day") >= first_day - timedelta(weeks=_LEVEL_WEEKS)
+    weekday = F.pmod(F.datediff("day", F.lit(first_day)), F.lit(_WEEK)).alias("weekday")
+    days = history.groupBy("day").agg(F.sum("anomalies").alias("n")).join(events, "day", "left")
+    totals = days.groupBy(weekday).agg(
+        F.count("*").alias("days"),
+        F.sum("n").alias("anomalies"),
+        F.count_if(is_event).alias("event_days"),
+        F.sum(F.col("n") * is_event.cast("int")).alias("on_event_days"),
+        F.sum(F.col("n") * is_recent.cast("int")).alias("recent"),
+    )
+    return totals.toPandas().set_index("weekday").reindex(range(_WEEK), fill_value=0)
+
+
+def _cautious_ratio(observed: pd.Series | float, expected: pd.Series | float) -> pd.Series | float:
+    return (observed + _PRIOR_ANOMALIES) / (expected + _PRIOR_ANOMALIES)

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.measures import sums
+from latewatch.functions.measures import condition_indicators, sums
 from latewatch.functions.numbers import clamp
-from latewatch.models.logistic import LogisticFit, condition_indicators, fit_logistic
+from latewatch.models.logistic import LogisticFit, fit_logistic
 from latewatch.models.route_norms import RouteNorms
 from latewatch.workspace import checkpoint
 

@@ -8,22 +8,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.clock import is_rush_hour
-from latewatch.functions.measures import is_event_day
 from latewatch.workspace import checkpoint
 
 
-def condition_indicators() -> dict[str, Column]:
-    """1 or 0 for each of the conditions under which incidents are thought to be likelier."""
-    conditions = {
-        "rush": is_rush_hour("ts"),
-        "rain": F.col("weather").eqNullSafe("rain"),
-        "snow": F.col("weather").eqNullSafe("snow"),
-        "event_day": is_event_day(),
-    }
-    return {name: holds.cast("int") for name, holds in conditions.items()}
-
-
 @dataclass(frozen=True)
 class LogisticFit:
     intercept: float

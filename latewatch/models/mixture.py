@@ -47,7 +47,8 @@ def delay_regimes(events: DataFrame, min_events: int = 100) -> DataFrame:
     share = F.col("disrupted_share")
     normal, disrupted = _log_density("normal", 1 - share), _log_density("disrupted", share)
     density = F.greatest(normal, disrupted) + F.log1p(F.exp(-F.abs(normal - disrupted)))
-    measured = fits.join(delays, "inner").groupBy("route").agg(F.avg(density).alias("log_likelihood"))
+    likelihood = F.avg(density).alias("log_likelihood")
+    measured = fits.join(delays, "inner").groupBy("route").agg(likelihood)
     return fits.join(measured).select(*_MIXTURE.names, "log_likelihood")
 
 

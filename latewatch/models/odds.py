@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.measures import event_counts, sums
-from latewatch.models.logistic import condition_indicators, fit_logistic
+from latewatch.functions.measures import condition_indicators, event_counts, sums
+from latewatch.models.logistic import fit_logistic
 from latewatch.workspace import checkpoint
 
 

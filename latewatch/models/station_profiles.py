@@ -48,7 +48,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     points = points.sortWithinPartitions("station")
     # Now and then k-means ends with an empty cluster; another start cures that.
     for seed in itertools.count():
-        kmeans = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=500, predictionCol="cluster")
+        kmeans = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=500, predictionCol="cluster")
         members = checkpoint(kmeans.fit(points).transform(points).drop("features"))
         if members.select("cluster").distinct().count() == clusters:
             return members

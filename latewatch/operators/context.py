@@ -42,7 +42,8 @@ class Context:
     def load(cls, spark: SparkSession, data_dir: str) -> "Context":
         """From ``weather_responses`` and ``calendar_days``; a missing table counts as empty."""
         responses = read_optional_table(spark, data_dir, "weather_responses")
-        return cls(weather_by_hour(responses), read_optional_table(spark, data_dir, "calendar_days"))
+        calendar = read_optional_table(spark, data_dir, "calendar_days")
+        return cls(weather_by_hour(responses), calendar)
 
     def add_to(self, events: DataFrame) -> DataFrame:
         """Set ``weather``, which is ``unknown`` without a match, and ``event``, which is null."""

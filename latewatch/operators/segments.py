@@ -119,16 +119,21 @@ def split_by_range(rows: DataFrame, order: str, width: int) -> Segmented:
     return Segmented(segments, (), (order,), is_split=True)
 
 
-def split_large_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segmented:
+def split_large_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: float = math.inf
+) -> Segmented:
     """Cut keys with more than ``SEGMENT_ROWS`` rows into segments of about that size.
 
     Their segments are numbered from 1; smaller keys stay whole, as segment 0. The cut points come
-    from a sample, which costs one scan of ``rows`` and no shuffle of them. The sample decides only
-    how the work is divided, never a result. ``order`` names numbers or times.
+    from a sample, which costs one scan of ``rows`` and no shuffle of them, and nothing at all if a
+    known ``row_count`` rules large keys out. The sample decides only how the work is divided, never
+    a result. ``order`` names numbers or times.
     """
     key = F.xxhash64(*keys)
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    cuts = _choose_cuts(rows.select(key.alias("_key"), position.alias("_cut")))
+    cuts = None
+    if row_count > SEGMENT_ROWS.get(rows.sparkSession):
+        cuts = _choose_cuts(rows.select(key.alias("_key"), position.alias("_cut")))
     if cuts is None:
         return Segmented(rows.withColumn(SEGMENT, F.lit(0)), keys, order, is_split=False)
 

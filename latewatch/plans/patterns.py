@@ -68,6 +68,27 @@ GROUP BY special.day, special.event, special.events, special.anomalies
 """
 
 
+def adjusted_station_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mapped station's anomalies beyond what its traffic and conditions would explain."""
+    stored = read_table(spark, data_dir, "stored_events")
+    return conditions.excess_anomalies(stored, read_table(spark, data_dir, "stations"))
+
+
+ADJUSTED_STATION_HOTSPOTS_SQL = f"""
+SELECT station, {sql.EVENT_COUNTS}, sum(rate) AS expected,
+    (anomalies - expected) / nullif(sqrt(sum(rate * (1 - rate))), 0) AS surprise
+FROM (
+    SELECT *, avg((is_anomaly IS TRUE)::INT) OVER (
+        PARTITION BY {sql.IS_RUSH}, (weather = 'rain') IS TRUE, (weather = 'snow') IS TRUE,
+            (event <> 'Regular day') IS TRUE
+    ) AS rate
+    FROM stored_events WHERE ts IS NOT NULL
+)
+SEMI JOIN stations USING (station)
+GROUP BY station
+"""
+
+
 def weekday_hour_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's trouble by weekday and hour, telling weekly problems from single bad days."""
     return trends.weekly_recurrence(read_table(spark, data_dir, "stored_events"))

@@ -54,6 +54,24 @@ SELECT *, {sql.PRECISION_RECALL} FROM (
 """
 
 
+def incident_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each burst of true incidents on a route, and how long it took to raise the first alarm."""
+    return accuracy.time_to_detection(read_table(spark, data_dir, "stored_events"))
+
+
+INCIDENT_DETECTION_DELAY_SQL = """
+WITH gaps AS (
+    SELECT *, ts - lag(ts) OVER (PARTITION BY route ORDER BY ts) > INTERVAL 15 MINUTES AS is_new
+    FROM stored_events WHERE injected AND ts IS NOT NULL AND route IS NOT NULL
+)
+SELECT route, min(ts) AS started, max(ts) AS ended, count(*) AS events,
+    count(*) FILTER (is_anomaly) AS flagged, min(ts) FILTER (is_anomaly) AS detected_at,
+    (epoch_us(detected_at) - epoch_us(started)) / 1e6 AS detection_s
+FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY route ORDER BY ts) AS burst FROM gaps)
+GROUP BY route, burst
+"""
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and 95th percentile of the time from sending to scoring."""
     return delivery.exact_latency(read_table(spark, data_dir, "stored_events"))
@@ -128,7 +146,8 @@ def station_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATION_REFERENCE_AUDIT_SQL = f"""
 SELECT *, CASE WHEN NOT has_coordinates THEN (
-    SELECT min(station) FROM stations WHERE lower(trim(station, ' ')) = lower(trim(seen.station, ' '))
+    SELECT min(station) FROM stations
+    WHERE lower(trim(station, ' ')) = lower(trim(seen.station, ' '))
 ) END AS suggested_station
 FROM (
     SELECT route, station,
@@ -160,3 +179,18 @@ FROM (
 )
 GROUP BY run
 """
+
+
+def weather_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the weather stored with an event differs from the archive's for that hour."""
+    weather = weather_by_hour(read_table(spark, data_dir, "weather_responses"))
+    return coverage.weather_agreement(read_table(spark, data_dir, "stored_events"), weather)
+
+
+WEATHER_LABEL_AUDIT_SQL = f"""
+SELECT stored.weather AS sent_weather, hours.weather AS archived_weather,
+    count(DISTINCT date_trunc('hour', ts)) AS hours, {sql.EVENT_COUNTS}
+FROM stored_events AS stored {sql.CONTEXT_JOINS}
+WHERE ts IS NOT NULL
+GROUP BY sent_weather, archived_weather
+"""

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.functions.clock import minutes, seconds_between
 from latewatch.functions.measures import confusion_counts, sums, with_precision_recall
 from latewatch.functions.numbers import is_finite
 from latewatch.operators.segments import overall, so_far, split_by_range
+from latewatch.operators.timeline import with_session_start
 from latewatch.workspace import checkpoint
 
 # From here on every double is a whole number.
@@ -48,3 +50,25 @@ def cutoff_curve(scored: DataFrame, steps_per_unit: int = 4) -> DataFrame:
     )
     missed = (F.col("incidents") - F.col("tp")).alias("fn")
     return with_precision_recall(curve.select("cutoff", "tp", "fp", missed))
+
+
+def time_to_detection(scored: DataFrame, gap_minutes: int = 15) -> DataFrame:
+    """For each true incident, whether and how soon any of its events was flagged.
+
+    An incident is a burst of a route's labelled events, at most ``gap_minutes`` apart. Staff need
+    only its first alarm, so a missed burst matters far more than per-event recall suggests.
+    """
+    moments = checkpoint(
+        scored.where("injected")
+        .dropna(subset=["ts", "route"])
+        .groupBy("route", F.col("ts").alias("started"))
+        .agg(F.count("*").alias("events"), F.count_if("is_anomaly").alias("flagged"))
+        .withColumn("ended", F.col("started"))
+    )
+    first_alarm = F.min(F.when(F.col("flagged") > 0, F.col("ended"))).alias("detected_at")
+    return (
+        with_session_start(moments, ["route"], minutes(gap_minutes), "incident")
+        .groupBy("route", F.col("incident").alias("started"))
+        .agg(F.max("ended").alias("ended"), *sums("events", "flagged"), first_alarm)
+        .withColumn("detection_s", seconds_between("started", "detected_at"))
+    )

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day, is_rush_hour
-from latewatch.functions.measures import event_counts, is_event_day, sums
+from latewatch.functions.measures import condition_indicators, event_counts, is_event_day, sums
 from latewatch.functions.numbers import percent
 from latewatch.operators.context import event_days
+from latewatch.operators.lookup import Lookup
+from latewatch.workspace import checkpoint
 
 
 def rush_hour_lift(scored: DataFrame) -> DataFrame:
@@ -68,6 +70,35 @@ def lift_on_event_days(scored: DataFrame, calendar: DataFrame, weeks: int = 4) -
     return compared.dropna(subset="event").withColumn("lift", _lift("", "control_"))
 
 
+def excess_anomalies(scored: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each mapped station's anomalies against what its traffic and conditions would explain.
+
+    The busiest stations top the plain hotspot report whatever their state. Here each dated event
+    is ``expected`` to be flagged at the network's rate under the same rush hour, weather and event
+    day. ``surprise`` is the station's excess over that, in standard deviations.
+    """
+    indicators = condition_indicators()
+    cells = checkpoint(
+        scored.dropna(subset="ts")
+        .groupBy("station", *(holds.alias(name) for name, holds in indicators.items()))
+        .agg(*event_counts())
+    )
+    rates = cells.groupBy(*indicators).agg((F.sum("anomalies") / F.sum("events")).alias("rate"))
+    mean = F.col("events") * F.col("rate")
+    excess, deviation = F.sum("anomalies") - F.sum(mean), F.sqrt(F.sum(mean * (1 - F.col("rate"))))
+    return (
+        Lookup(rates, *indicators)
+        .join(cells)
+        .groupBy("station")
+        .agg(
+            *sums("events", "anomalies"),
+            F.sum(mean).alias("expected"),
+            F.try_divide(excess, deviation).alias("surprise"),
+        )
+        .join(stations, "station", "left_semi")
+    )
+
+
 def _lift(subject: str, control: str) -> Column:
     """The ratio of two anomaly rates, whose counts have these prefixes; null if undefined."""
     rates = (F.try_divide(f"{prefix}anomalies", f"{prefix}events") for prefix in (subject, control))

@@ -1,10 +1,10 @@
-"""What the lookup tables fail to cover."""
+"""What the lookup tables fail to cover, and where the events contradict them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import hour_number, hour_start
-from latewatch.functions.measures import event_counts
+from latewatch.functions.measures import event_counts, sums
 from latewatch.operators.context import known_hours
 from latewatch.operators.segments import so_far, split_by_range
 from latewatch.workspace import checkpoint
@@ -60,3 +60,20 @@ def hours_without_weather(events: DataFrame, weather: DataFrame) -> DataFrame:
         F.sum("count").alias("events"),
     )
     return runs.drop("run")
+
+
+def weather_agreement(scored: DataFrame, weather: DataFrame) -> DataFrame:
+    """Dated events by the weather that their sender reported and the weather now in the lookup.
+
+    Senders work from stale or missing weather, which blurs the weather report. This shows by how
+    much. ``archived_weather`` is null for hours that the lookup lacks.
+    """
+    archived = known_hours(weather).withColumnRenamed("weather", "archived_weather")
+    return (
+        scored.dropna(subset="ts")
+        .groupBy(hour_number("ts").alias("hour_no"), F.col("weather").alias("sent_weather"))
+        .agg(*event_counts())
+        .join(archived, "hour_no", "left")
+        .groupBy("sent_weather", "archived_weather")
+        .agg(F.count("*").alias("hours"), *sums("events", "anomalies"))
+    )

@@ -40,7 +40,8 @@ def hourly_backlog(messages: DataFrame) -> DataFrame:
     be negative where the sender's clock runs fast.
     """
     moves = F.array(
-        F.floor(F.col("produced_at_ms") / _MS_PER_HOUR), floor_divide("received_at_ms", _MS_PER_HOUR)
+        F.floor(F.col("produced_at_ms") / _MS_PER_HOUR),
+        floor_divide("received_at_ms", _MS_PER_HOUR),
     )
     hours = checkpoint(
         messages.select(F.posexplode(moves).alias("received", "hour_no"))

@@ -66,15 +66,16 @@ def incidents(scored: DataFrame, route_stops: DataFrame, within_minutes: int = 1
     however dense the anomalies are.
     """
     cell = ["station", "slot"]
-    span = [F.min("id").alias("id"), F.min("started").alias("started"), F.max("ended").alias("ended")]
+    lowest_id = F.min("id").alias("id")
+    span = [F.min("started").alias("started"), F.max("ended").alias("ended")]
     by_route = checkpoint(
         scored.where("is_anomaly")
         .dropna(subset=["ts", "station"])
         .withColumns({"started": F.col("ts"), "ended": F.col("ts")})
         .groupBy("station", time_slot("ts", within_minutes).alias("slot"), "route")
-        .agg(*span, F.count("*").alias("anomalies"))
+        .agg(lowest_id, *span, F.count("*").alias("anomalies"))
     )
-    cells = by_route.groupBy(*cell).agg(*span).withColumnRenamed("id", "node")
+    cells = by_route.groupBy(*cell).agg(lowest_id, *span).withColumnRenamed("id", "node")
     components = connected_components(_cell_links(cells, route_stops, within_minutes))
     membership = cells.join(components, "node", "left").select(
         *cell, F.coalesce("component", "node").alias("incident_id")
@@ -83,7 +84,7 @@ def incidents(scored: DataFrame, route_stops: DataFrame, within_minutes: int = 1
         by_route.join(membership, cell)
         .groupBy("incident_id")
         .agg(
-            *span[1:],
+            *span,
             F.sum("anomalies").alias("anomalies"),
             F.count_distinct("station").alias("stations"),
             F.count_distinct("route").alias("routes"),

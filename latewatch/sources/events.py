@@ -20,7 +20,8 @@ def is_scorable() -> Column:
 def rejected_events(events: DataFrame) -> DataFrame:
     """The rows that can't be scored, each with the first ``reason`` that applies."""
     missing = (F.when(F.col(name).isNull(), f"missing_{name}") for name in _NEEDED)
-    return events.where(~is_scorable()).withColumn("reason", F.coalesce(*missing, F.lit("bad_delay")))
+    reason = F.coalesce(*missing, F.lit("bad_delay"))
+    return events.where(~is_scorable()).withColumn("reason", reason)
 
 
 def read_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:

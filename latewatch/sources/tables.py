@@ -55,8 +55,8 @@ def stream_parquet(
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(path)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -98,11 +98,12 @@ def _stored_events(rng: random.Random) -> list[dict]:
 def _feed_messages(rng: random.Random) -> list[dict]:
     # The broken payloads are made up for the test.
     texts = [None, "", "[]", "null", '"text"', payload()[:-9], payload() + "x", f"[{payload()}]"]
-    texts += [payload(delay_min="4.5"), payload(injected=1), payload(route=17), payload(weather=...)]
+    texts += [payload(delay_min="4.5"), payload(injected=1)]
+    texts += [payload(route=17), payload(weather=...)]
     for _ in range(600):
         event = _event(rng)
         event["ts"] = event["ts"] and event["ts"].isoformat()
-        context = {"weather": rng.choice(["unknown", "rain"]), "event": rng.choice([None, ..., "F"])}
+        context = dict(weather=rng.choice(["unknown", "rain"]), event=rng.choice([None, ..., "F"]))
         texts.append(payload(**event, **context, produced_at_ms=rng.randrange(-(10**7), 10**8) / 4))
     texts += [texts[-1]] * 30
     return [
@@ -112,7 +113,9 @@ def _feed_messages(rng: random.Random) -> list[dict]:
 
 
 def _history_files(rng: random.Random) -> list[dict]:
-    contents = ["", "\ufeff", "Date,Time,Line,Station,Min Delay", "Date,Time,Line\n2024-01-01,1:1,A"]
+    contents = ["", "\ufeff", "Date,Time,Line,Station,Min Delay"]
+    contents.append("Date,Time,Line\n2024-01-01,1:1,A")
+    dates = ["2024-03-10", "2024-3-9", "2024-03-10T00:00", "2023-02-29"]
     for ending in ("\n", "\r\n") * 2:
         columns = rng.sample(["Date", "Time", "Line", "Station", "Min Delay", "Note"], 6)
         text = io.StringIO()
@@ -122,7 +125,7 @@ def _history_files(rng: random.Random) -> list[dict]:
             event = _event(rng)
             writer.writerow(
                 {
-                    "Date": rng.choice(["2024-03-10", "2024-3-9", "2024-03-10T00:00", "2023-02-29"]),
+                    "Date": rng.choice(dates),
                     "Time": rng.choice(["02:30", "7:5", "23:59", "00:00", "24:00", "07:03:00"]),
                     "Line": event["route"],
                     "Station": event["station"],

@@ -161,7 +161,7 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list) -> None:
-    """Equal in any order, with NaN equal to NaN and numbers allowed to differ in the last digits."""
+    """Equal in any order. NaN equals NaN, and numbers may differ in their last digits."""
     found = sorted(tuples(actual), key=_sort_key)
     wanted = sorted(expected if isinstance(expected, list) else tuples(expected), key=_sort_key)
     for row, wanted_row in zip(found, wanted):

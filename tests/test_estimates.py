@@ -36,7 +36,8 @@ def test_latency_percentiles(spark, data_dir):
 def test_latency_percentiles_far_beyond_the_size_of_a_sketch(spark):
     size = 2_000_000
     scored = spark.range(size, numPartitions=64).select(
-        F.lit(None).cast("timestamp_ntz").alias("ts"), F.col("id").cast("double").alias("latency_ms")
+        F.lit(None).cast("timestamp_ntz").alias("ts"),
+        F.col("id").cast("double").alias("latency_ms"),
     )
     for _, _, *found in tuples(sketches.daily_latency(scored)):
         assert_near_ranks(np.arange(size), found, (0.5, 0.95, 0.99), 0.002)
@@ -46,7 +47,8 @@ def test_delay_quantiles(spark, data_dir):
     statement = f"""
         SELECT route, period, list(delay_min)
         FROM (SELECT *, unnest([{WEEK}, 'all']) AS period FROM {VALID_EVENTS}) GROUP BY ALL"""
-    exact = {(route, period): values for route, period, values in tuples(run_sql(data_dir, statement))}
+    groups = tuples(run_sql(data_dir, statement))
+    exact = {(route, period): values for route, period, values in groups}
     estimated = tuples(estimates.approx_delay_quantile_rollup(spark, data_dir))
     for route, period, events, *found in estimated:
         assert events == len(exact[route, period])

@@ -38,14 +38,16 @@ RULE = RollingRule(window=40, min_samples=10)
 
 @pytest.fixture
 def context(spark):
-    weather = frame(spark, schemas.WEATHER_LOOKUP, [{"hour_key": "2024-01-01T00", "weather": "snow"}])
+    hours = [{"hour_key": "2024-01-01T00", "weather": "snow"}]
+    weather = frame(spark, schemas.WEATHER_LOOKUP, hours)
     calendar = frame(spark, schemas.CALENDAR_DAYS, [{"date_key": "2024-01-01", "event": "Fair"}])
     return Context(weather, calendar)
 
 
-def expected_scores(routes):
+def assert_scored_as_one_sequence(job, routes):
     scores = scores_by_seq(delay_rows(**routes), RULE)
-    return [(seq, round(score, 6), verdict) for seq, (_, score, verdict) in scores.items()]
+    expected = [(seq, round(score, 6), verdict) for seq, (_, score, verdict) in scores.items()]
+    assert_same_rows(job.scored.read().select("seq", "zscore", "is_anomaly"), expected)
 
 
 def test_missing_lookups_count_as_empty(spark, tmp_path):
@@ -54,10 +56,10 @@ def test_missing_lookups_count_as_empty(spark, tmp_path):
 
 
 def test_an_old_calendar_file_cannot_undo_a_newer_one(spark, tmp_path):
-    calendar = frame(spark, schemas.CALENDAR_DAYS, [{"date_key": key, "event": "z"} for key in "ab"])
+    days = frame(spark, schemas.CALENDAR_DAYS, [{"date_key": key, "event": "z"} for key in "ab"])
     old, new = {"file_id": 1, "content": '{"a": "old"}'}, {"file_id": 2, "content": '{"a": null}'}
     for files in ([old, new], [old, new], [old]):
-        merged = merge_calendar(frame(spark, schemas.CALENDAR_FILES, files), calendar, str(tmp_path))
+        merged = merge_calendar(frame(spark, schemas.CALENDAR_FILES, files), days, str(tmp_path))
         assert_same_rows(merged, [("a", None, 2), ("b", "z", None)])
 
 
@@ -79,8 +81,10 @@ def test_a_backfill_replaces_the_earlier_one(spark, tmp_path, context):
     for _ in range(2):
         scored = backfill_events(events, context, str(tmp_path))
         assert scored.count() == 31
-    assert tuples(scored.where("is_anomaly"), "zscore", "weather", "event") == [(42, "snow", "Fair")]
-    assert tuples(VersionedTable(spark, f"{tmp_path}/quarantine").read(), "reason") == [("bad_delay",)]
+    flagged = scored.where("is_anomaly")
+    assert tuples(flagged, "zscore", "weather", "event") == [(42, "snow", "Fair")]
+    rejected = VersionedTable(spark, f"{tmp_path}/quarantine").read()
+    assert tuples(rejected, "reason") == [("bad_delay",)]
 
 
 def test_scheduled_runs_continue_split_routes_from_saved_baselines(spark, tmp_path, configure):
@@ -91,7 +95,7 @@ def test_scheduled_runs_continue_split_routes_from_saved_baselines(spark, tmp_pa
         job = ScheduledScoring(spark, str(tmp_path), RULE)
         job.run(events.where(f"seq <= {last_seq}"))
     assert job.scored.last_number() == 2
-    assert_same_rows(job.scored.read().select("seq", "zscore", "is_anomaly"), expected_scores(routes))
+    assert_scored_as_one_sequence(job, routes)
     sizes = job.baselines.describe().select("route", "events", "baseline_n")
     assert_same_rows(sizes, [("busy", 3_000, 40), ("quiet", 60, 40), ("once", 1, 1)])
 
@@ -105,7 +109,7 @@ def test_a_run_that_died_before_saving_baselines_is_completed(spark, tmp_path, m
 
     job = ScheduledScoring(spark, str(tmp_path), RULE)
     job.run(events)
-    assert_same_rows(job.scored.read().select("seq", "zscore", "is_anomaly"), expected_scores(routes))
+    assert_scored_as_one_sequence(job, routes)
 
 
 def test_rescoring_touches_only_scores_and_only_once(spark, tmp_path):
@@ -116,7 +120,8 @@ def test_rescoring_touches_only_scores_and_only_once(spark, tmp_path):
     changes = rescore(table, RollingRule(2.5)).select("id", "was_anomaly", "is_anomaly", "zscore")
     assert_same_rows(changes, [(1, None, False, 0.0), (31, False, True, 2.8)])
     assert_same_rows(*(t.drop("zscore", "is_anomaly") for t in (table.read(), original)))
-    assert_same_rows(table.read().where("zscore > 0").select("id", "zscore"), [(31, 2.8), (32, 9.0)])
+    with_scores = table.read().where("zscore > 0").select("id", "zscore")
+    assert_same_rows(with_scores, [(31, 2.8), (32, 9.0)])
 
     assert rescore(working_copy(original, str(tmp_path)), RollingRule(2.5)).isEmpty()
     assert table.version() == 1

@@ -50,7 +50,11 @@ def test_means_round_halves_away_from_zero(spark):
         ([math.nan], None),
         ([4e15, 2.0], 2e15 + 1),
     ]
-    rows = [{"ts": at(60 * h), "delay_min": x} for h, (values, _) in enumerate(cases) for x in values]
+    rows = [
+        {"ts": at(60 * hour), "delay_min": delay}
+        for hour, (values, _) in enumerate(cases)
+        for delay in values
+    ]
     report = Tally.of(stored(spark, rows)).hourly_patterns()
     assert tuples(report, "avg_delay") == [(mean,) for _, mean in cases]
 

@@ -22,7 +22,7 @@ NUMBERS = record(id=LONG)
 
 @pytest.fixture
 def failing(spark):
-    return spark.range(8).select(F.when(F.col("id") < 7, 0).otherwise(F.raise_error("x")).alias("id"))
+    return spark.range(8).selectExpr("if(id < 7, id, raise_error('for the test')) AS id")
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path, failing):
@@ -121,7 +121,8 @@ def test_awkward_values_survive_the_database(spark, database):
         {"ts": None, "is_anomaly": None, "injected": None},
     ]
     database.append(stored(spark, [*awkward, {"delay_min": math.nan, "zscore": -math.inf}]))
-    assert_same_rows(database.read(), stored(spark, [*awkward, {"delay_min": None, "zscore": None}]))
+    expected = stored(spark, [*awkward, {"delay_min": None, "zscore": None}])
+    assert_same_rows(database.read(), expected)
 
 
 def test_appending_again_inserts_only_what_is_missing(spark, database):
@@ -133,8 +134,9 @@ def test_appending_again_inserts_only_what_is_missing(spark, database):
     assert_same_rows(database.read(), events)
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch_dir(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_space_lies_in_the_folder_that_the_session_names():
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_dir(session, "trial").startswith("hdfs:///shared/trial-")
 
 
 def test_a_cluster_gets_no_machine_local_fallback():

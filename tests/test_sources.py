@@ -135,7 +135,7 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
 def test_each_file_is_read_by_its_own_header(spark):
     files = exports(
         spark,
-        '\N{BYTE ORDER MARK}"Min Delay",Line,Station,Time,Date,Line\r\n -2 ,no,,2:5,2024-3-10,B,more',
+        '\ufeff"Min Delay",Line,Station,Time,Date,Line\r\n -2 ,no,,2:5,2024-3-10,B,more',
         HEADER + "2024-01-05T00:00:00,07:03,, X ,.5\n",
         "Date,Time,line,Place,Min Delay\n2024-01-05,07:03,A,X,4",
         HEADER,
@@ -168,7 +168,8 @@ def test_invalid_records_do_not_count_towards_a_bounded_replay(spark):
     good, bad = "2024-01-05,07:03,A,X,4\n", "never,07:03,A,X,4\n"
     files = exports(spark, HEADER + bad + good, *[HEADER + bad] * 300, HEADER + good * 3)
     first = first_valid_records(files, 3)
-    assert tuples(first, "event_no", "file_id", "record_no") == [(1, 1, 2), (2, 302, 1), (3, 302, 2)]
+    expected = [(1, 1, 2), (2, 302, 1), (3, 302, 2)]
+    assert tuples(first, "event_no", "file_id", "record_no") == expected
 
 
 def test_weather_categories(spark):
@@ -210,7 +211,7 @@ def test_loose_files_are_numbered_in_order_of_their_paths(spark, tmp_path):
 def test_a_later_weather_file_revises_an_earlier_one(spark, tmp_path):
     for name, codes in {"1.json": [71, 71, 71], "2.json": [0, 61]}.items():
         times = ["2024-01-01T07:00", "2024-01-01T07:30", "2024-01-01T08:00"]
-        hourly = {"time": times, "snowfall": [0] * 3, "precipitation": [0] * 3, "weather_code": codes}
+        hourly = dict(time=times, snowfall=[0] * 3, precipitation=[0] * 3, weather_code=codes)
         (tmp_path / name).write_text(json.dumps({"latitude": 1.5, "hourly": hourly}, indent=1))
     weather = weather_by_hour(read_weather_responses(spark, str(tmp_path)))
     assert_same_rows(weather, [("2024-01-01T07", "rain"), ("2024-01-01T08", "snow")])
@@ -220,4 +221,5 @@ def test_a_missing_lookup_file_is_an_empty_table(spark, tmp_path):
     path = tmp_path / "calendar.json"
     assert tuples(read_json_lookup(spark, str(path), "date_key", "event")) == []
     path.write_text('{"2024-01-01": "Fair"}')
-    assert tuples(read_json_lookup(spark, str(path), "date_key", "event")) == [("2024-01-01", "Fair")]
+    lookup = read_json_lookup(spark, str(path), "date_key", "event")
+    assert tuples(lookup) == [("2024-01-01", "Fair")]

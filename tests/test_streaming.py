@@ -122,7 +122,7 @@ def test_resend_filter(run_roughly, tables):
 def test_history_ingest(run_roughly, tables):
     job = run_roughly("history_files", intake.HistoryIngest)
     assert_same_rows(job.ledger.read(), run_sql(tables, streams.STREAM_HISTORY_INGEST_SQL))
-    assert job.events.read().count() == sum(n for (n,) in tuples(job.ledger.read(), "loaded_records"))
+    assert job.events.read().count() == job.ledger.read().toPandas().loaded_records.sum()
 
 
 @pytest.mark.parametrize(
@@ -136,15 +136,18 @@ def test_history_ingest(run_roughly, tables):
     ],
 )
 def test_live_reports(run_roughly, tables, job_type, statement):
-    assert_same_rows(run_roughly("stored_events", job_type).report.read(), run_sql(tables, statement))
+    job = run_roughly("stored_events", job_type)
+    assert_same_rows(job.report.read(), run_sql(tables, statement))
 
 
 def test_the_whole_system_resumes(spark, tables, tmp_path):
     inbox = Inbox(spark, tmp_path, FEED_MESSAGES)
     for messages in in_three_parts(tables, "feed_messages"):
-        system = HotspotSystem(spark, str(tmp_path / "target"), read_table(spark, tables, "stations"))
+        stations = read_table(spark, tables, "stations")
+        system = HotspotSystem(spark, str(tmp_path / "target"), stations)
         system.catch_up(inbox.deliver(messages))
-    assert_same_rows(system.hotspots.report.read(), run_sql(tables, streams.FEED_TO_LIVE_HOTSPOTS_SQL))
+    expected = run_sql(tables, streams.FEED_TO_LIVE_HOTSPOTS_SQL)
+    assert_same_rows(system.hotspots.report.read(), expected)
 
 
 def test_a_crash_between_rows_and_baselines_doubles_nothing(spark, tmp_path, monkeypatch):
@@ -156,7 +159,8 @@ def test_a_crash_between_rows_and_baselines_doubles_nothing(spark, tmp_path, mon
 
     job = scoring.RollingScoring(spark, target)
     job.catch_up(inbox.deliver(as_messages(events[80:])))
-    expected = [(seq, round(z, 6)) for seq, (_, z, _) in scores_by_seq(events, RollingRule()).items()]
+    scores = scores_by_seq(events, RollingRule())
+    expected = [(seq, round(score, 6)) for seq, (_, score, _) in scores.items()]
     assert_same_rows(job.scored.read().select("seq", "zscore"), expected)
 
 
@@ -197,7 +201,7 @@ def test_from_a_topic_into_a_database_with_measured_latency(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     context = Context.load(spark, str(tmp_path))
     database = DatabaseTable(spark, database_url(spark), "events", connections=2)
-    jobs = [low_latency.DatabaseScoring(spark, str(tmp_path / "target"), database) for _ in range(2)]
+    jobs = [low_latency.DatabaseScoring(spark, f"{tmp_path}/target", database) for _ in range(2)]
     jobs[0].process = crash_after(jobs[0].process)
     started = time.time()
 
