@@ -19,11 +19,12 @@ from latewatch.sinks.topics import open_topic
 from latewatch.sources.files import read_weather_responses, read_whole_files
 from latewatch.sources.history import FILE_ORDER, first_valid_records, without_context
 from latewatch.sources.stored import read_lookup, read_parquet, read_scored, stream_scored
+from latewatch.sources.tables import stream_parquet
 from latewatch.streaming import live_reports
 from latewatch.streaming.base import REFRESH_INTERVAL, StreamingJob
-from latewatch.streaming.intake import ResendFilter
+from latewatch.streaming.intake import ContextCompletion, HistoryIngest, ResendFilter
 from latewatch.streaming.low_latency import DatabaseScoring
-from latewatch.streaming.scoring import BatchScoring, RollingScoring
+from latewatch.streaming.scoring import AnomalyAlerts, BatchScoring, RollingScoring
 
 _LIVE_REPORTS = {
     "summaries": live_reports.LiveSummaries,
@@ -56,14 +57,39 @@ def publish_events(
     spark: SparkSession, *, source: str, topic: str, weather: str = "", calendar: str = ""
 ) -> None:
     """Publish a table of delay events with their weather and calendar label."""
-    context = Context(
-        read_lookup(spark, weather, schemas.WEATHER_LOOKUP),
-        read_lookup(spark, calendar, schemas.CALENDAR_DAYS),
-    )
     events = read_parquet(spark, source, schemas.DELAY_EVENTS)
+    context = _context(spark, weather, calendar)
     publishing.enrich_and_publish(events, context, open_topic(spark, topic))
 
 
+def ingest_history(
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    interval: str = REFRESH_INTERVAL,
+    once: bool = False,
+) -> None:
+    """Load a growing table of CSV exports into TARGET/events, and list them in TARGET/ledger."""
+    files = stream_parquet(spark, source, schemas.HISTORY_FILES)
+    _run(HistoryIngest(spark, target), files, interval, once)
+
+
+def complete_context(
+    spark: SparkSession,
+    *,
+    topic: str,
+    target: str,
+    weather: str = "",
+    calendar: str = "",
+    interval: str = REFRESH_INTERVAL,
+    once: bool = False,
+) -> None:
+    """Append a topic's events to TARGET/events with their missing context filled in."""
+    job = ContextCompletion(spark, target, _context(spark, weather, calendar))
+    _run(job, open_topic(spark, topic).subscribe(), interval, once)
+
+
 def drop_resends(
     spark: SparkSession,
     *,
@@ -130,6 +156,22 @@ def score_new_events(
     job.run(read_parquet(spark, source, schemas.DELAY_EVENTS))
 
 
+def raise_alerts(
+    spark: SparkSession,
+    *,
+    source: str,
+    stations: str,
+    target: str,
+    threshold: float = DEFAULT_RULE.threshold,
+    interval: str = REFRESH_INTERVAL,
+    once: bool = False,
+) -> None:
+    """Append an alert to TARGET/alerts for each anomaly in a growing table of delay events."""
+    places = read_parquet(spark, stations, schemas.STATIONS)
+    job = AnomalyAlerts(spark, target, places, RollingRule(threshold))
+    _run(job, stream_parquet(spark, source, schemas.DELAY_EVENTS), interval, once)
+
+
 def refresh_dashboard(
     spark: SparkSession, *, source: str, stations: str, target: str, table: str = "scored_events"
 ) -> None:
@@ -168,6 +210,13 @@ def follow_report(
     _run(_LIVE_REPORTS[report](spark, target), stream_scored(spark, source), interval, once)
 
 
+def _context(spark: SparkSession, weather: str, calendar: str) -> Context:
+    return Context(
+        read_lookup(spark, weather, schemas.WEATHER_LOOKUP),
+        read_lookup(spark, calendar, schemas.CALENDAR_DAYS),
+    )
+
+
 def _run(job: StreamingJob, stream: DataFrame, interval: str, once: bool) -> None:
     job.start(stream, None if once else interval).awaitTermination()
 
@@ -176,11 +225,14 @@ COMMANDS = (
     build_weather,
     replay_history,
     publish_events,
+    ingest_history,
+    complete_context,
     drop_resends,
     score_feed,
     score_feed_by_batch,
     score_to_database,
     score_new_events,
+    raise_alerts,
     refresh_dashboard,
     follow_hotspots,
     follow_report,

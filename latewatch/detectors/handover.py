@@ -73,13 +73,7 @@ def settle(
     ``baselines`` gives the ``baseline`` with which a key's first segment begins, if not empty.
     """
     keys = list(packed.keys)
-    trials = packed.rows.withColumn("rule_no", F.explode(F.lit(list(range(len(rules))))))
-    entry = F.array().cast(ArrayType(DOUBLE))
-    if baselines is not None:
-        trials = trials.join(baselines.select(*keys, "baseline"), keys, "left")
-        entry = F.coalesce("baseline", entry)
-    trials = trials.withColumns({"entry": entry, "flagged_share": F.lit(None).cast(DOUBLE)})
-    outcomes = _replay(trials, keys, rules)
+    outcomes = _replay(_first_trials(packed, len(rules), baselines), keys, rules)
     if not packed.is_split:
         return outcomes
 
@@ -99,6 +93,22 @@ def settle(
         outcomes = confirmed.unionByName(_replay(trials, keys, rules))
 
 
+def _first_trials(packed: Segmented, rules: int, baselines: DataFrame | None) -> DataFrame:
+    """Every segment under every rule, with its key's opening baseline as the guess."""
+    keys, group = list(packed.keys), [*packed.keys, SEGMENT]
+    trials, entry = packed.rows, F.array().cast(ArrayType(DOUBLE))
+    if baselines is not None:
+        # Joined by segment, since a join by key alone could gather all of a key's values.
+        openings = packed.rows.select(*group).join(baselines.select(*keys, "baseline"), keys)
+        trials, entry = trials.join(openings, group, "left"), F.coalesce("baseline", entry)
+    return trials.select(
+        "*",
+        F.explode(F.lit(list(range(rules)))).alias("rule_no"),
+        entry.alias("entry"),
+        F.lit(None).cast(DOUBLE).alias("flagged_share"),
+    )
+
+
 def _replay(trials: DataFrame, keys: list[str], rules: Sequence[RollingRule]) -> DataFrame:
     """Run each trial's segment from its ``entry`` baseline."""
 
@@ -141,6 +151,11 @@ def _hand_over(outcomes: DataFrame, keys: list[str], rules: Sequence[RollingRule
 def _follow_chains(
     frames: Iterator[pd.DataFrame], chain: list[str], rules: Sequence[RollingRule]
 ) -> Iterator[pd.DataFrame]:
+    """Walk along each key's outcomes. Entries are certain up to the first stale one.
+
+    Beyond that they are guessed from what the stale segments admitted, unless the last certain
+    segment was upset. Then those outcomes are distrusted, and all restart from its baseline.
+    """
     current = None
     for frame in frames:
         entries, stale = [], []

@@ -1,5 +1,6 @@
 """Exact quantiles that never gather a group's values in one place, as ``percentile`` does."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,18 @@ _BRACKET_ACCURACY = 2_000
 
 
 def histogram_quantile(
-    histogram: DataFrame, keys: Sequence[str], value: str, probability: Column | float
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probability: Column | float,
+    row_count: float = math.inf,
 ) -> DataFrame:
     """Each key's ``quantile`` of finite values that occur ``count`` times each.
 
     It is interpolated linearly at position ``probability * (n - 1)`` of the sorted values.
+    ``row_count`` is the size of the histogram, if known.
     """
-    ranked = split_large_keys(histogram, keys, [value]).accumulate(
+    ranked = split_large_keys(histogram, keys, [value], row_count).accumulate(
         _seen=so_far(F.sum, "count"), _total=overall(F.sum, "count")
     )
     position = (F.col("_total") - 1) * probability

@@ -22,8 +22,8 @@ SEGMENT_ROWS = Limit("spark.latewatch.segmentRows", 250_000)
 # The largest lookup table that is broadcast. Larger ones are joined by a salted shuffle.
 BROADCAST_BYTES = Limit("spark.latewatch.broadcastBytes", 64 * 1024 * 1024)
 
-# The most rows in one file of a folder topic, which bounds a micro-batch read from it.
-TOPIC_FILE_ROWS = Limit("spark.latewatch.topicFileRows", 250_000)
+# About how many rows a micro-batch takes per core, and the most in one file of a folder topic.
+BATCH_ROWS = Limit("spark.latewatch.batchRows", 250_000)
 
 # Address of the relational database that receives scored events.
 DATABASE_URL = "spark.latewatch.databaseUrl"

@@ -140,6 +140,8 @@ class BatchTable:
         batches = self.spark.read.schema(self.schema).parquet(self.path)
         return batches.where(F.col("batch") <= number).drop("batch")
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        self._files.make_folder(self.path)
-        return stream_parquet(self.spark, self.path, self.schema, files_per_batch)
+    def stream(self, files_per_batch: int | None = None, small_batches: bool = False) -> DataFrame:
+        """Follow the table, which need not have any rows yet."""
+        if not self._files.exists(self.path):
+            self._files.make_folder(self.path)
+        return stream_parquet(self.spark, self.path, self.schema, files_per_batch, small_batches)

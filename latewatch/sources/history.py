@@ -20,6 +20,7 @@ from latewatch.functions.parsing import (
 )
 from latewatch.operators.ranking import top
 from latewatch.schemas import DOUBLE, LONG, STRING, WALL_CLOCK, record
+from latewatch.settings import SEGMENT_ROWS
 from latewatch.sources.weather import UNKNOWN_WEATHER
 from latewatch.workspace import checkpoint
 
@@ -31,6 +32,9 @@ HISTORY_EVENTS = record(
     file_id=LONG, record_no=LONG, ts=WALL_CLOCK, route=STRING, station=STRING, delay_min=DOUBLE
 )
 
+_BYTES_PER_RECORD = 50
+
+# The number of files in which a bounded replay first looks for its records.
 _FIRST_FILES = 64
 
 _DATE_SHAPE = r"\d{4}-\d\d?-\d\d?"
@@ -44,18 +48,13 @@ def parse_exports(files: DataFrame) -> DataFrame:
     A record that can't be used has a ``reason``, and the offending text as ``detail``. Record 0
     stands for the file itself. If the header lacks a needed column, that record names it, with
     the reason ``missing_column``, and the file has no others.
+
+    Most files are parsed by the task that reads them. The records of a large one are first spread
+    over many tasks.
     """
-    headed = evaluate_once(files, _header=csv_header("content"))
-    absent = (F.when(~F.array_contains("_header", name), name) for name in NEEDED_COLUMNS)
-    located = evaluate_once(
-        headed,
-        _missing=F.coalesce(*absent),
-        _places=F.array(*(_last_place("_header", name) for name in NEEDED_COLUMNS)),
-    )
-    lines = F.when(F.col("_missing").isNull(), csv_records("content")).otherwise(F.array(F.lit("")))
-    records = located.select(
-        "file_id", "_missing", "_places", F.posexplode(lines).alias("record_no", "_record")
-    )
+    is_large = estimated_records() > SEGMENT_ROWS.get(files.sparkSession)
+    spread = _split_into_records(files.where(is_large)).repartition(*FILE_ORDER)
+    records = _split_into_records(files.where(~is_large)).unionByName(spread)
 
     date, time, route, station, delay = (
         csv_unquote(F.coalesce(F.get("_fields", F.col("_places")[index]), F.lit("")))
@@ -66,6 +65,25 @@ def parse_exports(files: DataFrame) -> DataFrame:
     return _typed(texts)
 
 
+def estimated_records() -> Column:
+    """About how many records a file holds, judging by its size."""
+    return F.ceil(F.octet_length("content") / _BYTES_PER_RECORD)
+
+
+def _split_into_records(files: DataFrame) -> DataFrame:
+    """Each record's text, with the places of the needed columns or the name of a missing one."""
+    absent = (F.when(~F.array_contains("_header", name), name) for name in NEEDED_COLUMNS)
+    located = evaluate_once(
+        evaluate_once(files, _header=csv_header("content")),
+        _missing=F.coalesce(*absent),
+        _places=F.array(*(_last_place("_header", name) for name in NEEDED_COLUMNS)),
+    )
+    lines = F.when(F.col("_missing").isNull(), csv_records("content")).otherwise(F.array(F.lit("")))
+    return located.select(
+        "file_id", "_missing", "_places", F.posexplode(lines).alias("record_no", "_record")
+    )
+
+
 def _last_place(header: str, name: str) -> Column:
     return (F.array_size(header) - F.array_position(F.reverse(header), name)).cast("int")
 

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 from latewatch.filesystem import FileSystem
 from latewatch.schemas import INPUT_TABLES
+from latewatch.settings import BATCH_ROWS
+
+_SMALL_BATCH_CORES = 4
+_STORED_BYTES_PER_ROW = 30
 
 # Text tables of a size between these are worth parsing on every core but are read as few splits.
 _SPREAD_FROM_BYTES = 256 * 1024
@@ -32,31 +36,55 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return empty_table(spark, INPUT_TABLES[name])
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow an input table as it grows, in no particular order of rows."""
+    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+
+
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of text that is about to be parsed, spread over all cores even if small."""
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = FileSystem(spark, data_dir).total_size(table_path(data_dir, name))
-    if _SPREAD_FROM_BYTES < size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow an input table as it grows, in no particular order of rows."""
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+def stream_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same as a stream."""
+    return _on_all_cores(stream_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = FileSystem(rows.sparkSession, path).total_size(path)
+    is_few_splits = _SPREAD_FROM_BYTES < size < cores * _SPREAD_UP_TO_BYTES_PER_CORE
+    return rows.repartition(cores) if is_few_splits else rows
+
+
+def rows_per_batch(spark: SparkSession, small_batches: bool = False) -> int:
+    """The size of a micro-batch that keeps every core busy, or that one task could handle."""
+    cores = _SMALL_BATCH_CORES if small_batches else spark.sparkContext.defaultParallelism
+    return cores * BATCH_ROWS.get(spark)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    small_batches: bool = False,
 ) -> DataFrame:
-    """Stream the Parquet files under ``path``, oldest first, by default one per core and batch."""
-    files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+    """Stream the Parquet files under ``path``, oldest first, in bounded batches.
+
+    Unless ``files_per_batch`` is given the bound is in bytes, so that tiny files don't queue up.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        size = rows_per_batch(spark, small_batches) * _STORED_BYTES_PER_ROW
+        reader = reader.option("maxBytesPerTrigger", size)
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -28,6 +28,7 @@ from latewatch.schemas import (
     WALL_CLOCK,
     record,
 )
+from latewatch.session import side_by_side
 from latewatch.sinks.database import DatabaseTable
 from latewatch.sinks.parquet import BatchTable
 from latewatch.sources.events import is_scorable
@@ -115,6 +116,9 @@ class DatabaseScoring(StreamingJob):
         return scored.unionByName(rejected_messages(decoded), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.append_unless_empty(rejected_messages(batch), number)
-        self.database.append(batch.where(F.col("reason").isNull()))
-        logger.info("Stored batch %d in %s", number, self.database.name)
+        stored, _ = side_by_side(
+            self.spark,
+            lambda: self.database.append(batch.where(F.col("reason").isNull())),
+            lambda: self.quarantine.append_unless_empty(rejected_messages(batch), number),
+        )
+        logger.info("Stored %d events in %s", stored, self.database.name)

@@ -38,6 +38,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder that is removed when the block ends."""
+    folder = scratch_dir(spark, purpose)
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).remove_own_folder(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a summary once, keep it in the shared folder and cut its lineage."""
     spark = rows.sparkSession
@@ -57,11 +67,8 @@ def spool(rows: DataFrame) -> DataFrame:
 @contextmanager
 def spooled(rows: DataFrame) -> Iterator[DataFrame]:
     """A ``spool`` that is removed when the block ends, so that a long job doesn't pile them up."""
-    folder = scratch_dir(rows.sparkSession, "spool")
-    try:
+    with temporary_dir(rows.sparkSession, "spool") as folder:
         yield _through(rows, folder)
-    finally:
-        FileSystem(rows.sparkSession, folder).remove_own_folder(folder)
 
 
 def _through(rows: DataFrame, folder: str) -> DataFrame:

@@ -128,32 +128,25 @@ def test_the_forecast_beats_last_week_without_seeing_its_own(spark, data_dir, ot
     assert_same_rows(again.drop("actual"), result.drop("actual"))
 
 
-def test_regimes_are_a_fixed_point_of_reestimation(spark):
-    def densities(values, regimes):
-        return np.array(
-            [
-                share * np.exp(-(((values - mean) / std) ** 2) / 2) / std / math.sqrt(math.tau)
-                for mean, std, share in regimes
-            ]
-        )
-
-    def likelihood(values, memberships):
-        regimes = []
-        for weights in memberships:
-            mean = np.average(values, weights=weights)
-            std = math.sqrt(np.average((values - mean) ** 2, weights=weights))
-            regimes.append((mean, max(std, 0.1), weights.mean()))
-        return np.log(densities(values, regimes).sum(axis=0)).mean()
+def densities(values, regimes):
+    return np.array(
+        [
+            share * np.exp(-(((values - mean) / std) ** 2) / 2) / std / math.sqrt(math.tau)
+            for mean, std, share in regimes
+        ]
+    )
 
-    rng = random.Random(0)
-    routes = {
-        "tenths": noisy(3_000),
-        "fine": [rng.lognormvariate(1, 0.6) for _ in range(3_000)],
-        "far": [1e6 + rng.gauss(0, 1) for _ in range(500)],
-        "nearly_constant": [2.0] * 150 + [40.0],
-        "barely_differing": [0.3] * 150 + [0.1 + 0.2],
-    }
-    fits = delay_regimes(delays(spark, **routes, constant=[2] * 200, few=noisy(99))).collect()
+
+def likelihood_after_estimating(values, memberships):
+    regimes = []
+    for weights in memberships:
+        mean = np.average(values, weights=weights)
+        std = math.sqrt(np.average((values - mean) ** 2, weights=weights))
+        regimes.append((mean, max(std, 0.1), weights.mean()))
+    return np.log(densities(values, regimes).sum(axis=0)).mean()
+
+
+def assert_cannot_be_improved(fits, routes):
     assert {fit.route: fit.events for fit in fits} == {k: len(v) for k, v in routes.items()}
     for fit in fits:
         values = np.array(routes[fit.route])
@@ -163,9 +156,30 @@ def test_regimes_are_a_fixed_point_of_reestimation(spark):
         assert fit.normal_mean <= fit.disrupted_mean and 0 < fit.disrupted_share < 1
         assert min(fit.normal_std, fit.disrupted_std) >= 0.1
         assert fit.log_likelihood == pytest.approx(np.log(parts.sum(axis=0)).mean())
-        assert likelihood(values, parts / parts.sum(axis=0)) < fit.log_likelihood + 0.001
         above = values > max(values.mean(), values.min())
-        assert likelihood(values, [above * 1.0, ~above * 1.0]) < fit.log_likelihood + 0.001
+        for memberships in (parts / parts.sum(axis=0), [above * 1.0, ~above * 1.0]):
+            assert likelihood_after_estimating(values, memberships) < fit.log_likelihood + 0.001
+
+
+def test_regimes_of_ordinary_routes(spark, data_dir):
+    statement = f"""
+        SELECT route, list(delay_min) FROM {VALID_EVENTS}
+        GROUP BY route HAVING count(*) >= 100 AND min(delay_min) < max(delay_min)"""
+    fits = learning.route_delay_mixture(spark, data_dir).collect()
+    assert_cannot_be_improved(fits, dict(tuples(run_sql(data_dir, statement))))
+
+
+def test_regimes_of_awkward_routes(spark):
+    rng = random.Random(0)
+    routes = {
+        "tenths": noisy(3_000),
+        "fine": [rng.lognormvariate(1, 0.6) for _ in range(3_000)],
+        "far": [1e6 + rng.gauss(0, 1) for _ in range(500)],
+        "nearly_constant": [2.0] * 150 + [40.0],
+        "barely_differing": [0.3] * 150 + [0.1 + 0.2],
+    }
+    fits = delay_regimes(delays(spark, **routes, constant=[2] * 200, few=noisy(99))).collect()
+    assert_cannot_be_improved(fits, routes)
 
 
 def test_every_station_is_nearest_to_its_own_centre(spark, data_dir):

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from latewatch.schemas import BINARY, INT, LONG, STRING, record
-from latewatch.settings import TOPIC_FILE_ROWS
+from latewatch.settings import BATCH_ROWS
 from latewatch.sinks.database import DatabaseTable, database_url
 from latewatch.sinks.parquet import BatchTable, VersionedTable
 from latewatch.sinks.topics import FolderTopic, from_broker_records, open_topic, send_in_waves
@@ -67,7 +67,7 @@ def test_a_batch_appears_whole_and_once(spark, tmp_path, failing):
 
 
 def test_a_folder_topic_delivers_bounded_batches_in_order(spark, tmp_path, configure):
-    configure(TOPIC_FILE_ROWS.key, 25)
+    configure(BATCH_ROWS.key, 25)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     for first, stop in ((0, 300), (300, 300), (300, 320)):
         shuffled = spark.range(first, stop).orderBy(F.xxhash64("id"))
@@ -84,7 +84,7 @@ def test_a_folder_topic_delivers_bounded_batches_in_order(spark, tmp_path, confi
 
 
 def test_waves_to_a_broker_keep_each_route_in_order(spark, configure):
-    configure(TOPIC_FILE_ROWS.key, 20)
+    configure(BATCH_ROWS.key, 20)
     events = delays(spark, A=noisy(150), B=noisy(50))
     waves = []
     payload = F.to_json(F.struct("seq"))
@@ -134,6 +134,21 @@ def test_appending_again_inserts_only_what_is_missing(spark, database):
     assert_same_rows(database.read(), events)
 
 
+def test_rows_that_a_lost_task_had_committed_are_not_doubled(spark, database, monkeypatch):
+    events = stored(spark, [{}] * 20)
+    find_missing = database._missing
+
+    def commit_behind_its_back(*arguments):
+        monkeypatch.undo()
+        missing = find_missing(*arguments)
+        database.append(events.where("id <= 5"))
+        return missing
+
+    monkeypatch.setattr(database, "_missing", commit_behind_its_back)
+    database.append(events)
+    assert_same_rows(database.read(), events)
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_dir(session, "trial").startswith("hdfs:///shared/trial-")

@@ -7,9 +7,11 @@ import math
 import random
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from latewatch import schemas
+from latewatch.settings import SEGMENT_ROWS
 from latewatch.sources.calendar import calendar_entries
 from latewatch.sources.events import is_scorable, rejected_events
 from latewatch.sources.files import read_json_lookup, read_weather_responses, read_whole_files
@@ -154,7 +156,9 @@ def test_each_file_is_read_by_its_own_header(spark):
     )
 
 
-def test_any_text_survives_standard_quoting(spark):
+@pytest.mark.parametrize("records_per_task", [SEGMENT_ROWS.default, 100])
+def test_any_text_survives_standard_quoting(spark, configure, records_per_task):
+    configure(SEGMENT_ROWS.key, records_per_task)
     rng = random.Random(0)
     names = ["".join(rng.choices('a ,"\n\r\\\xe9', k=rng.randrange(6))) for _ in range(600)]
     pairs = [*zip(names, names[1:]), ('"' * 50_000, "a,\n" * 50_000)]
