@@ -52,7 +52,7 @@ def round_quickly(value: Column | str, places: int) -> Column:
 def floor_divide(value: Column | str, divisor: int) -> Column:
     """``floor(value / divisor)`` of a bigint, without the digits that floating point would lose."""
     value = as_column(value)
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
 
 
 def _nearest_quotient(dividend: Column, divisor: Column) -> Column:

@@ -100,6 +100,11 @@ class BatchTable:
         self.schema = schema
         self._files = FileSystem(spark, path)
 
+    def create_if_absent(self) -> None:
+        """Make the folder, so that a stream can follow the table before its first batch."""
+        if not self._files.exists(self.path):
+            self._files.make_folder(self.path)
+
     def has(self, number: int) -> bool:
         return self._files.exists(self.folder(number))
 
@@ -142,6 +147,5 @@ class BatchTable:
 
     def stream(self, files_per_batch: int | None = None, small_batches: bool = False) -> DataFrame:
         """Follow the table, which need not have any rows yet."""
-        if not self._files.exists(self.path):
-            self._files.make_folder(self.path)
+        self.create_if_absent()
         return stream_parquet(self.spark, self.path, self.schema, files_per_batch, small_batches)

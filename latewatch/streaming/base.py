@@ -6,10 +6,18 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.session import unless_configured
 from latewatch.workspace import spooled
 
 REFRESH_INTERVAL = "3 seconds"
 
+_STATE_OFF_THE_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A streaming plan and what to do with each of its micro-batches.
@@ -24,6 +32,9 @@ class StreamingJob(ABC):
     # only filters, and which reads each batch just once, has no need of that.
     keeps_batch = True
 
+    # Whether Spark's state for ``transform`` grows without bound, and so can't live in memory.
+    has_growing_state = False
+
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target.rstrip("/")
@@ -39,13 +50,15 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
         """Run a batch every ``interval``; with None, take what has arrived and then stop."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._run_batch)
-            .trigger(**trigger)
-            .start(checkpointLocation=f"{self.target}/checkpoint")
-        )
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.target}/checkpoint")
+
+        # A checkpoint fixes these for good, so Spark's general defaults would be a poor choice.
+        layout = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        if self.has_growing_state:
+            layout |= _STATE_OFF_THE_HEAP
+        with unless_configured(self.spark, layout):
+            return writer.foreachBatch(self._run_batch).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and return when that is done."""

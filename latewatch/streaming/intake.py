@@ -43,6 +43,7 @@ class RepeatAwareJob(StreamingJob):
     """
 
     output_mode = "update"
+    has_growing_state = True
     text: str
     position: str
 

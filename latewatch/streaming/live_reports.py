@@ -145,6 +145,7 @@ class RouteSurges(LiveReport):
     """
 
     output_mode = "update"
+    has_growing_state = True
     schema = record(route=STRING, window_start=WALL_CLOCK, events=LONG, anomalies=LONG)
 
     def __init__(self, spark: SparkSession, target: str, min_anomalies: int = 3, one_in: int = 5):

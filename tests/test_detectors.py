@@ -126,7 +126,7 @@ def test_group_scores_include_the_row_itself(spark):
 
 
 def test_batches_are_ranges_of_positions(spark):
-    positions = [-5_001, -1, 0, 4_999, 5_000, 2**62 + 2_095]
+    positions = [-(2**63), -5_001, -5_000, -1, 0, 4_999, 5_000, 2**62 + 2_095]
     events = frame(spark, DELAY_EVENTS, [{"seq": seq, "delay_min": 1.0} for seq in positions])
     numbered = score_by_batch(events).select("seq", "batch_no")
     assert_same_rows(numbered, [(seq, seq // 5_000) for seq in positions])

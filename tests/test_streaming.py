@@ -119,6 +119,13 @@ def test_resend_filter(run_roughly, tables):
     assert_same_rows(passed, run_sql(tables, streams.STREAM_FEED_DROP_RESENDS_SQL))
 
 
+def test_growing_state_goes_off_the_heap_without_changing_the_session(spark, tmp_path):
+    job = intake.ResendFilter(spark, str(tmp_path / "target"))
+    job.catch_up(Inbox(spark, tmp_path, FEED_MESSAGES).deliver([{"seq": 1, "payload": "{}"}]))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "target/checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_history_ingest(run_roughly, tables):
     job = run_roughly("history_files", intake.HistoryIngest)
     assert_same_rows(job.ledger.read(), run_sql(tables, streams.STREAM_HISTORY_INGEST_SQL))
