@@ -56,6 +56,7 @@ def clipped_baselines(
 
 
 def _clip_bins(bins: Bins, threshold: float, min_samples: int) -> tuple:
+    """Clip one route until it is finished, or until a limit falls inside a bin: the ``ceiling``."""
     route, events, steps = (bins[name][0] for name in ("route", "events", "rounds"))
     n, mean, variance, low, high = (bins[name] for name in ("n", "mean", "variance", "low", "high"))
     stop, ceiling = len(n), None
@@ -66,7 +67,7 @@ def _clip_bins(bins: Bins, threshold: float, min_samples: int) -> tuple:
             break
         centre = n[:stop] @ mean[:stop] / kept
         spread = math.sqrt(n[:stop] @ (variance[:stop] + (mean[:stop] - centre) ** 2) / kept)
-        limit = centre + threshold * spread * _ON_THE_LIMIT
+        limit = max(centre + threshold * spread * _ON_THE_LIMIT, low[0])
         if kept < min_samples or not high[stop - 1] > limit:
             break
         steps += 1

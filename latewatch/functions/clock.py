@@ -8,7 +8,8 @@ times around a clock change. The functions here never do.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from latewatch.functions.numbers import as_column, floor_divide
+from latewatch.functions.columns import as_column
+from latewatch.functions.numbers import floor_divide
 
 # Hours of the day that count as the morning and evening peaks.
 RUSH_HOURS = (7, 8, 9, 16, 17, 18)

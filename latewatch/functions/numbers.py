@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from latewatch.functions.columns import as_column
 from latewatch.schemas import DOUBLE, LONG, record
 
 _EXACT_PLACES = 9
@@ -20,10 +21,6 @@ _WHOLE = "decimal(20,0)"
 MEAN_TERMS = record(n=LONG, exact=DecimalType(30, 0), outsized=DOUBLE)
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities; null for null."""
     return F.abs(value) < math.inf

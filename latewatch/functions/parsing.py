@@ -1,10 +1,10 @@
 """Strict JSON objects, and CSV text that is held in a column instead of a file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from latewatch.functions.numbers import as_column
+from latewatch.functions.columns import as_column
 
 # Possessive quantifiers keep matching linear and its stack flat, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -13,16 +13,6 @@ _RECORD = rf"(?:\A\x{{FEFF}})?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
 _SEAL = "_seal"
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters reuse them.
-
-    Spark pushes a filter beneath a plain projection by copying the projected expression into it,
-    which would parse the same text again for every condition. It does not look into a generator.
-    """
-    fields = (value.alias(name) for name, value in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
-
-
 def json_object(text: Column | str, schema: StructType | MapType) -> Column:
     """Parse text that is exactly one complete JSON object; anything else gives null.
 

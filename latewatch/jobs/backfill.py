@@ -12,6 +12,7 @@ from latewatch.detectors.rule import RollingRule
 from latewatch.jobs.archiving import quarantine
 from latewatch.operators.context import Context
 from latewatch.schemas import DELAY_EVENTS, SCORED_DELAY_EVENTS, SCORED_MESSAGES
+from latewatch.session import side_by_side
 from latewatch.sinks.parquet import BatchTable, VersionedTable
 from latewatch.sources.events import is_scorable, rejected_events
 from latewatch.sources.history import FILE_ORDER, parse_exports, valid_records, without_context
@@ -30,16 +31,23 @@ def backfill_events(
 
     Context is added after scoring, which keeps it out of the shuffle.
     """
-    quarantine(rejected_events(events), f"{target}/quarantine")
-    scored = score_rolling(events.where(is_scorable()), rule).withColumn("zscore", stored_zscore())
-    table = VersionedTable(events.sparkSession, f"{target}/scored", BACKFILLED_EVENTS)
-    return table.replace(context.add_to(scored))
+    spark = events.sparkSession
+
+    def store_valid() -> DataFrame:
+        scored = context.add_to(score_rolling(events.where(is_scorable()), rule))
+        table = VersionedTable(spark, f"{target}/scored", BACKFILLED_EVENTS)
+        return table.replace(scored.withColumn("zscore", stored_zscore()))
+
+    written, _ = side_by_side(
+        spark, store_valid, lambda: quarantine(rejected_events(events), f"{target}/quarantine")
+    )
+    return written
 
 
 def backfill_history(files: DataFrame, target: str, rule: RollingRule = DEFAULT_RULE) -> DataFrame:
     """Replace ``target`` with the valid records of CSV exports, scored in file order."""
     with spooled(valid_records(parse_exports(files))) as records:
-        scored = score_rolling(records, rule, order=FILE_ORDER)
+        scored = score_rolling(records, rule, order=FILE_ORDER, row_count=records.count())
         stored = without_context(scored.select(*records.columns, stored_zscore(), "is_anomaly"))
         return VersionedTable(files.sparkSession, target).replace(stored)
 

@@ -19,12 +19,14 @@ def evaluate_feed(messages: DataFrame, target: str, rule: RollingRule = DEFAULT_
     """Score the whole feed into a fresh table; return its throughput, latency and accuracy."""
     spark = messages.sparkSession
     with spooled(valid_messages(decode_messages(messages))) as events:
-        scored = score_rolling(events, rule).withColumn("zscore", stored_zscore())
+        valid = events.count()
+        scored = score_rolling(events, rule, row_count=valid).withColumn("zscore", stored_zscore())
         stored = VersionedTable(spark, target, SCORED_MESSAGES).replace(scored)
+        if (count := stored.count()) != valid:
+            raise RuntimeError(f"Stored {count} events for {valid} valid messages")
+
         percentiles = exact_latency(stored).drop("measured")
         parts = [throughput(events), percentiles, precision_recall(stored)]
         speed, latency, accuracy = side_by_side(spark, *(part.first for part in parts))
-    if (count := stored.count()) != speed.events:
-        raise RuntimeError(f"Stored {count} events for {speed.events} valid messages")
     schema = StructType([field for part in parts for field in part.schema])
     return small_table(spark, [(*speed, *latency, *accuracy)], schema)

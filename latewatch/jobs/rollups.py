@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day
+from latewatch.functions.columns import present
 from latewatch.functions.measures import sums
 from latewatch.functions.numbers import MEAN_TERMS, finite, mean, mean_term, sum_mean_terms
 from latewatch.reports.sketches import delay_quantiles, weekly_delay_sketches
@@ -36,7 +37,7 @@ class DailyRouteSummary:
 
     def apply(self, load: DataFrame) -> None:
         """Upsert a load of stored events. Loads must come in order of rising ``id``."""
-        parts = load.dropna(subset="ts").select(
+        parts = load.where(present("ts")).select(
             "route",
             day("ts").alias("day"),
             F.lit(1).alias("events"),

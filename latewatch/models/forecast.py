@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day
+from latewatch.functions.columns import present
 from latewatch.operators.context import event_days
 from latewatch.workspace import checkpoint
 
@@ -34,7 +35,7 @@ def forecast_week(
     """
     routes = route_stops.select("route").distinct()
     daily = checkpoint(
-        scored.dropna(subset="ts")
+        scored.where(present("ts"))
         .groupBy("route", day("ts").alias("day"))
         .agg(F.count_if("is_anomaly").alias("anomalies"))
         .join(routes, "route")

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.functions.columns import present
 from latewatch.functions.measures import condition_indicators, sums
 from latewatch.functions.numbers import clamp
 from latewatch.models.logistic import LogisticFit, fit_logistic
@@ -29,7 +30,7 @@ class IncidentClassifier:
     """
 
     def __init__(self, training: DataFrame):
-        labelled = training.dropna(subset="injected")
+        labelled = training.where(present("injected"))
         self._norms = RouteNorms(labelled)
         cells = checkpoint(
             self._describe(labelled)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.functions.columns import present
 from latewatch.functions.measures import condition_indicators, event_counts, sums
 from latewatch.models.logistic import fit_logistic
 from latewatch.workspace import checkpoint
@@ -16,7 +17,7 @@ def odds_ratios(scored: DataFrame) -> DataFrame:
     """
     indicators = condition_indicators()
     cells = checkpoint(
-        scored.dropna(subset=["ts", "is_anomaly"])
+        scored.where(present("ts", "is_anomaly"))
         .groupBy(*(holds.alias(name) for name, holds in indicators.items()))
         .agg(*event_counts())
         .withColumn("intercept", F.lit(1))

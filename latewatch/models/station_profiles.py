@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.functions.columns import present
 from latewatch.operators.ranking import top
 from latewatch.workspace import checkpoint
 
@@ -20,10 +21,10 @@ def anomaly_profiles(scored: DataFrame, stations: DataFrame) -> DataFrame:
     shares = F.array(*(F.count_if(block == number) / F.count("*") for number in _BLOCKS))
     return (
         scored.where("is_anomaly")
-        .dropna(subset="ts")
+        .where(present("ts"))
         .groupBy("station")
         .agg(F.count("*").alias("anomalies"), shares.alias("profile"))
-        .join(stations, "station", "left_semi")
+        .join(stations.select("station"), "station")
     )
 
 

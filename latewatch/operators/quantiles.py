@@ -63,7 +63,8 @@ def exact_percentiles(rows: DataFrame, value: str, wanted: Mapping[str, float])
         for i, (name, p) in enumerate(wanted.items())
     )
     histogram = rows.select(F.inline(F.array(*candidates))).groupBy("name", "p", "value").count()
-    found = histogram_quantile(checkpoint(histogram), ["name"], "value", F.col("p"))
+    histogram = checkpoint(histogram)
+    found = histogram_quantile(histogram, ["name"], "value", F.col("p"), histogram.count())
     return found.agg(
         F.lit(measured).cast("long").alias("measured"),
         *(F.max(F.when(F.col("name") == name, F.col("quantile"))).alias(name) for name in wanted),

@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewatch.functions.parsing import evaluate_once
+from latewatch.functions.columns import evaluate_once
 from latewatch.settings import SEGMENT_ROWS
 from latewatch.workspace import checkpoint
 

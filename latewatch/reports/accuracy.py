@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import minutes, seconds_between
+from latewatch.functions.columns import present
 from latewatch.functions.measures import confusion_counts, sums, with_precision_recall
 from latewatch.functions.numbers import is_finite
 from latewatch.operators.segments import overall, so_far, split_by_range
@@ -25,7 +26,7 @@ def precision_recall_by_segment(scored: DataFrame) -> DataFrame:
     counts = ("tp", "fp", "fn", "tn")
     true_negatives = F.count_if(~F.col("is_anomaly") & ~F.col("injected")).alias("tn")
     finest = (
-        scored.dropna(subset=["is_anomaly", "injected"])
+        scored.where(present("is_anomaly", "injected"))
         .groupBy("route", "weather", F.hour("ts").alias("hour"))
         .agg(*confusion_counts(), true_negatives)
         .withColumn("hour", F.col("hour").cast("string"))
@@ -60,7 +61,7 @@ def time_to_detection(scored: DataFrame, gap_minutes: int = 15) -> DataFrame:
     """
     moments = checkpoint(
         scored.where("injected")
-        .dropna(subset=["ts", "route"])
+        .where(present("ts", "route"))
         .groupBy("route", F.col("ts").alias("started"))
         .agg(F.count("*").alias("events"), F.count_if("is_anomaly").alias("flagged"))
         .withColumn("ended", F.col("started"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day, is_rush_hour
+from latewatch.functions.columns import present
 from latewatch.functions.measures import condition_indicators, event_counts, is_event_day, sums
 from latewatch.functions.numbers import percent
 from latewatch.operators.context import event_days
@@ -15,7 +16,7 @@ def rush_hour_lift(scored: DataFrame) -> DataFrame:
     """Each route's anomaly rate in rush hours as a multiple of its rate at other times."""
     rush, flagged = is_rush_hour("ts"), F.col("is_anomaly")
     routes = (
-        scored.dropna(subset="ts")
+        scored.where(present("ts"))
         .groupBy("route")
         .agg(
             F.count_if(rush).alias("rush_events"),
@@ -35,7 +36,7 @@ def condition_cube(scored: DataFrame) -> DataFrame:
     """
     keys = ("route", "weather", "is_rush", "is_event_day")
     finest = (
-        scored.dropna(subset="ts")
+        scored.where(present("ts"))
         .withColumns({"is_rush": is_rush_hour("ts"), "is_event_day": is_event_day()})
         .groupBy(*keys)
         .agg(*event_counts())
@@ -52,7 +53,7 @@ def lift_on_event_days(scored: DataFrame, calendar: DataFrame, weeks: int = 4) -
 
     The calendar decides what an event day is; the labels stored with the events are ignored.
     """
-    days = scored.dropna(subset="ts").groupBy(day("ts").alias("day")).agg(*event_counts())
+    days = scored.where(present("ts")).groupBy(day("ts").alias("day")).agg(*event_counts())
     is_control = F.col("event").isNull()
     nearby = [7 * week for week in range(-weeks, weeks + 1) if week]
     offered = days.join(event_days(calendar), "day", "left").withColumn(
@@ -67,7 +68,7 @@ def lift_on_event_days(scored: DataFrame, calendar: DataFrame, weeks: int = 4) -
         *(total(name, ~is_control).alias(name) for name in ("events", "anomalies")),
         *(total(name, is_control).alias(f"control_{name}") for name in ("events", "anomalies")),
     )
-    return compared.dropna(subset="event").withColumn("lift", _lift("", "control_"))
+    return compared.where(present("event")).withColumn("lift", _lift("", "control_"))
 
 
 def excess_anomalies(scored: DataFrame, stations: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def excess_anomalies(scored: DataFrame, stations: DataFrame) -> DataFrame:
     """
     indicators = condition_indicators()
     cells = checkpoint(
-        scored.dropna(subset="ts")
+        scored.where(present("ts"))
         .groupBy("station", *(holds.alias(name) for name, holds in indicators.items()))
         .agg(*event_counts())
     )
@@ -95,7 +96,7 @@ def excess_anomalies(scored: DataFrame, stations: DataFrame) -> DataFrame:
             F.sum(mean).alias("expected"),
             F.try_divide(excess, deviation).alias("surprise"),
         )
-        .join(stations, "station", "left_semi")
+        .join(stations.select("station"), "station")
     )
 
 

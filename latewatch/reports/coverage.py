@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import hour_number, hour_start
+from latewatch.functions.columns import present
 from latewatch.functions.measures import event_counts, sums
 from latewatch.operators.context import known_hours
 from latewatch.operators.segments import so_far, split_by_range
@@ -44,7 +45,7 @@ def unmatched_stops(scored: DataFrame, stations: DataFrame, route_stops: DataFra
 def hours_without_weather(events: DataFrame, weather: DataFrame) -> DataFrame:
     """Runs of consecutive clock hours that have events but no entry in the weather lookup."""
     uncovered = checkpoint(
-        events.dropna(subset="ts")
+        events.where(present("ts"))
         .groupBy(hour_number("ts").alias("hour_no"))
         .count()
         .join(known_hours(weather), "hour_no", "left")
@@ -70,7 +71,7 @@ def weather_agreement(scored: DataFrame, weather: DataFrame) -> DataFrame:
     """
     archived = known_hours(weather).withColumnRenamed("weather", "archived_weather")
     return (
-        scored.dropna(subset="ts")
+        scored.where(present("ts"))
         .groupBy(hour_number("ts").alias("hour_no"), F.col("weather").alias("sent_weather"))
         .agg(*event_counts())
         .join(archived, "hour_no", "left")

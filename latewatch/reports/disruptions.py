@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import minutes, seconds_between, time_slot
+from latewatch.functions.columns import present
 from latewatch.operators.components import connected_components
 from latewatch.operators.timeline import with_next_occurrence
 from latewatch.workspace import checkpoint
@@ -12,7 +13,7 @@ from latewatch.workspace import checkpoint
 def recovery_times(scored: DataFrame) -> DataFrame:
     """For each anomaly, when its stop next reported a normal delay; null if it never did."""
     columns = ["id", "route", "station", "ts"]
-    reports = scored.select(*columns, "is_anomaly").dropna()
+    reports = scored.select(*columns, "is_anomaly").where(present(*columns, "is_anomaly"))
     anomalies = with_next_occurrence(
         reports, ["route", "station"], ~F.col("is_anomaly"), F.col("id"), "recovered_at"
     )
@@ -28,7 +29,7 @@ def knock_on_effects(scored: DataFrame, within_minutes: int = 15) -> DataFrame:
     """
     moments = checkpoint(
         scored.where("is_anomaly")
-        .dropna(subset=["ts", "route", "station"])
+        .where(present("ts", "route", "station"))
         .groupBy("station", "route", "ts")
         .count()
         .withColumn("slot", time_slot("ts", within_minutes))
@@ -70,7 +71,7 @@ def incidents(scored: DataFrame, route_stops: DataFrame, within_minutes: int = 1
     span = [F.min("started").alias("started"), F.max("ended").alias("ended")]
     by_route = checkpoint(
         scored.where("is_anomaly")
-        .dropna(subset=["ts", "station"])
+        .where(present("ts", "station"))
         .withColumns({"started": F.col("ts"), "ended": F.col("ts")})
         .groupBy("station", time_slot("ts", within_minutes).alias("slot"), "route")
         .agg(lowest_id, *span, F.count("*").alias("anomalies"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day, hour_number, week_start
+from latewatch.functions.columns import present
 from latewatch.functions.measures import sums
 from latewatch.functions.numbers import is_finite
 from latewatch.workspace import checkpoint
@@ -56,7 +57,7 @@ def station_hours(scored: DataFrame) -> DataFrame:
     }
     sketches = (F.hll_sketch_agg(v, _DISTINCT_SKETCH_BITS).alias(k) for k, v in counted.items())
     weeks = (
-        scored.dropna(subset=["ts", "station"])
+        scored.where(present("ts", "station"))
         .groupBy(week_start("ts").alias("period"))
         .agg(F.count("*").alias("events"), *sketches)
     )
@@ -72,7 +73,7 @@ def trouble_spots(scored: DataFrame, one_in: int = 1_000) -> DataFrame:
     """
     spots = checkpoint(
         scored.where("is_anomaly")
-        .dropna(subset=["ts", "route", "station"])
+        .where(present("ts", "route", "station"))
         .groupBy("route", "station", F.hour("ts").alias("hour"))
         .agg(F.count("*").alias("anomalies"))
     )

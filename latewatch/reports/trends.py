@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day, week_start
+from latewatch.functions.columns import present
 from latewatch.functions.measures import event_counts, sums
 from latewatch.functions.numbers import percent
 from latewatch.operators.ranking import top_per_group
@@ -17,7 +18,7 @@ DRIFT_COEFFICIENT = 1.63
 def weekly_recurrence(scored: DataFrame) -> DataFrame:
     """Per route, weekday and hour, on how many of its dates there was an anomaly."""
     hours = (
-        scored.dropna(subset=["ts", "route"])
+        scored.where(present("ts", "route"))
         .groupBy("route", day("ts").alias("day"), F.hour("ts").alias("hour"))
         .agg(*event_counts())
     )
@@ -32,7 +33,7 @@ def weekly_recurrence(scored: DataFrame) -> DataFrame:
 def seven_day_trend(scored: DataFrame) -> DataFrame:
     """Per route and day, the anomaly rate of the last seven calendar days and the seven before."""
     days = (
-        scored.dropna(subset=["ts", "route"])
+        scored.where(present("ts", "route"))
         .groupBy("route", day("ts").alias("day"))
         .agg(*event_counts())
     )
@@ -54,7 +55,7 @@ def seven_day_trend(scored: DataFrame) -> DataFrame:
 def worst_stops(scored: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` stations with the most anomalies on each route, and their share of the route's."""
     stops = (
-        scored.dropna(subset=["route", "station"])
+        scored.where(present("route", "station"))
         .groupBy("route", "station")
         .agg(*event_counts())
         .where(F.col("anomalies") > 0)
@@ -70,10 +71,10 @@ def lasting_hotspots(scored: DataFrame, stations: DataFrame, n: int = 10) -> Dat
     """Mapped stations that were among a week's worst ``n``: how often, and how long in a row."""
     weeks = (
         scored.where("is_anomaly")
-        .dropna(subset="ts")
+        .where(present("ts"))
         .groupBy("station", week_start("ts").alias("week"))
         .count()
-        .join(stations, "station", "left_semi")
+        .join(stations.select("station"), "station")
     )
     listed = top_per_group(weeks, n, ["week"], [F.desc("count"), "station"])
     # Consecutive weeks, each moved back by a week per appearance, land on the same date.

@@ -9,11 +9,17 @@ from pyspark.sql import SparkSession
 
 # No result depends on these; they only make long-running and skewed jobs behave well.
 RECOMMENDED = {
+    # Split skewed joins, and keep small micro-batches spread over the cores.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Let Spark remove the checkpoints that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Reuse compiled plans and Python workers from one batch, and one stream, to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Don't record the Python call site of every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.functions.columns import present
 from latewatch.functions.numbers import is_finite
 from latewatch.sources.tables import read_table
 
@@ -11,10 +12,7 @@ _NEEDED = ("ts", "route", "station", "delay_min")
 
 def is_scorable() -> Column:
     """True for a row with a time, a route, a station and a finite delay; otherwise false."""
-    condition = is_finite("delay_min")
-    for name in _NEEDED:
-        condition &= F.col(name).isNotNull()
-    return condition
+    return present(*_NEEDED) & is_finite("delay_min")
 
 
 def rejected_events(events: DataFrame) -> DataFrame:

@@ -10,14 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import parse_strictly
+from latewatch.functions.columns import evaluate_once
 from latewatch.functions.numbers import finite
-from latewatch.functions.parsing import (
-    csv_fields,
-    csv_header,
-    csv_records,
-    csv_unquote,
-    evaluate_once,
-)
+from latewatch.functions.parsing import csv_fields, csv_header, csv_records, csv_unquote
 from latewatch.operators.ranking import top
 from latewatch.schemas import DOUBLE, LONG, STRING, WALL_CLOCK, record
 from latewatch.settings import SEGMENT_ROWS

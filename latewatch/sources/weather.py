@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.functions.columns import present
 from latewatch.schemas import HOURLY_WEATHER
 
 # WMO present-weather codes that count as snow, and as rain (with drizzle and thunderstorms).
@@ -44,7 +45,7 @@ def weather_by_hour(responses: DataFrame) -> DataFrame:
     """The ``weather`` of each ``hour_key`` (YYYY-MM-DDTHH); the latest revision of an hour wins."""
     return (
         unpack_hours(responses)
-        .dropna(subset="time_text")
+        .where(present("time_text"))
         .groupBy(F.substring("time_text", 1, len("YYYY-MM-DDTHH")).alias("hour_key"))
         .agg(F.max_by("weather", F.struct("response_id", "pos")).alias("weather"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import is_rush_hour
+from latewatch.functions.columns import present
 from latewatch.operators.context import Context
 from latewatch.schemas import BOOLEAN, DOUBLE, FEED_MESSAGES, LONG, STRING, WALL_CLOCK, record
 from latewatch.sinks.parquet import BatchTable
@@ -48,7 +49,7 @@ class RepeatAwareJob(StreamingJob):
     position: str
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        rows = stream.dropna(subset=self.text)
+        rows = stream.where(present(self.text))
         digest = F.unhex(F.sha2(self.text, 256)).alias("_digest")
         firsts = rows.groupBy(digest).agg(F.min(self.position).alias("_first")).drop("_digest")
         return rows.unionByName(firsts, allowMissingColumns=True)
@@ -85,7 +86,7 @@ class HistoryIngest(RepeatAwareJob):
         self.ledger = BatchTable(spark, f"{self.target}/ledger", LEDGER)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        arrived = batch.select("file_id", "file_name").dropna(subset="file_id")
+        arrived = batch.select("file_id", "file_name").where(present("file_id"))
         new = self.first_sightings(batch).repartition(self.spark.sparkContext.defaultParallelism)
         with spooled(parse_exports(new)) as records:
             self.events.append_unless_empty(valid_records(records), number)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latewatch.functions.clock import minutes
+from latewatch.functions.columns import present
 from latewatch.functions.measures import event_counts, sums
 from latewatch.functions.numbers import finite, is_finite
 from latewatch.operators.timeline import with_session_start
@@ -124,7 +125,7 @@ class StationStatus(LiveReport):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.dropna(subset=["ts", "station"])
+            stream.where(present("ts", "station"))
             .where(is_finite("delay_min"))
             .groupBy("station")
             .agg(
@@ -155,7 +156,7 @@ class RouteSurges(LiveReport):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.dropna(subset=["ts", "route"])
+            stream.where(present("ts", "route"))
             .groupBy("route", F.window("ts", "60 minutes", "15 minutes"))
             .agg(*event_counts())
             .select("route", F.col("window.start").alias("window_start"), "events", "anomalies")
@@ -200,7 +201,7 @@ class AnomalyEpisodes(LiveReport):
         self._spans = VersionedTable(spark, f"{self.target}/spans", self._SPANS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        anomalies = stream.where("is_anomaly").dropna(subset=["ts", "route"])
+        anomalies = stream.where("is_anomaly").where(present("ts", "route"))
         return anomalies.select(
             "route",
             "station",

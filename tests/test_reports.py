@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from latewatch.plans import dashboard
+from latewatch.plans import dashboard, patterns
 from latewatch.reports.accuracy import precision_recall
 from latewatch.reports.dashboard import Tally, latest_anomalies, map_markers, worst_stations
 from latewatch.reports.delivery import exact_latency
@@ -115,6 +115,7 @@ def test_zones_chain_across_the_date_line(spark):
     [
         (dashboard.recent_anomalies, "TakeOrderedAndProject"),
         (dashboard.recent_anomalies, "EqualTo(is_anomaly,true)"),
+        (patterns.weekday_hour_patterns, "PushedFilters: [IsNotNull(ts), IsNotNull(route)]"),
         (dashboard.weather_impact, "struct<weather:string,is_anomaly:boolean>"),
         (dashboard.station_hotspots, "struct<station:string,delay_min:double,is_anomaly:boolean>"),
     ],
