@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.detectors.rule import THRESHOLD
 from latewatch.operators.bins import Bins, bin_moments, fit_to_bins
 from latewatch.operators.lookup import Lookup
 from latewatch.schemas import DOUBLE, INT, LONG, STRING, record
@@ -28,7 +29,7 @@ _ON_THE_LIMIT = 1 + 1e-12
 
 
 def clipped_baselines(
-    events: DataFrame, threshold: float = 3.0, min_samples: int = 30
+    events: DataFrame, threshold: float = THRESHOLD, min_samples: int = 30
 ) -> DataFrame:
     """Per route, repeatedly remove delays more than ``threshold`` deviations above the kept mean.
 

@@ -17,8 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The usual number of deviations above which a delay is an anomaly.
 THRESHOLD = 3.0
 
+# Values scored at once: enough to hide the cost of a NumPy call, few enough to settle quickly.
 _BLOCK = 4096
 
 # Whole numbers below this have squares that floating point holds exactly.

@@ -1,4 +1,4 @@
-"""Connected components, by contracting bounded slices of a graph side by side."""
+"""Connected components, by collapsing bounded slices of a graph side by side."""
 
 import math
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from latewatch.workspace import checkpoint
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the bigint edges ``(a, b)`` its ``component``, the lowest node in it.
 
-    Every task contracts one slice of the edges. A node seen in several slices links the pieces it
+    Every task collapses one slice of the edges. A node seen in several slices links the pieces it
     fell into, and those links form the much smaller graph of the next level. The number of levels
     does not follow the length of a chain, and a node with very many edges is just spread over
     several slices.
@@ -25,20 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges)
     levels = []
     while (slices := math.ceil(edges.count() / slice_edges)) > 1:
-        pieces = checkpoint(_contract(edges.repartitionByRange(slices, "a", "b")))
+        pieces = checkpoint(_collapse(edges.repartitionByRange(slices, "a", "b")))
         lowest = pieces.groupBy("node").agg(F.min("component").alias("piece"))
         levels.append(lowest)
         links = pieces.join(lowest, "node").where(F.col("component") != F.col("piece"))
         edges = checkpoint(links.select("component", "piece").toDF("a", "b").distinct())
 
-    labels = _contract(edges.coalesce(1))
+    labels = _collapse(edges.coalesce(1))
     for level in reversed(levels):
         merged = level.join(labels.withColumnRenamed("node", "piece"), "piece", "left")
         labels = merged.select("node", F.coalesce("component", "piece").alias("component"))
     return labels
 
 
-def _contract(slices: DataFrame) -> DataFrame:
+def _collapse(slices: DataFrame) -> DataFrame:
     return slices.mapInArrow(_label_slice, "node bigint, component bigint")
 
 

@@ -24,8 +24,8 @@ def map_segments(
     A row without a position comes first in its segment. A task holds one segment at a time, plus
     at most one Arrow batch of small ones.
 
-    This does what ``applyInArrow`` would, about twice as fast. Spark only sorts by one hash, for
-    which it uses a radix sort, and small segments share a call.
+    This does what ``applyInArrow`` would, at less cost: Spark only sorts by one hash, for which it
+    uses a radix sort, and small segments share a call.
     """
     group, order = [*segments.keys, SEGMENT], list(segments.order)
 

@@ -20,6 +20,7 @@ from latewatch.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
+# By default the models are tested on March 2024, and the forecast on its last week.
 TRAINING_CUT_OFF = date(2024, 3, 1)
 FORECAST_WEEK = date(2024, 3, 25)
 

@@ -12,7 +12,10 @@ from latewatch.filesystem import FileSystem
 from latewatch.schemas import INPUT_TABLES
 from latewatch.settings import BATCH_ROWS
 
+# A small batch is sized as if for this many cores, whatever the size of the cluster.
 _SMALL_BATCH_CORES = 4
+
+# Roughly what an event or a message takes up in Parquet.
 _STORED_BYTES_PER_ROW = 30
 
 # Text tables of a size between these are worth parsing on every core but are read as few splits.

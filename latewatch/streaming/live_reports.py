@@ -214,11 +214,20 @@ class AnomalyEpisodes(LiveReport):
     def refreshed(self, batch: DataFrame, number: int) -> DataFrame:
         totals = [*(F.max(name).alias(name) for name in ("ended", "max_delay")), *sums("anomalies")]
         arrived = batch.groupBy("route", "station", "started").agg(*totals)
-        spans = self._spans.read().unionByName(arrived)
+        reopened, finished = self._split_at_reach_of(batch)
+        gap = minutes(self.gap_minutes)
         merged = (
-            with_session_start(spans, ["route"], minutes(self.gap_minutes), "episode")
+            with_session_start(reopened.unionByName(arrived), ["route"], gap, "episode")
             .groupBy("route", "station", F.col("episode").alias("started"))
             .agg(*totals)
         )
-        episodes = self._spans.replace(merged, number).groupBy("route", "started")
-        return episodes.agg(*totals, F.count("station").alias("stations"))
+        spans = self._spans.replace(merged.unionByName(finished), number)
+        return spans.groupBy("route", "started").agg(*totals, F.count("station").alias("stations"))
+
+    def _split_at_reach_of(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The saved spans from the first episode that the batch could touch, and the older ones."""
+        saved = self._spans.read()
+        reach = batch.agg(F.min("started") - minutes(self.gap_minutes)).scalar()
+        first_touched = saved.where(F.col("ended") >= reach).agg(F.min("started")).scalar()
+        is_reopened = F.coalesce(F.col("started") >= first_touched, F.lit(False))
+        return saved.where(is_reopened), saved.where(~is_reopened)

@@ -193,6 +193,18 @@ def test_a_late_anomaly_joins_two_episodes_in_a_running_job(spark, tmp_path):
     assert tuples(job.report.read()) == [("A", at(0), at(30), 3, 1, 3.0)]
 
 
+def test_episodes_out_of_a_batchs_reach_are_kept_as_they_are(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, STORED_EVENTS)
+    job = live_reports.AnomalyEpisodes(spark, str(tmp_path / "target"))
+    for batch in ([(0, "X"), (100, "X"), (110, "Y")], [(125, "X")], [], [(900, "Z")]):
+        rows = [{"ts": at(minute), "station": name, "is_anomaly": True} for minute, name in batch]
+        job.catch_up(inbox.deliver(stored_rows([*rows, {}])))
+    assert_same_rows(
+        job.report.read().drop("route", "max_delay"),
+        [(at(0), at(0), 1, 1), (at(100), at(125), 3, 2), (at(900), at(900), 1, 1)],
+    )
+
+
 def test_late_normal_rows_withdraw_a_surge(spark, tmp_path):
     rows = stored_rows([{"is_anomaly": True}] * 3 + [{}] * 12 + [{"ts": at(15)}])
     inbox = Inbox(spark, tmp_path, STORED_EVENTS)
