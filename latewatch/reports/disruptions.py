@@ -25,7 +25,8 @@ def knock_on_effects(scored: DataFrame, within_minutes: int = 15) -> DataFrame:
     """How often an anomaly on one route is soon followed by one on another at the same station.
 
     Anomalies are never paired with each other. Each asks once, of every other route that is
-    disrupted at its station around that time, when that route's next anomaly comes.
+    disrupted at its station around that time, when that route's next anomaly comes. Anomalies at
+    the same instant ask together, and a slot that is crowded even so is left to Spark's skew join.
     """
     moments = checkpoint(
         scored.where("is_anomaly")

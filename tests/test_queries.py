@@ -1,6 +1,7 @@
 """Every ready-made query on ordinary, awkward and empty tables, against its SQL if it has any."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -29,35 +30,49 @@ FIXED_SIZES = {
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def folders(data_dir, tmp_path_factory):
+    return {
+        "ordinary": data_dir,
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module", params=QUERIES)
+def name(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def runs(spark, folders, name):
+    """The query's plan and rows for each folder, started side by side to save time."""
 
+    def run(folder):
+        result = QUERIES[name](spark, folder)
+        return plan_of(result), result.toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_ordinary_tables(spark, data_dir, name):
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    expected = run_sql(data_dir, STATEMENTS[name])
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    assert len(actual) > 0
-    assert_same_rows(actual, expected)
+    with ThreadPoolExecutor() as pool:
+        yield {kind: pool.submit(run, folder) for kind, folder in folders.items()}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_awkward_tables(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
+def test_ordinary_tables(name, runs, folders):
+    plan, actual = runs["ordinary"].result()
+    assert len(actual) > 0
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
-    actual = result.toArrow()
+        assert operator not in plan
+    if name in STATEMENTS:
+        expected = run_sql(folders["ordinary"], STATEMENTS[name])
+        assert actual.column_names == expected.column_names
+        assert actual.schema.types == expected.schema.types
+        assert_same_rows(actual, expected)
+
+
+def test_awkward_tables(name, runs, folders):
+    _, actual = runs["awkward"].result()
     if name in STATEMENTS:
-        assert_same_rows(actual, run_sql(awkward_dir, STATEMENTS[name]))
+        assert_same_rows(actual, run_sql(folders["awkward"], STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_empty_tables(name, runs):
+    _, actual = runs["empty"].result()
+    assert len(actual) == FIXED_SIZES.get(name, 0)

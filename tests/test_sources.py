@@ -5,6 +5,7 @@ import io
 import json
 import math
 import random
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
@@ -16,6 +17,7 @@ from latewatch.sources.calendar import calendar_entries
 from latewatch.sources.events import is_scorable, rejected_events
 from latewatch.sources.files import read_json_lookup, read_weather_responses, read_whole_files
 from latewatch.sources.history import (
+    NEEDED_COLUMNS,
     first_valid_records,
     parse_exports,
     rejected_records,
@@ -100,6 +102,21 @@ def test_fields_keep_their_values(spark):
     ]
 
 
+def test_ordinary_messages_against_the_standard_library(spark, data_dir):
+    messages = read_table(spark, data_dir, "feed_messages")
+    expected = []
+    for seq, text in tuples(messages, "seq", "payload"):
+        with suppress(KeyError, TypeError, ValueError):
+            sent = {"event": None, **json.loads(text)}
+            sent["ts"] = datetime.fromisoformat(sent["ts"])
+            is_named = None not in (sent["route"], sent["station"], sent["weather"])
+            is_finite = math.isfinite(sent["delay_min"]) and math.isfinite(sent["produced_at_ms"])
+            if is_named and is_finite and isinstance(sent["injected"], bool):
+                expected.append((seq, *(sent[name] for name in MESSAGE.names)))
+    decoded = valid_messages(decode_messages(messages))
+    assert sorted(tuples(decoded, "seq", *MESSAGE.names)) == sorted(expected)
+
+
 def test_a_message_has_exactly_its_keys_with_nulls_written_out(spark):
     event = stored(spark, [{"ts": datetime(2024, 3, 10, 2, 30, 0, 250_000), "injected": None}])
     text = event.select(encode_message(F.lit(1_700_000_000_000.5))).first()[0]
@@ -168,6 +185,21 @@ def test_any_text_survives_standard_quoting(spark, configure, records_per_task):
     assert tuples(records.orderBy("record_no"), "route", "station") == pairs
 
 
+def test_ordinary_exports_against_the_standard_library(spark, data_dir):
+    files = read_table(spark, data_dir, "history_files")
+    expected = []
+    for file_id, content in tuples(files, "file_id", "content"):
+        reader = csv.DictReader(io.StringIO(content.removeprefix("\ufeff"), newline=""), restval="")
+        for number, fields in enumerate(reader, 1):
+            with suppress(KeyError, ValueError):
+                date, time, route, station, delay = (fields[name] for name in NEEDED_COLUMNS)
+                day = datetime.strptime(date[:10], "%Y-%m-%d")
+                ts = datetime.combine(day, datetime.strptime(time, "%H:%M").time())
+                if math.isfinite(float(delay)):
+                    expected.append((file_id, number, ts, route, station, float(delay)))
+    assert_same_rows(valid_records(parse_exports(files)), expected)
+
+
 def test_invalid_records_do_not_count_towards_a_bounded_replay(spark):
     good, bad = "2024-01-05,07:03,A,X,4\n", "never,07:03,A,X,4\n"
     files = exports(spark, HEADER + bad + good, *[HEADER + bad] * 300, HEADER + good * 3)
