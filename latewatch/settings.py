@@ -23,7 +23,7 @@ SEGMENT_ROWS = Limit("spark.latewatch.segmentRows", 250_000)
 BROADCAST_BYTES = Limit("spark.latewatch.broadcastBytes", 64 * 1024 * 1024)
 
 # About how many rows a micro-batch takes per core, and the most in one file of a folder topic.
-BATCH_ROWS = Limit("spark.latewatch.batchRows", 250_000)
+BATCH_ROWS = Limit("spark.latewatch.batchRows", 1_000_000)
 
 # Address of the relational database that receives scored events.
 DATABASE_URL = "spark.latewatch.databaseUrl"

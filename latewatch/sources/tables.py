@@ -12,9 +12,6 @@ from latewatch.filesystem import FileSystem
 from latewatch.schemas import INPUT_TABLES
 from latewatch.settings import BATCH_ROWS
 
-# A small batch is sized as if for this many cores, whatever the size of the cluster.
-_SMALL_BATCH_CORES = 4
-
 # Roughly what an event or a message takes up in Parquet.
 _STORED_BYTES_PER_ROW = 30
 
@@ -63,7 +60,7 @@ def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
 
 def rows_per_batch(spark: SparkSession, small_batches: bool = False) -> int:
     """The size of a micro-batch that keeps every core busy, or that one task could handle."""
-    cores = _SMALL_BATCH_CORES if small_batches else spark.sparkContext.defaultParallelism
+    cores = 1 if small_batches else spark.sparkContext.defaultParallelism
     return cores * BATCH_ROWS.get(spark)
 
 

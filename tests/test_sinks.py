@@ -13,7 +13,13 @@ from latewatch.schemas import BINARY, INT, LONG, STRING, record
 from latewatch.settings import BATCH_ROWS
 from latewatch.sinks.database import DatabaseTable, database_url
 from latewatch.sinks.parquet import BatchTable, VersionedTable
-from latewatch.sinks.topics import FolderTopic, from_broker_records, open_topic, send_in_waves
+from latewatch.sinks.topics import (
+    FolderTopic,
+    from_broker_records,
+    open_topic,
+    replay_in_order,
+    send_in_waves,
+)
 from latewatch.workspace import scratch_dir, shared_dir
 from tests.support import assert_same_rows, delays, frame, noisy, stored, tuples
 
@@ -83,13 +89,27 @@ def test_a_folder_topic_delivers_bounded_batches_in_order(spark, tmp_path, confi
     assert max(map(len, batches)) <= 110
 
 
+@pytest.mark.parametrize(("small_batches", "limit"), [(False, 400), (True, 100)])
+def test_a_replay_continues_in_order(spark, tmp_path, configure, small_batches, limit):
+    configure(BATCH_ROWS.key, 100)
+    batches = []
+    for recorded in (600, 700):
+        rows = spark.range(recorded).orderBy(F.xxhash64("id"))
+        stream = replay_in_order(rows, "id", str(tmp_path / "replay"), small_batches)
+        writer = stream.writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda batch, _: batches.append(sorted(tuples(batch))))
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert sum(batches, []) == [(number,) for number in range(700)]
+    assert max(map(len, batches)) <= limit
+
+
 def test_waves_to_a_broker_keep_each_route_in_order(spark, configure):
     configure(BATCH_ROWS.key, 20)
     events = delays(spark, A=noisy(150), B=noisy(50))
     waves = []
     payload = F.to_json(F.struct("seq"))
     assert send_in_waves(events, ["seq"], payload, lambda wave: waves.append(wave.collect())) == 200
-    assert len(waves) == 3
+    assert [len(wave) for wave in waves] == [20] * 10
     for route, size in {"A": 150, "B": 50}.items():
         sent = [json.loads(value)["seq"] for key, value in sum(waves, []) if key == route]
         assert sent == sorted(sent) and len(sent) == size
