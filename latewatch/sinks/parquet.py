@@ -66,10 +66,10 @@ class VersionedTable:
                 self._files.remove_own_folder(self._written.pop(0))
         return self.read()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace the rows that have the same ``keys``, nulls included, and add the others."""
         self.schema = self.schema or rows.schema
-        return self.replace(without_keys(self.read(), rows, keys).unionByName(rows), version)
+        return self.replace(without_keys(self.read(), rows, keys).unionByName(rows))
 
     def _current(self, at_most: int | None = None) -> tuple[int, str | None]:
         for marker in reversed(self._files.glob(f"{self.path}/version-*/_SUCCESS")):

@@ -6,6 +6,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from latewatch.filesystem import FileSystem
 from latewatch.session import unless_configured
 from latewatch.workspace import spooled
 
@@ -51,7 +52,7 @@ class StreamingJob(ABC):
         """Run a batch every ``interval``; with None, take what has arrived and then stop."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.target}/checkpoint")
+        writer = writer.option("checkpointLocation", self._checkpoint_folder())
 
         # A checkpoint fixes these for good, so Spark's general defaults would be a poor choice.
         layout = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
@@ -64,6 +65,16 @@ class StreamingJob(ABC):
         """Process everything that has arrived, and return when that is done."""
         self.start(stream, interval=None).awaitTermination()
 
+    def _checkpoint_folder(self) -> str:
+        """A new checkpoint would number batches from 0 again, and old tables would ignore them."""
+        files = FileSystem(self.spark, self.target)
+        folder, marker = f"{self.target}/checkpoint", f"{self.target}/_started"
+        if files.exists(marker) and not files.exists(folder):
+            raise RuntimeError(f"{self.target} has lost its checkpoint; use a new target")
+        files.make_folder(folder)
+        files.make_folder(marker)
+        return folder
+
     def _run_batch(self, batch: DataFrame, number: int) -> None:
         with spooled(batch) if self.keeps_batch else nullcontext(batch) as rows:
             self.process(rows, number)

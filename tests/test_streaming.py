@@ -174,7 +174,15 @@ def test_a_crash_between_rows_and_baselines_doubles_nothing(spark, tmp_path, mon
 def test_a_batch_without_valid_messages_stores_nothing(spark, tmp_path):
     job = scoring.BatchScoring(spark, str(tmp_path / "target"))
     job.catch_up(Inbox(spark, tmp_path, FEED_MESSAGES).deliver([{"seq": 1, "payload": "{}"}]))
-    assert {path.name for path in (tmp_path / "target").iterdir()} == {"checkpoint", "quarantine"}
+    written = {path.name for path in (tmp_path / "target").iterdir()}
+    assert written == {"_started", "checkpoint", "quarantine"}
+
+
+def test_a_target_that_lost_its_checkpoint_is_refused(spark, tmp_path):
+    (tmp_path / "target" / "_started").mkdir(parents=True)
+    job = scoring.RollingScoring(spark, str(tmp_path / "target"))
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        job.catch_up(Inbox(spark, tmp_path, FEED_MESSAGES).deliver([]))
 
 
 def test_a_late_anomaly_joins_two_episodes_in_a_running_job(spark, tmp_path):
