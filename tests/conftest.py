@@ -14,6 +14,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark() -> Iterator[SparkSession]:
     conf = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, so that any leak of the session's zone shows.

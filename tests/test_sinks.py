@@ -145,6 +145,14 @@ def test_awkward_values_survive_the_database(spark, database):
     assert_same_rows(database.read(), expected)
 
 
+def test_times_that_the_jvms_zone_would_garble_are_refused(spark, database):
+    database.jvm_zone = "America/New_York"
+    assert database.append(stored(spark, [{}])) == 1
+    for ts in (datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 5), datetime(2023, 11, 5, 6)):
+        with pytest.raises(RuntimeError, match="user.timezone"):
+            database.append(stored(spark, [{"id": 2, "ts": ts}]))
+
+
 def test_appending_again_inserts_only_what_is_missing(spark, database):
     events = stored(spark, [{}] * 20)
     database.append(events.where("id % 3 = 0"))
