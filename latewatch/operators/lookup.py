@@ -1,8 +1,8 @@
 """Many-to-one joins that broadcast only what has been measured."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from latewatch.settings import BROADCAST_BYTES
 from latewatch.workspace import checkpoint
@@ -12,7 +12,7 @@ _SALTS = 32
 
 
 class Lookup:
-    """A flat table with one row per key, computed once and ready to join to many rows.
+    """A table with one row per key, computed once and ready to join to many rows.
 
     Up to ``BROADCAST_BYTES`` it is broadcast, and the rows are not shuffled. Beyond that the join
     is salted, so that the rows of a very common key still spread over many tasks.
@@ -21,7 +21,7 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str):
         self.keys = list(keys)
         self.table = checkpoint(table)
-        self.is_small = _size_in_bytes(self.table) <= BROADCAST_BYTES.get(table.sparkSession)
+        self.is_small = fits_broadcast(self.table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Add the table's columns to ``rows``, a table or a stream. Null keys match nothing."""
@@ -36,9 +36,18 @@ class Lookup:
         return joined.select(*rows.columns, *added)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    size = F.lit(_BYTES_PER_FIELD * len(table.columns))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return table.agg(F.sum(size)).first()[0] or 0
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table that is cheap to read, and compare it with ``BROADCAST_BYTES``."""
+    size = table.agg(F.sum(_size_of(F.struct("*"), table.schema))).first()[0] or 0
+    return size <= BROADCAST_BYTES.get(table.sparkSession)
+
+
+def _size_of(value: Column, kind: DataType) -> Column:
+    content = F.lit(0).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        content += F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content += sum(_size_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda n, item: n + _size_of(item, kind.elementType))
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD

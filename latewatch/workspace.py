@@ -56,12 +56,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, for rows as numerous as the events.
 
     They are kept as Parquet, which is far smaller and lets each reader take only its columns.
     """
-    return _through(rows, scratch_dir(rows.sparkSession, "spool"))
+    return _through(rows, scratch_dir(rows.sparkSession, "spool"), compression)
 
 
 @contextmanager
@@ -71,6 +71,6 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through(rows, folder)
 
 
-def _through(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _through(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
