@@ -27,7 +27,8 @@ class Chunking:
     """Where chunks end: after ``window`` bytes that each lie in their own half of all byte values.
 
     That happens about once in ``2 ** window`` bytes and depends on nothing further away, so texts
-    that share a passage soon cut it at the same places.
+    that share a passage soon cut it at the same places. The lead bytes of UTF-8 hardly vary and
+    are passed over. Where a monotonous text has no such place, half the window will do.
     """
 
     min_bytes: int = 256
@@ -37,9 +38,11 @@ class Chunking:
     def cut(self, text: Column) -> Column:
         """The chunks of the text's UTF-8 form, each a string with one character per byte."""
         halves = (random.Random(place).sample(range(256), 128) for place in range(self.window))
-        anchor = "".join("[" + "".join(rf"\x{byte:02x}" for byte in half) + "]" for half in halves)
-        shortest, longest = max(self.min_bytes - self.window, 0), self.max_bytes - self.window
-        chunk = f"(?s).{{{shortest},{longest}}}?{anchor}|.{{1,{self.max_bytes}}}"
+        tests = [r"[\xc0-\xff]?+[" + "".join(rf"\x{b:02x}" for b in half) + "]" for half in halves]
+        anchor, spare = "".join(tests), "".join(tests[: self.window // 2])
+        body = f".{{{self.min_bytes},{self.max_bytes - 2 * self.window}}}"
+        rest, longest = rf".{{1,{self.max_bytes}}}+\z", f".{{{self.max_bytes}}}"
+        chunk = f"(?s){body}?{anchor}|{rest}|{body}{spare}|{longest}"
         return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(chunk), 0)
 
 
@@ -85,11 +88,11 @@ class ChunkStore:
 def find_copies(store: ChunkStore) -> DataFrame:
     """Group the texts that are equal once all ASCII white space is deleted.
 
-    Returns, for every row, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``text_sha256``
-    of the text without white space. The longest original text of a group is kept, then the
-    smallest id; a null id comes last. Null, empty and blank texts form one group. Repeated rows all
-    count in ``group_size`` and share their verdict. Texts of any length are compared whole, other
-    columns are ignored, and no rows give no rows.
+    Returns, for every row, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the
+    ``text_sha256`` of the text without white space. The longest original text of a group is kept,
+    then the smallest id; a null id comes last. Null, empty and blank texts form one group. Repeated
+    rows all count in ``group_size`` and share their verdict. Texts of any length are compared
+    whole, other columns are ignored, and no rows give no rows.
     """
     return _judge(store).select(
         F.col("row_key.id").alias("doc_id"),
