@@ -45,7 +45,8 @@ def content_lines(html: str) -> tuple[list[str], Zone]:
     parser = _LineParser()
     # Browsers read "<![" as the start of a comment, where some Python versions raise an error.
     parser.feed(html.replace("<![", "<!-["))
-    parser.close()
+    # Unlike closing the parser, this doesn't turn a tag or comment that was cut off into text.
+    parser.feed("<br>")
     parser.end_line()
     best = max([Zone.UNMARKED, *(zone for _, zone in parser.lines)])
     return [text for text, zone in parser.lines if zone == best], best
@@ -131,5 +132,6 @@ def _lengths(lines: list[int], other: list[int]) -> np.ndarray:
     """The length of the longest subsequence that ``lines`` share with each prefix of ``other``."""
     values, lengths = np.array(other), np.zeros(len(other) + 1, np.int32)
     for line in lines:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (values == line)))
+        extended = np.maximum(lengths[1:], lengths[:-1] + (values == line))
+        lengths[1:] = np.maximum.accumulate(extended)
     return lengths
