@@ -26,9 +26,11 @@ from latewatch.llm.arrays import once_per_row
 Rule = Literal["first", "last", "largest"]
 
 # How the public byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+)
 
-# The encoder's own pattern engine runs out of stack on about a million blanks in a row.
+# The encoder runs out of stack on about a million blanks in a row, unless they end its input.
 _LONG_GAP_CHARS = 100_000
 _LONG_GAP = rf"(?<!\s)(\s{{{_LONG_GAP_CHARS},}})(?!\S)"
 
