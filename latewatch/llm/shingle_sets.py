@@ -92,13 +92,10 @@ class _Census:
         hashes = np.concatenate(list(shingle_hashes(slab["text"], self.width)))
         cells, counts = np.unique(self._cells(hashes), return_counts=True)
         buckets, starts = np.unique(cells >> _CELL_BITS, return_index=True)
-        columns = [
-            [slab["slab"][0].as_py()] * len(buckets),
-            buckets,
-            [part.tobytes() for part in np.split(cells.astype(np.uint32), starts)[1:]],
-            [part.tobytes() for part in np.split(counts.astype(np.uint32), starts)[1:]],
-        ]
-        return pa.table(columns, schema=_PACKETS)
+        bounds = np.append(starts, len(cells))
+        packed = (_pack(values.astype(np.uint32), bounds) for values in (cells, counts))
+        sender = pa.repeat(slab["slab"][0], len(buckets))
+        return pa.table([sender, buckets, *packed], schema=_PACKETS)
 
     def order(self, slab: pa.Table, answers: pa.Table) -> pa.Table:
         """Turn the slab's texts into sets, given the ranks of their shared cells."""
@@ -142,12 +139,18 @@ def _rank_bucket(packets: pa.Table) -> pa.Table:
     frequency = np.bincount(distinct, _unpack(packets["values"], np.uint32)[0])[distinct]
     shared = np.flatnonzero(frequency > 1)
     ranks = (np.log2(frequency[shared]) * _RANKS_PER_DOUBLING).astype(np.uint8)
-    cuts = shared.searchsorted(np.cumsum(lengths)[:-1])
-    answers = [[part.tobytes() for part in np.split(all_, cuts)] for all_ in (cells[shared], ranks)]
+    bounds = shared.searchsorted(np.append(0, np.cumsum(lengths)))
+    answers = _pack(cells[shared], bounds), _pack(ranks, bounds)
     table = pa.table([packets["slab"], packets["bucket"], *answers], schema=_PACKETS)
     return table.filter(pc.greater(pc.binary_length(table["cells"]), 0))
 
 
+def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One packet for each stretch of ``values`` between two ``bounds``, without copying them."""
+    buffers = map(pa.py_buffer, ((bounds * values.itemsize).astype(np.int32), values))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+
+
 def _unpack(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The values of all packets end to end, and how many each packet had."""
     lengths = pc.binary_length(column).to_numpy() // np.dtype(kind).itemsize
