@@ -23,7 +23,7 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def once_per_row(function: Callable[..., pa.Array], result: DataType | str) -> Callable[..., Column]:
+def once_per_row(function: Callable, result: DataType | str) -> Callable[..., Column]:
     """An Arrow UDF that the optimiser won't copy into the filters and columns that use it."""
     return F.arrow_udf(function, result).asNondeterministic()
 

@@ -39,7 +39,8 @@ class BloomFilter:
         def places(values: pa.Array) -> pa.Array:
             hashes = hash_strings(values, seed)
             bits = np.column_stack([_probe(hashes, turn, size) for turn in range(probes)])
-            return pa.FixedSizeListArray.from_arrays(bits.ravel(), probes).cast(pa.list_(pa.int64()))
+            lists = pa.FixedSizeListArray.from_arrays(bits.ravel(), probes)
+            return lists.cast(pa.list_(pa.int64()))
 
         bits = keys.select(F.explode(once_per_row(places, "array<bigint>")("key")).alias("bit"))
         merged = bits.groupBy(F.expr(f"bit div {_WORD_BITS}").alias("place")).agg(
@@ -77,7 +78,8 @@ class BloomCascade:
         spark, levels = listed.sparkSession, []
         held, others, others_size = checkpoint(listed.distinct()), universe, universe_size
         while count := held.count():
-            level = BloomFilter.of(held, count, _error_rate(count, others_size, shrink), len(levels))
+            error_rate = _error_rate(count, others_size, shrink)
+            level = BloomFilter.of(held, count, error_rate, seed=len(levels))
             accepted = cls([level]).members(spark, F.array("key"))
             mistaken = others.select(F.explode(accepted).alias("key"))
             if not levels:

@@ -49,10 +49,8 @@ class BenchmarkIndex:
         partition_limit = F.pow(2, F.ceil(F.log2("size"))).cast("long")
         sketch_size = F.least(self._may_lack(partition_limit) + _SPARE_HASHES, "size")
         least_hits = (sketch_size - self._may_lack(F.col("size"))).alias("least_hits")
-        self._sketches = Lookup(
-            self._items.where(F.col("rank") <= sketch_size).select("hash", "item", "rank", least_hits),
-            "hash",
-        )
+        sketches = self._items.where(F.col("rank") <= sketch_size)
+        self._sketches = Lookup(sketches.select("hash", "item", "rank", least_hits), "hash")
 
     def matches(self, docs: DataFrame) -> DataFrame:
         """Every ``doc_id`` and ``item_id`` that match, with the exact ``containment``."""

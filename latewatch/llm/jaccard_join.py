@@ -68,7 +68,7 @@ class JaccardJoin:
         return self._verify(self._pairs_across_components(apart))
 
     def groups(self) -> DataFrame:
-        """Per document: ``n_shingles``, the smallest id it can reach, and the size of that group."""
+        """Per document: ``n_shingles``, the smallest id it can reach, and its group's size."""
         return self._grouped().select(
             F.col("row_key.id").alias("doc_id"),
             F.col("size").alias("n_shingles"),

@@ -39,12 +39,14 @@ class LanguageProfiles:
     letters: np.ndarray
 
     @classmethod
-    def learn(cls, docs: DataFrame, size: int = 1000, max_languages: int = 200) -> "LanguageProfiles":
+    def learn(
+        cls, docs: DataFrame, size: int = 1000, max_languages: int = 200
+    ) -> "LanguageProfiles":
         """Count the n-grams of every ``text`` by ``lang``, and keep each language's first ``size``.
 
-        Rows without a language or a letter teach nothing, and repeated rows count each time. Equally
-        frequent n-grams are ranked by length, then alphabetically. The profiles are broadcast, so
-        more than ``max_languages`` are refused.
+        Rows without a language or a letter teach nothing, and repeated rows count each time.
+        Equally frequent n-grams are ranked by length, then alphabetically. The profiles are
+        broadcast, so more than ``max_languages`` are refused.
         """
         letters = _letter_table()
         shared = docs.sparkSession.sparkContext.broadcast(letters)

@@ -107,7 +107,8 @@ shingles AS (
     SELECT DISTINCT doc_id, unnest([array_to_string(words[i : i + 4], ' ')
                                     FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM texts WHERE len(words) > 0),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
     FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
@@ -195,3 +196,17 @@ def line_token_counts(spark: SparkSession, data_dir: str, *, vocabulary: str = "
     tokenizer = Tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     docs, text = read_corpus_table(spark, data_dir, "documents"), F.col("text")
     return count_tokens(docs, tokenizer, text, line_sections(text))
+
+
+QUERIES = (
+    exact_copies,
+    source_mix,
+    page_texts,
+    archive_round_trip,
+    near_copy_groups,
+    benchmark_leaks,
+    url_verdicts,
+    quality_scores,
+    document_languages,
+    line_token_counts,
+)

@@ -55,7 +55,8 @@ def join_by_size(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataF
 
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Cut the sorted rows into ranges of similar size, numbered in order by ``range_no``."""
-    return checkpoint(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    return checkpoint(ranges.withColumn("range_no", F.spark_partition_id()))
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by rules, looked up in Bloom filter cascades.
 
-A rule's key is its host followed by its path. A URL's keys are the endings of its host joined to the
-beginnings of its path, in the lengths that rules have. All keys of all URLs are the universe over
-which the cascades are exact, so the pages are judged where they lie, without a join.
+A rule's key is its host followed by its path. A URL's keys are the endings of its host joined to
+the beginnings of its path, in the lengths that rules have. All keys of all URLs are the universe
+over which the cascades are exact, so the pages are judged where they lie, without a join.
 """
 
 from typing import Literal, get_args

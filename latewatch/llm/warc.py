@@ -78,12 +78,13 @@ def write_archives(
     Spark commits the files, so a repeated task leaves no second copy; they keep its part names.
     """
     html = F.coalesce("html", F.lit(""))
-    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"))
+    url = F.col("url").cast("string")
+    pages = pages.select(F.col("page_id").cast("long"), url, html.alias("html"))
     key = row_key("page_id", F.struct(F.isnull("url"), "url", "html"))
     is_short = F.octet_length("html") < min_revisit_bytes
     payload_key = F.struct(F.unhex(F.sha2("html", 256)), F.when(is_short, key))
     index = pages.groupBy(
-        key, "page_id", "url", payload_key.alias("payload_key"), F.unhex(F.sha1("html")).alias("sha1")
+        key, "url", payload_key.alias("payload_key"), F.unhex(F.sha1("html")).alias("sha1")
     ).agg(F.count("*").alias("repeats"))
     index = with_group_totals(
         checkpoint(index), ["payload_key"], "row_key", response=(F.max, F.struct("row_key", "url"))
