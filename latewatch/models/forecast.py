@@ -14,7 +14,7 @@ from latewatch.workspace import checkpoint
 
 _WEEK = 7
 
-# The network's level is the average of this many weeks before the forecast.
+# The network's level is the average of this many weeks before the forecast, or of all there are.
 _LEVEL_WEEKS = 8
 
 # Anomalies assumed on each side of a ratio, which keeps it near 1 while evidence is thin.
@@ -96,7 +96,9 @@ def _network_forecast(history: DataFrame, events: DataFrame, first_day: date) ->
     coming = events.where(ahead.between(0, _WEEK - 1)).agg(F.collect_set(ahead)).first()[0]
     shape = usual / usual.sum() * np.where(usual.index.isin(coming), event_factor, plain_factor)
     swing = np.clip(shape.sum(), 1 / _LARGEST_SWING, _LARGEST_SWING)
-    return (shape / shape.sum() * swing * total.recent / _LEVEL_WEEKS).tolist()
+    known_days = history.agg(F.datediff(F.lit(first_day), F.min("day"))).first()[0]
+    level = total.recent / min(_LEVEL_WEEKS, known_days / _WEEK)
+    return (shape / shape.sum() * swing * level).tolist()
 
 
 def _weekday_totals(history: DataFrame, events: DataFrame, first_day: date) -> pd.DataFrame:

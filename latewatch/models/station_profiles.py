@@ -1,7 +1,5 @@
 """Groups of stations whose anomalies come at the same times of day."""
 
-import itertools
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +11,8 @@ from latewatch.workspace import checkpoint
 
 _BLOCK_HOURS = 4
 _BLOCKS = range(24 // _BLOCK_HOURS)
+_STARTS = 10
+_ITERATIONS = 500
 
 
 def anomaly_profiles(scored: DataFrame, stations: DataFrame) -> DataFrame:
@@ -48,8 +48,10 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
     points = points.sortWithinPartitions("station")
     # Now and then k-means ends with an empty cluster; another start cures that.
-    for seed in itertools.count():
-        kmeans = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=500, predictionCol="cluster")
-        members = checkpoint(kmeans.fit(points).transform(points).drop("features"))
-        if members.select("cluster").distinct().count() == clusters:
-            return members
+    for seed in range(_STARTS):
+        kmeans = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=_ITERATIONS)
+        model = kmeans.setPredictionCol("cluster").fit(points)
+        sizes = [size for size in model.summary.clusterSizes if size]
+        if len(sizes) == clusters and model.summary.numIter < _ITERATIONS:
+            return checkpoint(model.transform(points).drop("features"))
+    raise RuntimeError(f"k-means did not settle on {clusters} clusters in {_STARTS} starts.")

@@ -22,6 +22,7 @@ from tests.support import (
     noisy,
     run_sql,
     stored,
+    stored_rows,
     tuples,
     write_tables,
 )
@@ -128,6 +129,17 @@ def test_the_forecast_beats_last_week_without_seeing_its_own(spark, data_dir, ot
     assert_same_rows(again.drop("actual"), result.drop("actual"))
 
 
+def test_a_short_history_gives_the_forecast_its_full_level(spark, tmp_path):
+    days = [datetime(2024, 3, day) for day in range(11, 25)]
+    folder = write_tables(
+        tmp_path,
+        stored_events=stored_rows({"ts": ts, "is_anomaly": True} for ts in days * 3),
+        route_stops=[{"route": "A", "stop_no": 1, "station": "X"}],
+    )
+    forecasts = learning.route_anomaly_forecast(spark, folder).select("forecast")
+    assert_same_rows(forecasts, [(3.0,)] * 7)
+
+
 def densities(values, regimes):
     return np.array(
         [
