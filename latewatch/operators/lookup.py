@@ -12,7 +12,7 @@ _SALTS = 32
 
 
 class Lookup:
-    """A table with one row per key, computed once and ready to join to many rows.
+    """A table with one or a few rows per key, computed once and ready to join to many rows.
 
     Up to ``BROADCAST_BYTES`` it is broadcast, and the rows are not shuffled. Beyond that the join
     is salted, so that the rows of a very common key still spread over many tasks.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions.columns import evaluate_once
-from latewatch.settings import SEGMENT_ROWS
+from latewatch.settings import BROADCAST_BYTES, SEGMENT_ROWS
 from latewatch.workspace import checkpoint
 
 SEGMENT = "_segment"
@@ -22,8 +22,8 @@ SEGMENT = "_segment"
 # A segment spans this many sampled rows, which keeps its size within about twice the target.
 _SAMPLES_PER_SEGMENT = 32
 
-# The most cut points that are broadcast, at 8 to 40 bytes each. Beyond it segments grow instead.
-MAX_CUTS = 4_000_000
+# The most that a cut point takes up. If they would not fit in a broadcast, segments grow instead.
+BYTES_PER_CUT = 40
 
 
 class Running(NamedTuple):
@@ -160,7 +160,8 @@ def _choose_cuts(positions: DataFrame) -> DataFrame | None:
     if large.isEmpty():
         return None
 
-    spacing = max(spacing, math.ceil(sample.count() / MAX_CUTS))
+    most_cuts = max(BROADCAST_BYTES.get(positions.sparkSession) // BYTES_PER_CUT, 1)
+    spacing = max(spacing, math.ceil(sample.count() / most_cuts))
     return checkpoint(
         sample.join(large, "_key", "left_semi")
         .repartitionByRange("_key", "_cut")

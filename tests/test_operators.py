@@ -36,9 +36,9 @@ def test_only_large_keys_are_split_and_segments_stay_small(skewed, configure):
     assert max(count for *_, count in tuples(sizes)) <= 400
 
 
-def test_the_number_of_cuts_is_bounded(skewed, configure, monkeypatch):
+def test_the_number_of_cuts_is_bounded(skewed, configure):
     configure(SEGMENT_ROWS.key, 100)
-    monkeypatch.setattr(segments, "MAX_CUTS", 5)
+    configure(BROADCAST_BYTES.key, 5 * segments.BYTES_PER_CUT)
     rows = split_large_keys(skewed, ["key"], ["position"]).rows
     assert rows.count() == 6_000
     assert 2 < rows.agg(F.max(SEGMENT)).first()[0] <= 6
