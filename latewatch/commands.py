@@ -1,30 +1,35 @@
 """The production jobs, with their sources and targets as settings.
 
 A topic is a folder, or ``kafka://host:port/name``. A streaming job runs until it is stopped, unless
-``once`` is set, in which case it takes what has arrived and ends.
+``once`` is set, in which case it takes what has arrived and ends. A database is given by its JDBC
+``url``, and if need be by ``driver``, ``user`` and ``password``.
 """
 
+from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from latewatch import schemas
 from latewatch.detectors.grouped import GROUP_THRESHOLD
 from latewatch.detectors.rolling import DEFAULT_RULE
 from latewatch.detectors.rule import RollingRule
-from latewatch.jobs import backfill, exports, lookups, publishing
+from latewatch.jobs import archiving, backfill, exports, lookups, publishing
+from latewatch.jobs.compaction import TieredEvents
 from latewatch.operators.context import Context
-from latewatch.sinks.database import DatabaseTable
+from latewatch.sinks.database import Database, DatabaseTable, DetectorSink
 from latewatch.sinks.topics import open_topic
-from latewatch.sources.files import read_weather_responses, read_whole_files
-from latewatch.sources.history import FILE_ORDER, first_valid_records, without_context
+from latewatch.sources.csv_files import read_exports
+from latewatch.sources.files import read_weather_responses
+from latewatch.sources.history import FILE_ORDER, parse_exports, valid_records
+from latewatch.sources.ordered import OrderedFiles
 from latewatch.sources.stored import read_lookup, read_parquet, read_scored, stream_scored
-from latewatch.sources.tables import stream_parquet
-from latewatch.streaming import live_reports
-from latewatch.streaming.base import REFRESH_INTERVAL, StreamingJob
+from latewatch.streaming import live_reports, system
+from latewatch.streaming.base import REFRESH_INTERVAL, Source, StreamingJob
+from latewatch.streaming.database_dashboard import DatabaseDashboard
 from latewatch.streaming.intake import ContextCompletion, HistoryIngest, ResendFilter
-from latewatch.streaming.low_latency import DatabaseScoring
 from latewatch.streaming.scoring import AnomalyAlerts, BatchScoring, RollingScoring
+from latewatch.workspace import spooled
 
 _LIVE_REPORTS = {
     "summaries": live_reports.LiveSummaries,
@@ -40,26 +45,54 @@ def build_weather(spark: SparkSession, *, source: str, target: str) -> None:
     lookups.build_weather_lookup(read_weather_responses(spark, source), target)
 
 
-def replay_history(spark: SparkSession, *, source: str, topic: str, limit: int = 0) -> None:
-    """Publish CSV exports, from a folder or a .parquet table of files, up to an optional limit."""
+def load_csv(spark: SparkSession, *, source: str, target: str) -> None:
+    """Load one CSV export of any size into a table of typed events, keeping its record order."""
+    archiving.load_export(spark, source, target)
+
+
+def replay_history(
+    spark: SparkSession, *, source: str, topic: str, limit: int = 0, partitions: int = 1
+) -> None:
+    """Publish CSV exports, from files or a .parquet table of files, up to an optional limit."""
     if source.rstrip("/").endswith(".parquet"):
-        files = read_parquet(spark, source, schemas.HISTORY_FILES)
+        records = parse_exports(read_parquet(spark, source, schemas.HISTORY_FILES))
     else:
-        files = read_whole_files(spark, source)
+        records = read_exports(spark, source)
     if limit:
-        first = without_context(first_valid_records(files, limit))
-        publishing.publish_events(first, open_topic(spark, topic), FILE_ORDER)
+        first = valid_records(records).orderBy(*FILE_ORDER).limit(limit)
+        publishing.publish_history(first, open_topic(spark, topic, partitions))
     else:
-        publishing.replay_history(files, open_topic(spark, topic))
+        publishing.replay_history(records, open_topic(spark, topic, partitions))
 
 
 def publish_events(
-    spark: SparkSession, *, source: str, topic: str, weather: str = "", calendar: str = ""
+    spark: SparkSession,
+    *,
+    source: str,
+    topic: str,
+    weather: str = "",
+    calendar: str = "",
+    partitions: int = 1,
 ) -> None:
     """Publish a table of delay events with their weather and calendar label."""
     events = read_parquet(spark, source, schemas.DELAY_EVENTS)
     context = _context(spark, weather, calendar)
-    publishing.enrich_and_publish(events, context, open_topic(spark, topic))
+    publishing.enrich_and_publish(events, context, open_topic(spark, topic, partitions))
+
+
+def publish_and_score(
+    spark: SparkSession,
+    *,
+    source: str,
+    topic: str,
+    target: str,
+    weather: str = "",
+    calendar: str = "",
+    partitions: int = 4,
+) -> None:
+    """Send delay events through a folder topic into TARGET/scored, and check that none is lost."""
+    events = read_parquet(spark, source, schemas.DELAY_EVENTS)
+    system.publish_and_score(events, _context(spark, weather, calendar), topic, target, partitions)
 
 
 def ingest_history(
@@ -71,7 +104,7 @@ def ingest_history(
     once: bool = False,
 ) -> None:
     """Load a growing table of CSV exports into TARGET/events, and list them in TARGET/ledger."""
-    files = stream_parquet(spark, source, schemas.HISTORY_FILES)
+    files = OrderedFiles(spark, source, schemas.HISTORY_FILES, "file_id")
     _run(HistoryIngest(spark, target), files, interval, once)
 
 
@@ -110,12 +143,21 @@ def score_feed(
     threshold: float = DEFAULT_RULE.threshold,
     window: int = DEFAULT_RULE.window,
     min_samples: int = DEFAULT_RULE.min_samples,
+    url: str = "",
+    table: str = "scored_events",
+    driver: str = "",
+    user: str = "",
+    password: str = "",
     interval: str = REFRESH_INTERVAL,
     once: bool = False,
 ) -> None:
-    """Score a topic with the rolling detector into TARGET/scored."""
-    job = RollingScoring(spark, target, RollingRule(threshold, window, min_samples))
-    _run(job, open_topic(spark, topic).subscribe(), interval, once)
+    """Score a topic with the rolling detector into TARGET/scored, and into a database if given."""
+    feed, sink = open_topic(spark, topic), None
+    if url:
+        database = Database.configured(spark, url, driver, user, password)
+        sink = DetectorSink(spark, database, table, RollingScoring.detector, feed.address)
+    job = RollingScoring(spark, target, RollingRule(threshold, window, min_samples), sink)
+    _run(job, feed.subscribe(), interval, once)
 
 
 def score_feed_by_batch(
@@ -124,28 +166,20 @@ def score_feed_by_batch(
     topic: str,
     target: str,
     threshold: float = GROUP_THRESHOLD,
-    interval: str = REFRESH_INTERVAL,
-    once: bool = False,
-) -> None:
-    """Score a topic with the per-batch detector into TARGET/scored and TARGET/open."""
-    job = BatchScoring(spark, target, threshold)
-    _run(job, open_topic(spark, topic).subscribe(), interval, once)
-
-
-def score_to_database(
-    spark: SparkSession,
-    *,
-    topic: str,
-    url: str,
-    target: str,
+    url: str = "",
     table: str = "scored_events",
-    threshold: float = DEFAULT_RULE.threshold,
-    interval: str = "0 seconds",
+    driver: str = "",
+    user: str = "",
+    password: str = "",
+    interval: str = REFRESH_INTERVAL,
     once: bool = False,
 ) -> None:
-    """Score a topic into a JDBC table with low latency, keeping progress and rejects in TARGET."""
-    job = DatabaseScoring(spark, target, DatabaseTable(spark, url, table), RollingRule(threshold))
-    _run(job, open_topic(spark, topic).subscribe(small_batches=True), interval, once)
+    """Score a topic with the batch detector into TARGET/scored, and into a database if given."""
+    feed, sink = open_topic(spark, topic), None
+    if url:
+        database = Database.configured(spark, url, driver, user, password)
+        sink = DetectorSink(spark, database, table, BatchScoring.detector, feed.address)
+    _run(BatchScoring(spark, target, threshold, sink), feed.subscribe(), interval, once)
 
 
 def score_new_events(
@@ -169,18 +203,56 @@ def raise_alerts(
     """Append an alert to TARGET/alerts for each anomaly in a growing table of delay events."""
     places = read_parquet(spark, stations, schemas.STATIONS)
     job = AnomalyAlerts(spark, target, places, RollingRule(threshold))
-    _run(job, stream_parquet(spark, source, schemas.DELAY_EVENTS), interval, once)
+    _run(job, OrderedFiles(spark, source, schemas.DELAY_EVENTS), interval, once)
+
+
+def archive_events(spark: SparkSession, *, live: str, archive: str, cutoff: date) -> None:
+    """Move the rows from before the day CUTOFF out of a scored table into an archive by day."""
+    TieredEvents(spark, live, archive).archive_before(cutoff)
 
 
 def refresh_dashboard(
-    spark: SparkSession, *, source: str, stations: str, target: str, table: str = "scored_events"
+    spark: SparkSession,
+    *,
+    source: str,
+    stations: str,
+    target: str,
+    table: str = "scored_events",
+    driver: str = "",
+    user: str = "",
+    password: str = "",
 ) -> None:
     """Replace the six dashboard reports, from scored Parquet files or a table at a JDBC address."""
+    places = read_parquet(spark, stations, schemas.STATIONS)
     if source.startswith("jdbc:"):
-        scored = DatabaseTable(spark, source, table).read()
+        database = Database.configured(spark, source, driver, user, password)
+        with spooled(DatabaseTable(spark, database, table).read()) as snapshot:
+            exports.refresh_dashboard(snapshot, places, target)
+    else:
+        exports.refresh_dashboard(read_scored(spark, source), places, target)
+
+
+def follow_database(
+    spark: SparkSession,
+    *,
+    url: str,
+    stations: str,
+    target: str,
+    table: str = "scored_events",
+    driver: str = "",
+    user: str = "",
+    password: str = "",
+    interval: str = REFRESH_INTERVAL,
+    once: bool = False,
+) -> None:
+    """Keep the six dashboard reports in TARGET/reports current as a database table changes."""
+    events = DatabaseTable(spark, Database.configured(spark, url, driver, user, password), table)
+    places = read_parquet(spark, stations, schemas.STATIONS)
+    dashboard = DatabaseDashboard(spark, events, places, target)
+    if once:
+        dashboard.refresh()
     else:
-        scored = read_scored(spark, source)
-    exports.refresh_dashboard(scored, read_parquet(spark, stations, schemas.STATIONS), target)
+        dashboard.start(interval).awaitTermination()
 
 
 def follow_hotspots(
@@ -217,23 +289,26 @@ def _context(spark: SparkSession, weather: str, calendar: str) -> Context:
     )
 
 
-def _run(job: StreamingJob, stream: DataFrame, interval: str, once: bool) -> None:
-    job.start(stream, None if once else interval).awaitTermination()
+def _run(job: StreamingJob, source: Source, interval: str, once: bool) -> None:
+    job.start(source, None if once else interval).awaitTermination()
 
 
 COMMANDS = (
     build_weather,
+    load_csv,
     replay_history,
     publish_events,
+    publish_and_score,
     ingest_history,
     complete_context,
     drop_resends,
     score_feed,
     score_feed_by_batch,
-    score_to_database,
     score_new_events,
     raise_alerts,
+    archive_events,
     refresh_dashboard,
+    follow_database,
     follow_hotspots,
     follow_report,
 )

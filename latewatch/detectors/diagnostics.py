@@ -7,7 +7,7 @@ from latewatch.detectors.grouped import score_by_batch
 from latewatch.detectors.rolling import DEFAULT_RULE, score_rolling
 from latewatch.detectors.rule import RollingRule
 from latewatch.operators.segments import overall, so_far, split_large_keys
-from latewatch.workspace import spool
+from latewatch.workspace import checkpoint, spooled
 
 
 def compare_detectors(events: DataFrame, rule: RollingRule = DEFAULT_RULE) -> DataFrame:
@@ -34,7 +34,11 @@ def frozen_runs(
     event is flagged. A run ``is_open`` if the route has reported nothing since.
     """
     scored = score_rolling(events.select("seq", "route", "delay_min"), rule)
-    scored = spool(scored.drop("baseline_n", "zscore"))
+    with spooled(scored.drop("baseline_n", "zscore")) as scored:
+        return checkpoint(_runs(scored).where(F.col("events") >= min_events))
+
+
+def _runs(scored: DataFrame) -> DataFrame:
     numbered = split_large_keys(scored, ["route"], ["seq"]).accumulate(
         last_normal=so_far(F.max, F.when(~F.col("is_anomaly"), F.col("seq"))),
         last_of_route=overall(F.max, "seq"),
@@ -51,4 +55,4 @@ def frozen_runs(
             (F.max("seq") == F.max("last_of_route")).alias("is_open"),
         )
     )
-    return runs.where(F.col("events") >= min_events).drop("last_normal")
+    return runs.drop("last_normal")

@@ -20,7 +20,7 @@ from latewatch.schemas import BOOLEAN, DOUBLE, INT, record
 DEFAULT_RULE = RollingRule()
 
 SCORES = record(baseline_n=INT, baseline_mean=DOUBLE, zscore=DOUBLE, is_anomaly=BOOLEAN)
-_NEXT_BASELINE = record(next_baseline=ArrayType(DOUBLE))
+NEXT_BASELINE = record(next_baseline=ArrayType(DOUBLE))
 _ENTRY = "_entry"
 
 
@@ -59,7 +59,7 @@ def score_rolling(
         rows = segments.rows.withColumn(_ENTRY, F.array())
         segments = segments.with_rows(rows.unionByName(entries, allowMissingColumns=True))
 
-    added = SCORES if baselines is None else [*SCORES, *_NEXT_BASELINE]
+    added = SCORES if baselines is None else [*SCORES, *NEXT_BASELINE]
     schema = StructType([*events.schema, *added])
     score = partial(_score_segments, rule=rule, value=value, columns=schema.names)
     return map_segments(segments, score, schema)

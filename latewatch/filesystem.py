@@ -1,30 +1,22 @@
 """The few file operations that Spark's readers and writers leave to their caller."""
 
-from typing import NamedTuple
+import json
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    path: str
-    size: int
-    modified_ms: int
-
-
 class FileSystem:
     """The Hadoop file system that holds ``path``, as the session has configured it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def glob(self, pattern: str) -> list[FileInfo]:
-        """The matching files and folders, in order of their paths."""
+    def glob(self, pattern: str) -> list[str]:
+        """The paths of the matching files and folders, in order."""
         found = self._hadoop.globStatus(self._path(pattern)) or []
-        return sorted(
-            FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
-            for entry in found
-        )
+        return sorted(entry.getPath().toString() for entry in found)
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
@@ -32,8 +24,8 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
-    def total_size(self, path: str) -> int:
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+    def full_name(self, path: str) -> str:
+        return self._hadoop.makeQualified(self._path(path)).toString()
 
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
@@ -42,8 +34,22 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def set_modified(self, path: str, modified_ms: int) -> None:
-        self._hadoop.setTimes(self._path(path), modified_ms, -1)
+    def write_json(self, path: str, content: object) -> None:
+        """Create a small file that appears whole, and fail if it exists."""
+        hidden = f"{path.rpartition('/')[0]}/_incoming-{uuid.uuid4().hex}"
+        stream = self._hadoop.create(self._path(hidden), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.rename(hidden, path)
+
+    def read_json(self, path: str) -> dict:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def remove_own_folder(self, path: str) -> None:
         """Remove a folder that the caller itself created, under a name that it made up."""

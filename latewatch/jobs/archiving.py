@@ -2,10 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.sinks.parquet import VersionedTable
+from latewatch.sources.csv_files import read_exports
+from latewatch.sources.history import valid_records
 from latewatch.sources.messages import decode_messages, valid_messages
+from latewatch.workspace import spooled
 
 logger = logging.getLogger(__name__)
 
@@ -16,6 +19,17 @@ def archive_feed(messages: DataFrame, target: str) -> DataFrame:
     return VersionedTable(messages.sparkSession, target).replace(events)
 
 
+def load_export(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Write the valid records of one CSV file of any size as typed events; return them."""
+    with spooled(read_exports(spark, path)) as records:
+        headers = records.where("record_no = 0").select("detail").take(2)
+        if len(headers) != 1:
+            raise ValueError(f"{path} is not one file.")
+        if headers[0].detail:
+            raise ValueError(f"{path} has no column {headers[0].detail!r}.")
+        return VersionedTable(spark, target).replace(valid_records(records).drop("file_id"))
+
+
 def quarantine(rejected: DataFrame, target: str) -> DataFrame:
     """Write rejected rows, report how many each ``reason`` has, and return them."""
     written = VersionedTable(rejected.sparkSession, target).replace(rejected)

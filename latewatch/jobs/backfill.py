@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latewatch.detectors.incremental import SavedBaselines
+from latewatch.detectors.incremental import SavedBaselines, append_scores
 from latewatch.detectors.rolling import DEFAULT_RULE, score_rolling, stored_zscore
 from latewatch.detectors.rule import RollingRule
 from latewatch.jobs.archiving import quarantine
@@ -64,15 +64,18 @@ class ScheduledScoring:
         run_no = self.baselines.table.version() + 1
         new = events.where(is_scorable())
         if run_no > 0:
-            new = new.where(F.col("seq") > self.baselines.position())
+            is_new = F.col("seq") > self.baselines.position()
+            if (missed := new.where(~is_new).count() - self.baselines.events_scored()) > 0:
+                logger.warning("%d events came in behind the saved position, unscored", missed)
+            new = new.where(is_new)
         if self.scored.has(run_no):
             # A run stopped between storing its rows and saving its baselines. Finish it first.
             stored = self.scored.read(run_no).select(*DELAY_EVENTS.names)
-            self.baselines.score(stored, run_no, store=lambda rows: None)
+            self.baselines.score(stored, run_no, lambda rows: self._store(rows, run_no))
             self.run(events)
         else:
             count = self.baselines.score(new, run_no, lambda rows: self._store(rows, run_no))
             logger.info("Scored %d new events", count)
 
-    def _store(self, scored: DataFrame, run_no: int) -> None:
-        self.scored.append(scored.withColumn("zscore", stored_zscore()), run_no)
+    def _store(self, scored: DataFrame, run_no: int) -> DataFrame:
+        return append_scores(self.scored, scored, run_no)

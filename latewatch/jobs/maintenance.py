@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from latewatch.detectors.rolling import score_rolling, stored_zscore
 from latewatch.detectors.rule import RollingRule
-from latewatch.functions.measures import sums
 from latewatch.operators.context import Context
 from latewatch.schemas import STORED_EVENTS
 from latewatch.sinks.parquet import VersionedTable
 from latewatch.sources.events import is_scorable
-from latewatch.workspace import spool
+from latewatch.workspace import checkpoint, spooled
 
 logger = logging.getLogger(__name__)
 
@@ -36,17 +35,18 @@ def rescore(table: VersionedTable, rule: RollingRule) -> DataFrame:
     former = {"zscore": "former_zscore", "is_anomaly": "was_anomaly"}
     scorable = stored.where(is_scorable()).select("id", "route", "delay_min", *former)
     keeps_verdict = F.col("is_anomaly").eqNullSafe(F.col("was_anomaly"))
-    updates = spool(
+    rescored = (
         score_rolling(scorable.withColumnsRenamed(former), rule, order=["id"])
         .withColumn("zscore", stored_zscore())
         .where(~(keeps_verdict & F.col("zscore").eqNullSafe(F.col("former_zscore"))))
         .select("id", "route", "delay_min", "was_anomaly", "is_anomaly", "zscore")
     )
-    if not updates.isEmpty():
-        merged = stored.join(updates.select("id", F.struct(*former).alias("new")), "id", "left")
-        newest = {name: F.coalesce(f"new.{name}", name) for name in former}
-        table.replace(merged.withColumns(newest))
-    return updates.where(~keeps_verdict)
+    with spooled(rescored) as updates:
+        if not updates.isEmpty():
+            merged = stored.join(updates.select("id", F.struct(*former).alias("new")), "id", "left")
+            newest = {name: F.coalesce(f"new.{name}", name) for name in former}
+            table.replace(merged.withColumns(newest))
+        return checkpoint(updates.where(~keeps_verdict))
 
 
 def fill_context(table: VersionedTable, context: Context) -> DataFrame:
@@ -78,8 +78,7 @@ def first_copies(stored: DataFrame) -> DataFrame:
 
 def remove_repeats(stored: DataFrame, target: str) -> DataFrame:
     """Replace ``target`` with one row per event; return those rows with their ``copies``."""
-    kept = spool(first_copies(stored))
-    VersionedTable(stored.sparkSession, target, STORED_EVENTS).replace(kept)
-    events, rows = kept.agg(F.count("*"), *sums("copies")).first()
-    logger.info("Removed %d repeated rows and kept %d events", rows - events, events)
+    kept = first_copies(stored)
+    events = VersionedTable(stored.sparkSession, target, STORED_EVENTS).replace(kept).count()
+    logger.info("Removed %d repeated rows and kept %d events", stored.count() - events, events)
     return kept

@@ -1,44 +1,43 @@
 """Sending delay events to a topic as JSON messages."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.operators.context import Context
-from latewatch.sinks.topics import Topic
+from latewatch.sinks.topics import Encoding, Topic
 from latewatch.sources.events import is_scorable
-from latewatch.sources.history import (
-    FILE_ORDER,
-    NEEDED_COLUMNS,
-    parse_exports,
-    valid_records,
-    without_context,
-)
+from latewatch.sources.history import FILE_ORDER, NEEDED_COLUMNS, valid_records, without_context
 from latewatch.sources.messages import encode_message, now_ms
 from latewatch.workspace import spooled
 
 logger = logging.getLogger(__name__)
 
 
-def publish_events(events: DataFrame, topic: Topic, order: Sequence[str] = ("seq",)) -> int:
-    """Send each event, stamped with the time of sending; return the number sent."""
-    sent = topic.publish(events, order, encode_message(now_ms()))
-    logger.info("Sent %d events", sent)
-    return sent
-
-
 def enrich_and_publish(events: DataFrame, context: Context, topic: Topic) -> int:
     """Send the valid events with the weather of their hour and the label of their day."""
-    return publish_events(context.add_to(events.where(is_scorable())), topic)
+    return _publish(events.where(is_scorable()), ["seq"], context.add_to, topic)
+
 
+def publish_history(events: DataFrame, topic: Topic) -> int:
+    """Send valid records of CSV exports in file order."""
+    return _publish(events, FILE_ORDER, without_context, topic)
 
-def replay_history(files: DataFrame, topic: Topic) -> int:
-    """Send the valid records of CSV exports in file order, and warn about unusable files."""
-    with spooled(parse_exports(files)) as records:
+
+def replay_history(parsed: DataFrame, topic: Topic) -> int:
+    """Send the valid ones of parsed CSV records, and warn about unusable files."""
+    with spooled(parsed) as records:
         unusable = records.where(F.col("reason") == "missing_column")
         by_column = unusable.groupBy("detail").agg(F.count("*"), F.min("file_id"))
         for column, count, example in by_column.take(len(NEEDED_COLUMNS)):
             logger.warning("No column %r in %d file(s), such as file %d", column, count, example)
-        return publish_events(without_context(valid_records(records)), topic, FILE_ORDER)
+        return publish_history(valid_records(records), topic)
+
+
+def _publish(events: DataFrame, order: Sequence[str], complete: Callable, topic: Topic) -> int:
+    """Each message is stamped by the task that writes it, as it does so."""
+    sent = topic.publish(events, order, Encoding(encode_message(now_ms()), complete))
+    logger.info("Sent %d events", sent)
+    return sent

@@ -1,6 +1,6 @@
 """Summary tables that spare later questions a scan of the events."""
 
-import itertools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from latewatch.reports.sketches import delay_quantiles, weekly_delay_sketches
 from latewatch.schemas import BINARY, DATE, DOUBLE, LONG, STRING, record
 from latewatch.sinks.parquet import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 _DAILY_SUMS = record(
     route=STRING,
     day=DATE,
@@ -50,6 +52,8 @@ class DailyRouteSummary:
             current = self.table.read()
             counted_to = current.agg(F.max("last_id")).first()[0]
             if counted_to is not None:
+                if skipped := parts.where(F.col("last_id") <= counted_to).count():
+                    logger.warning("Skipped %d rows up to id %d, as counted", skipped, counted_to)
                 parts = parts.where(F.col("last_id") > counted_to).unionByName(current)
         self.table.replace(
             parts.groupBy("route", "day").agg(
@@ -72,11 +76,3 @@ def roll_up_delay_quantiles(events: DataFrame, target: str) -> DataFrame:
     """
     table = VersionedTable(events.sparkSession, target, _WEEKLY_SKETCHES)
     return delay_quantiles(table.upsert(weekly_delay_sketches(events), ["route", "period"]))
-
-
-def successive_loads(rows: DataFrame, position: str, loads: int) -> list[DataFrame]:
-    """Divide a recorded table into loads of similar size and rising ``position``."""
-    shares = [number / loads for number in range(1, loads)]
-    cuts = shares and rows.agg(F.percentile_approx(position, shares, 100)).first()[0]
-    up_to = [F.lit(False), *(F.col(position) <= cut for cut in cuts or []), F.lit(True)]
-    return [rows.where(~earlier & upper) for earlier, upper in itertools.pairwise(up_to)]

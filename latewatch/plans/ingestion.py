@@ -57,7 +57,7 @@ QUALIFY row_number() OVER (PARTITION BY date_key ORDER BY file_id DESC NULLS LAS
 def history_replay_publish(spark: SparkSession, data_dir: str, *, target: str = "") -> DataFrame:
     """Publish the valid CSV records to a folder topic; return the messages, decoded again."""
     topic = FolderTopic(spark, target or scratch_dir(spark, "topic"))
-    replay_history(read_text_table(spark, data_dir, "history_files"), topic)
+    replay_history(parse_exports(read_text_table(spark, data_dir, "history_files")), topic)
     return _published(topic).drop("event")
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from latewatch.plans import dashboard
 from latewatch.plans import shared_sql as sql
 from latewatch.sources.tables import read_table, stream_table
+from latewatch.streaming.base import StreamingJob
 from latewatch.streaming.live_reports import (
     AnomalyEpisodes,
     LiveHotspots,
     LiveRecentAnomalies,
-    LiveReport,
     LiveSummaries,
     RouteSurges,
     StationStatus,
@@ -87,6 +87,6 @@ GROUP BY route, episode
 """
 
 
-def _follow(job: LiveReport, data_dir: str) -> DataFrame:
+def _follow(job: StreamingJob, data_dir: str) -> DataFrame:
     job.catch_up(stream_table(job.spark, data_dir, "stored_events"))
     return job.report.read()

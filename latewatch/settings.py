@@ -22,8 +22,11 @@ SEGMENT_ROWS = Limit("spark.latewatch.segmentRows", 250_000)
 # The largest lookup table that is broadcast. Larger ones are joined by a salted shuffle.
 BROADCAST_BYTES = Limit("spark.latewatch.broadcastBytes", 64 * 1024 * 1024)
 
-# About how many rows a micro-batch takes per core, and the most in one file of a folder topic.
+# About how many rows a micro-batch, or a wave of messages to a broker, takes per core.
 BATCH_ROWS = Limit("spark.latewatch.batchRows", 1_000_000)
 
 # Address of the relational database that receives scored events.
 DATABASE_URL = "spark.latewatch.databaseUrl"
+
+# Its password, for jobs that should not have it on their command line. Spark hides it in its logs.
+DATABASE_PASSWORD = "spark.latewatch.databasePassword"

@@ -4,9 +4,9 @@ Each table has one writer at a time and any number of readers.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,7 +73,7 @@ class VersionedTable:
 
     def _current(self, at_most: int | None = None) -> tuple[int, str | None]:
         for marker in reversed(self._files.glob(f"{self.path}/version-*/_SUCCESS")):
-            folder = marker.path.removesuffix("/_SUCCESS")
+            folder = marker.removesuffix("/_SUCCESS")
             version = int(folder.rsplit("-", 2)[1])
             if at_most is None or version <= at_most:
                 return version, folder
@@ -111,21 +111,18 @@ class BatchTable:
     def last_number(self) -> int:
         """The highest batch number; -1 before the first batch."""
         batches = self._files.glob(f"{self.path}/batch=*")
-        return max((int(batch.path.rpartition("=")[2]) for batch in batches), default=-1)
+        return max((int(batch.rpartition("=")[2]) for batch in batches), default=-1)
 
     def folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"
 
-    def commit(self, number: int, write: Callable[[str], None]) -> None:
-        """Unless the batch is there already, let ``write`` fill a folder and publish that as it."""
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Write the rows as batch ``number``, unless that is there already."""
         if not self.has(number):
             hidden = f"{self.path}/_incoming-{uuid.uuid4().hex}"
-            write(hidden)
+            rows.select(*self.schema.names).write.parquet(hidden)
             self._files.rename(hidden, self.folder(number))
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        self.commit(number, rows.select(*self.schema.names).write.parquet)
-
     def append_unless_empty(self, rows: DataFrame, number: int) -> None:
         """Like ``append``, for rows that are cheap to look at twice; no rows leave no files."""
         if not rows.isEmpty():
@@ -138,14 +135,97 @@ class BatchTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
-    def read_up_to(self, number: int) -> DataFrame:
-        """The rows of the batches up to and including ``number``."""
-        if self.last_number() < 0:
-            return empty_table(self.spark, self.schema)
-        batches = self.spark.read.schema(self.schema).parquet(self.path)
-        return batches.where(F.col("batch") <= number).drop("batch")
-
-    def stream(self, files_per_batch: int | None = None, small_batches: bool = False) -> DataFrame:
+    def stream(self) -> DataFrame:
         """Follow the table, which need not have any rows yet."""
         self.create_if_absent()
-        return stream_parquet(self.spark, self.path, self.schema, files_per_batch, small_batches)
+        return stream_parquet(self.spark, self.path, self.schema)
+
+
+class PartitionedTable:
+    """A table in named parts, of which a write replaces only those that it touches.
+
+    Each write puts its parts into a new ``revision-N-*`` folder, and completes it with a list of
+    the folder that now holds each part. As with ``VersionedTable``, readers see the highest
+    complete revision and a writer clears away only its own dead ones. The ``batch=N`` folders of a
+    ``BatchTable`` at the same path are parts too, so a table can be revised while it still grows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self._files = FileSystem(spark, path)
+        self._last_use: dict[str, int] = {}
+
+    def version(self) -> int:
+        """The number of the current revision; -1 before the first."""
+        return self._current()[0]
+
+    def has_reached(self, version: int) -> bool:
+        return self.version() >= version
+
+    def parts(self) -> dict[str, str]:
+        """The name of each part, and its folder within the table."""
+        batches = (path.rpartition("/")[2] for path in self._files.glob(f"{self.path}/batch=*"))
+        folders = {name: name for name in batches} | self._current()[1]
+        return {name: folder for name, folder in folders.items() if folder}
+
+    def parts_with(self, condition: Column) -> list[str]:
+        """The names of the parts in which some row meets ``condition``."""
+        parts = self.parts()
+        if not parts:
+            return []
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        found = set(self.read().where(condition).agg(F.collect_set(folder)).first()[0])
+        return [name for name, folder in parts.items() if folder.rpartition("/")[2] in found]
+
+    def read(self, names: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the named parts."""
+        parts = self.parts()
+        wanted = parts.keys() if names is None else parts.keys() & set(names)
+        if not wanted:
+            return empty_table(self.spark, self.schema)
+        folders = (f"{self.path}/{parts[name]}" for name in wanted)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def replace(
+        self, names: Collection[str], rows: DataFrame, part: Column, version: int | None = None
+    ) -> None:
+        """Put ``rows`` in the place of the named parts. ``part`` names the part of each row.
+
+        A stream passes its batch number as ``version``, so that a replayed batch changes nothing.
+        """
+        current, parts = self._current()
+        version = current + 1 if version is None else version
+        if version <= current:
+            return
+        revision = f"revision-{version:010d}-{uuid.uuid4().hex}"
+        named = rows.select(*self.schema.names, part.cast("string").alias("part"))
+        named.hint("rebalance", "part").write.parquet(f"{self.path}/{revision}", partitionBy="part")
+
+        # A batch folder stays in place, so its removal has to be remembered.
+        for name in names:
+            parts.pop(name, None)
+        parts |= {name: None for name in names if name.startswith("batch=")}
+        for folder in self._files.glob(f"{self.path}/{revision}/part=*"):
+            name = folder.rpartition("/part=")[2]
+            if name in parts:
+                raise ValueError(f"Rows belong to the part {name}, which is not being replaced.")
+            parts[name] = f"{revision}/part={name}"
+        self._files.write_json(f"{self.path}/{revision}/_parts.json", parts)
+        self._last_use[revision] = version
+        self._clear_away(version, {folder.split("/")[0] for folder in parts.values() if folder})
+
+    def _clear_away(self, version: int, in_use: set[str]) -> None:
+        for revision, last_use in list(self._last_use.items()):
+            if revision in in_use:
+                self._last_use[revision] = version
+            elif last_use < version - _SPARE_VERSIONS:
+                self._files.remove_own_folder(f"{self.path}/{revision}")
+                del self._last_use[revision]
+
+    def _current(self) -> tuple[int, dict[str, str | None]]:
+        lists = self._files.glob(f"{self.path}/revision-*/_parts.json")
+        if not lists:
+            return -1, {}
+        return int(lists[-1].rsplit("-", 2)[1]), self._files.read_json(lists[-1])

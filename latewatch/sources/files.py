@@ -1,24 +1,47 @@
 """Loose files on disk, brought into the shape of the input tables."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.filesystem import FileSystem
 from latewatch.operators.lookup import Lookup
-from latewatch.schemas import HISTORY_FILES, HOURLY_WEATHER, record
+from latewatch.schemas import HISTORY_FILES, HOURLY_WEATHER, LONG, STRING, record
 from latewatch.sources.calendar import object_entries
-from latewatch.sources.tables import empty_table
+from latewatch.sources.tables import empty_table, small_table
 
+# Spark spells a path with one slash after its scheme in some places, and with three in others.
+_SCHEME = r"^[\w.+-]+:/+"
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per non-empty UTF-8 file, such as a CSV export; ``file_id`` rises with the path.
 
-    Only the list of paths is sorted. The contents stay in the tasks that read them.
+def read_files(spark: SparkSession, path: str, source: str, **options: str) -> DataFrame:
+    """Read all files under ``path``, adding each row's ``file`` and the start of its ``split``."""
+    rows = spark.read.format(source).options(recursiveFileLookup=True, **options).load(path)
+    file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    return rows.withColumns({"file": file, "split": F.col("_metadata.file_block_start")})
+
+
+def numbered_files(rows: DataFrame) -> Lookup:
+    """A ``file_id`` from 1 for each ``file`` that Spark has listed, including those of no bytes.
+
+    Files go by their paths, in which numbers count by value: part 9 comes before part 10.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    numbered = files.select("path").orderBy("path")
-    numbered = numbered.withColumn("file_id", F.monotonically_increasing_id() + 1)
-    return Lookup(numbered, "path").join(files).select(
+    paths = sorted((re.sub(_SCHEME, "", path) for path in rows.inputFiles()), key=_natural_order)
+    files = list(enumerate(paths, 1))
+    return Lookup(small_table(rows.sparkSession, files, record(file_id=LONG, file=STRING)), "file")
+
+
+def _natural_order(path: str) -> tuple[list, str]:
+    pieces = re.split(r"([0-9]+)", unquote(path))
+    return [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)], path
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per non-empty UTF-8 file, for small files such as JSON lookups."""
+    files = read_files(spark, path, "binaryFile")
+    return numbered_files(files).join(files).select(
         "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),

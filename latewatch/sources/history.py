@@ -1,7 +1,7 @@
 """CSV exports of past delays.
 
 Exports differ in their columns and in the order of them, so each file is read by its own header.
-Spark's CSV source would apply one file's header to all, which is why whole files are split here.
+Spark's CSV source would apply one file's header to all, which is why records are split here.
 """
 
 import itertools
@@ -15,7 +15,6 @@ from latewatch.functions.numbers import finite
 from latewatch.functions.parsing import csv_fields, csv_header, csv_records, csv_unquote
 from latewatch.operators.ranking import top
 from latewatch.schemas import DOUBLE, LONG, STRING, WALL_CLOCK, record
-from latewatch.settings import SEGMENT_ROWS
 from latewatch.sources.weather import UNKNOWN_WEATHER
 from latewatch.workspace import checkpoint
 
@@ -27,8 +26,6 @@ HISTORY_EVENTS = record(
     file_id=LONG, record_no=LONG, ts=WALL_CLOCK, route=STRING, station=STRING, delay_min=DOUBLE
 )
 
-_BYTES_PER_RECORD = 50
-
 # The number of files in which a bounded replay first looks for its records.
 _FIRST_FILES = 64
 
@@ -44,13 +41,27 @@ def parse_exports(files: DataFrame) -> DataFrame:
     stands for the file itself. If the header lacks a needed column, that record names it, with
     the reason ``missing_column``, and the file has no others.
 
-    Most files are parsed by the task that reads them. The records of a large one are first spread
-    over many tasks.
+    A file is a value here, and is parsed by the task that reads it. Leave large exports as files
+    for ``read_exports``, which splits them.
     """
-    is_large = estimated_records() > SEGMENT_ROWS.get(files.sparkSession)
-    spread = _split_into_records(files.where(is_large)).repartition(*FILE_ORDER)
-    records = _split_into_records(files.where(~is_large)).unionByName(spread)
+    lines = F.when(F.col("_missing").isNull(), csv_records("content")).otherwise(F.array(F.lit("")))
+    records = F.posexplode(lines).alias("record_no", "_record")
+    located = locate_columns(files, "content")
+    return parse_records(located.select("file_id", "_missing", "_places", records))
+
+
+def locate_columns(files: DataFrame, text: str) -> DataFrame:
+    """From the header that opens ``text``: the needed columns' ``_places``, or one ``_missing``."""
+    absent = (F.when(~F.array_contains("_header", name), name) for name in NEEDED_COLUMNS)
+    return evaluate_once(
+        evaluate_once(files, _header=csv_header(text)),
+        _missing=F.coalesce(*absent),
+        _places=F.array(*(_last_place("_header", name) for name in NEEDED_COLUMNS)),
+    )
 
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Type the text of each ``_record``, given what ``locate_columns`` found for its file."""
     date, time, route, station, delay = (
         csv_unquote(F.coalesce(F.get("_fields", F.col("_places")[index]), F.lit("")))
         for index in range(len(NEEDED_COLUMNS))
@@ -60,25 +71,6 @@ def parse_exports(files: DataFrame) -> DataFrame:
     return _typed(texts)
 
 
-def estimated_records() -> Column:
-    """About how many records a file holds, judging by its size."""
-    return F.ceil(F.octet_length("content") / _BYTES_PER_RECORD)
-
-
-def _split_into_records(files: DataFrame) -> DataFrame:
-    """Each record's text, with the places of the needed columns or the name of a missing one."""
-    absent = (F.when(~F.array_contains("_header", name), name) for name in NEEDED_COLUMNS)
-    located = evaluate_once(
-        evaluate_once(files, _header=csv_header("content")),
-        _missing=F.coalesce(*absent),
-        _places=F.array(*(_last_place("_header", name) for name in NEEDED_COLUMNS)),
-    )
-    lines = F.when(F.col("_missing").isNull(), csv_records("content")).otherwise(F.array(F.lit("")))
-    return located.select(
-        "file_id", "_missing", "_places", F.posexplode(lines).alias("record_no", "_record")
-    )
-
-
 def _last_place(header: str, name: str) -> Column:
     return (F.array_size(header) - F.array_position(F.reverse(header), name)).cast("int")
 

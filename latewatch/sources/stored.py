@@ -6,19 +6,19 @@ from pyspark.sql.types import StructType
 
 from latewatch.filesystem import FileSystem
 from latewatch.schemas import LONG, SCORED_COLUMNS, record
-from latewatch.sinks.parquet import VersionedTable
+from latewatch.sinks.parquet import PartitionedTable, VersionedTable
 from latewatch.sources.files import read_json_lookup
 from latewatch.sources.tables import empty_table, stream_parquet
 
 # The streaming jobs number their rows by ``seq``, which serves as the reports' ``id``.
-_EITHER_NUMBERING = record(id=LONG, seq=LONG, **SCORED_COLUMNS)
+SCORED_ROWS = record(id=LONG, seq=LONG, **SCORED_COLUMNS)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current version if ``path`` is a versioned table, otherwise every file under it."""
-    table = VersionedTable(spark, path, schema)
-    if table.has_reached(0):
-        return table.read()
+    """The current rows if ``path`` has versions or revisions, otherwise every file under it."""
+    for table in (VersionedTable(spark, path, schema), PartitionedTable(spark, path, schema)):
+        if table.has_reached(0):
+            return table.read()
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
@@ -33,12 +33,19 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
     """Scored events, in the shape that the reports take."""
-    return _numbered(read_parquet(spark, path, _EITHER_NUMBERING))
+    return _numbered(read_parquet(spark, path, SCORED_ROWS))
 
 
 def stream_scored(spark: SparkSession, path: str) -> DataFrame:
-    """Scored events as they are appended, in the shape that the live reports take."""
-    return _numbered(stream_parquet(spark, path, _EITHER_NUMBERING))
+    """Scored events as they are appended, in the shape that the live reports take.
+
+    Revisions only repeat rows that were appended before, so they are passed over.
+    """
+    has_batches = FileSystem(spark, path).glob(f"{path}/batch=*")
+    if not has_batches and PartitionedTable(spark, path, SCORED_ROWS).has_reached(0):
+        raise ValueError(f"{path} is revised instead of appended to; use refresh-dashboard on it.")
+    rows = stream_parquet(spark, path, SCORED_ROWS)
+    return _numbered(rows.where(~F.col("_metadata.file_path").rlike(r"/revision-\d{10}-\w+/part=")))
 
 
 def _numbered(scored: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder each, named after the table, in a data folder."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -15,9 +16,8 @@ from latewatch.settings import BATCH_ROWS
 # Roughly what an event or a message takes up in Parquet.
 _STORED_BYTES_PER_ROW = 30
 
-# Text tables of a size between these are worth parsing on every core but are read as few splits.
-_SPREAD_FROM_BYTES = 256 * 1024
-_SPREAD_UP_TO_BYTES_PER_CORE = 4 * 1024 * 1024
+# Fewer rows than this are parsed sooner than another task is started.
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,45 +42,33 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of text that is about to be parsed, spread over all cores even if small."""
-    return _on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+    """Read a table of text that is about to be parsed, spread over all cores."""
+    return on_all_cores(read_table(spark, data_dir, name))
 
 
-def stream_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same as a stream."""
-    return _on_all_cores(stream_table(spark, data_dir, name), table_path(data_dir, name))
+def on_all_cores(rows: DataFrame, count: float = math.inf) -> DataFrame:
+    """Deal out rows that are read as fewer splits than there are cores to work on them."""
+    tasks = int(min(rows.sparkSession.sparkContext.defaultParallelism, count / _ROWS_WORTH_A_TASK))
+    return rows.repartition(tasks) if 1 < tasks > rows.rdd.getNumPartitions() else rows
 
 
-def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = FileSystem(rows.sparkSession, path).total_size(path)
-    is_few_splits = _SPREAD_FROM_BYTES < size < cores * _SPREAD_UP_TO_BYTES_PER_CORE
-    return rows.repartition(cores) if is_few_splits else rows
-
-
-def rows_per_batch(spark: SparkSession, small_batches: bool = False) -> int:
-    """The size of a micro-batch that keeps every core busy, or that one task could handle."""
-    cores = 1 if small_batches else spark.sparkContext.defaultParallelism
-    return cores * BATCH_ROWS.get(spark)
+def rows_per_batch(spark: SparkSession) -> int:
+    """The size of a micro-batch that keeps every core busy."""
+    return spark.sparkContext.defaultParallelism * BATCH_ROWS.get(spark)
 
 
 def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    files_per_batch: int | None = None,
-    small_batches: bool = False,
+    spark: SparkSession, path: str, schema: StructType, is_bounded: bool = True
 ) -> DataFrame:
-    """Stream the Parquet files under ``path``, oldest first, in bounded batches.
+    """Stream the Parquet files under ``path``, in batches that follow file times, not rows.
 
-    Unless ``files_per_batch`` is given the bound is in bytes, so that tiny files don't queue up.
+    That suits jobs to which order means nothing; the others need ``OrderedFiles``.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        size = rows_per_batch(spark, small_batches) * _STORED_BYTES_PER_ROW
-        reader = reader.option("maxBytesPerTrigger", size)
+    # By default Spark overlooks a new file that is dated a week before the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    if is_bounded:
+        reader = reader.option("maxBytesPerTrigger", rows_per_batch(spark) * _STORED_BYTES_PER_ROW)
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -1,17 +1,22 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from contextlib import nullcontext
+from collections.abc import Callable
+from contextlib import closing, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.filesystem import FileSystem
 from latewatch.session import unless_configured
-from latewatch.workspace import spooled
+from latewatch.sources.ordered import OrderedFiles
+from latewatch.workspace import cached, spooled
 
 REFRESH_INTERVAL = "3 seconds"
 
+# A stream whose batches are taken as they come, or files that are taken in the order of their rows.
+Source = DataFrame | OrderedFiles
+
 _STATE_OFF_THE_HEAP = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +35,7 @@ class StreamingJob(ABC):
     output_mode = "append"
 
     # A batch is normally computed once and kept while it is processed. A job whose ``transform``
-    # only filters, and which reads each batch just once, has no need of that.
+    # only filters has no need of that.
     keeps_batch = True
 
     # Whether Spark's state for ``transform`` grows without bound, and so can't live in memory.
@@ -39,6 +44,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target.rstrip("/")
+        self.manifests = f"{self.target}/checkpoint/ranges"
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -48,10 +54,14 @@ class StreamingJob(ABC):
     def process(self, batch: DataFrame, number: int) -> None:
         """Store one batch of the transformed stream."""
 
-    def start(self, stream: DataFrame, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
+    def start(self, source: Source, interval: str | None = REFRESH_INTERVAL) -> StreamingQuery:
         """Run a batch every ``interval``; with None, take what has arrived and then stop."""
+        if isinstance(source, OrderedFiles):
+            stream, run_batch = self.in_order(source)
+        else:
+            stream, run_batch = self.transform(source), self._run_batch
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", self._checkpoint_folder())
 
         # A checkpoint fixes these for good, so Spark's general defaults would be a poor choice.
@@ -59,11 +69,21 @@ class StreamingJob(ABC):
         if self.has_growing_state:
             layout |= _STATE_OFF_THE_HEAP
         with unless_configured(self.spark, layout):
-            return writer.foreachBatch(self._run_batch).start()
+            return writer.foreachBatch(run_batch).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, source: Source) -> None:
         """Process everything that has arrived, and return when that is done."""
-        self.start(stream, interval=None).awaitTermination()
+        self.start(source, interval=None).awaitTermination()
+
+    def in_order(self, files: OrderedFiles) -> tuple[DataFrame, Callable[[DataFrame, int], None]]:
+        """The stream to run and the handler of its batches. ``transform`` must keep no state."""
+
+        def run_ranges(arrivals: DataFrame, number: int) -> None:
+            with closing(files.ranges(arrivals, number, self.manifests)) as ranges:
+                for rows, step in ranges:
+                    self._run_batch(self.transform(rows), step, cached)
+
+        return files.arrivals(), run_ranges
 
     def _checkpoint_folder(self) -> str:
         """A new checkpoint would number batches from 0 again, and old tables would ignore them."""
@@ -75,6 +95,7 @@ class StreamingJob(ABC):
         files.make_folder(marker)
         return folder
 
-    def _run_batch(self, batch: DataFrame, number: int) -> None:
-        with spooled(batch) if self.keeps_batch else nullcontext(batch) as rows:
+    def _run_batch(self, batch: DataFrame, number: int, keep: Callable = spooled) -> None:
+        """Spooling also computes a batch in full, which Spark requires where there is state."""
+        with keep(batch) if self.keeps_batch else nullcontext(batch) as rows:
             self.process(rows, number)

@@ -1,5 +1,7 @@
 """Preparing what arrives: dropping repeats, loading files and completing context."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from latewatch.functions.columns import present
 from latewatch.operators.context import Context
 from latewatch.schemas import BOOLEAN, DOUBLE, FEED_MESSAGES, LONG, STRING, WALL_CLOCK, record
 from latewatch.sinks.parquet import BatchTable
-from latewatch.sinks.topics import OrderedFolder
 from latewatch.sources.history import HISTORY_EVENTS, is_valid_record, parse_exports, valid_records
+from latewatch.sources.ordered import OrderedFiles
 from latewatch.streaming.base import StreamingJob
 from latewatch.streaming.scoring import FeedJob
 from latewatch.workspace import spooled
@@ -54,6 +56,16 @@ class RepeatAwareJob(StreamingJob):
         firsts = rows.groupBy(digest).agg(F.min(self.position).alias("_first")).drop("_digest")
         return rows.unionByName(firsts, allowMissingColumns=True)
 
+    def in_order(self, files: OrderedFiles) -> tuple[DataFrame, Callable[[DataFrame, int], None]]:
+        """Take all that has arrived as one batch, since the order within a batch doesn't matter."""
+
+        def run_batch(batch: DataFrame, number: int) -> None:
+            with spooled(batch) as rows:
+                files.admit(rows.where(present("_position")), number, self.manifests)
+                self.process(rows, number)
+
+        return self.transform(files.rows()), run_batch
+
     def first_sightings(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch whose text no earlier row had."""
         firsts = batch.select(F.col("_first").alias(self.position))
@@ -68,7 +80,7 @@ class ResendFilter(RepeatAwareJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.messages = OrderedFolder(spark, f"{self.target}/messages", FEED_MESSAGES)
+        self.messages = BatchTable(spark, f"{self.target}/messages", FEED_MESSAGES)
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.messages.append(self.first_sightings(batch).orderBy("seq"), number)

@@ -5,12 +5,13 @@ order of arrival doesn't affect any of them.
 """
 
 from abc import abstractmethod
+from bisect import bisect_left, bisect_right
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latewatch.functions.clock import minutes
+from latewatch.functions.clock import day, minutes
 from latewatch.functions.columns import present
 from latewatch.functions.measures import event_counts, sums
 from latewatch.functions.numbers import finite, is_finite
@@ -25,7 +26,7 @@ from latewatch.reports.dashboard import (
     report_lines,
 )
 from latewatch.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, WALL_CLOCK, record
-from latewatch.sinks.parquet import VersionedTable, without_keys
+from latewatch.sinks.parquet import PartitionedTable, VersionedTable, without_keys
 from latewatch.streaming.base import StreamingJob
 
 
@@ -139,10 +140,11 @@ class StationStatus(LiveReport):
         return without_keys(self.report.read(), batch, ["station"]).unionByName(batch)
 
 
-class RouteSurges(LiveReport):
+class RouteSurges(StreamingJob):
     """Sliding hours in which a route has ``min_anomalies`` that are one in ``one_in`` events.
 
-    A late row can create a surge, or dilute one until it is withdrawn.
+    A late row can create a surge, or dilute one until it is withdrawn. The report has a part for
+    each day, and a batch rewrites only the days that it touches.
     """
 
     output_mode = "update"
@@ -151,6 +153,7 @@ class RouteSurges(LiveReport):
 
     def __init__(self, spark: SparkSession, target: str, min_anomalies: int = 3, one_in: int = 5):
         super().__init__(spark, target)
+        self.report = PartitionedTable(spark, f"{self.target}/report", self.schema)
         self.min_anomalies = min_anomalies
         self.one_in = one_in
 
@@ -162,20 +165,24 @@ class RouteSurges(LiveReport):
             .select("route", F.col("window.start").alias("window_start"), "events", "anomalies")
         )
 
-    def refreshed(self, batch: DataFrame, number: int) -> DataFrame:
-        anomalies = F.col("anomalies")
+    def process(self, batch: DataFrame, number: int) -> None:
+        anomalies, part = F.col("anomalies"), day("window_start").cast("string")
         is_surge = (anomalies >= self.min_anomalies) & (anomalies * self.one_in >= F.col("events"))
-        untouched = without_keys(self.report.read(), batch, ["route", "window_start"])
-        return untouched.unionByName(batch.where(is_surge))
+        days = batch.agg(F.collect_set(part)).first()[0]
+        untouched = without_keys(self.report.read(days), batch, ["route", "window_start"])
+        self.report.replace(days, untouched.unionByName(batch.where(is_surge)), part, number)
 
 
-class AnomalyEpisodes(LiveReport):
+class AnomalyEpisodes(StreamingJob):
     """Each route's anomalies, merged into episodes wherever the gap is at most ``gap_minutes``.
 
     Spark's session windows put a whole route in one task and can't count distinct stations. So
     the state is a table, with one row per episode and station, that spans from the episode's start
     to the station's last anomaly in it. New anomalies are merged with those spans, and a late one
     can join two episodes.
+
+    The state and the report have a part for each pair of an episode's first and last day, so the
+    names alone tell which parts a batch can touch, and only those are rewritten.
     """
 
     schema = record(
@@ -198,7 +205,8 @@ class AnomalyEpisodes(LiveReport):
     def __init__(self, spark: SparkSession, target: str, gap_minutes: int = 15):
         super().__init__(spark, target)
         self.gap_minutes = gap_minutes
-        self._spans = VersionedTable(spark, f"{self.target}/spans", self._SPANS)
+        self.report = PartitionedTable(spark, f"{self.target}/report", self.schema)
+        self._spans = PartitionedTable(spark, f"{self.target}/spans", self._SPANS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         anomalies = stream.where("is_anomaly").where(present("ts", "route"))
@@ -211,23 +219,35 @@ class AnomalyEpisodes(LiveReport):
             finite("delay_min").alias("max_delay"),
         )
 
-    def refreshed(self, batch: DataFrame, number: int) -> DataFrame:
+    def process(self, batch: DataFrame, number: int) -> None:
+        gap, started = minutes(self.gap_minutes), F.col("started")
+        reach = F.sequence(_day_number(started - gap), _day_number(started + gap))
+        days = batch.select(F.explode(reach).alias("day")).agg(F.collect_set("day")).first()[0]
         totals = [*(F.max(name).alias(name) for name in ("ended", "max_delay")), *sums("anomalies")]
+        last = F.max("ended").over(Window.partitionBy("route", "started"))
+        part = F.concat_ws("_", _day_number(started), _day_number(last))
+
         arrived = batch.groupBy("route", "station", "started").agg(*totals)
-        reopened, finished = self._split_at_reach_of(batch)
-        gap = minutes(self.gap_minutes)
+        reopened = _parts_on(self._spans, days)
+        spans = self._spans.read(reopened).unionByName(arrived)
         merged = (
-            with_session_start(reopened.unionByName(arrived), ["route"], gap, "episode")
+            with_session_start(spans, ["route"], gap, "episode")
             .groupBy("route", "station", F.col("episode").alias("started"))
             .agg(*totals)
         )
-        spans = self._spans.replace(merged.unionByName(finished), number)
-        return spans.groupBy("route", "started").agg(*totals, F.count("station").alias("stations"))
-
-    def _split_at_reach_of(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The saved spans from the first episode that the batch could touch, and the older ones."""
-        saved = self._spans.read()
-        reach = batch.agg(F.min("started") - minutes(self.gap_minutes)).scalar()
-        first_touched = saved.where(F.col("ended") >= reach).agg(F.min("started")).scalar()
-        is_reopened = F.coalesce(F.col("started") >= first_touched, F.lit(False))
-        return saved.where(is_reopened), saved.where(~is_reopened)
+        self._spans.replace(reopened, merged, part, number)
+
+        episodes = self._spans.read(_parts_on(self._spans, days)).groupBy("route", "started")
+        episodes = episodes.agg(*totals, F.count("station").alias("stations"))
+        self.report.replace(_parts_on(self.report, days), episodes, part, number)
+
+
+def _day_number(time: Column) -> Column:
+    return F.unix_date(day(time))
+
+
+def _parts_on(table: PartitionedTable, days: list[int]) -> list[str]:
+    """The parts whose episodes last through any of ``days``."""
+    days = sorted(days)
+    spans = ((name, *map(int, name.split("_"))) for name in table.parts())
+    return [name for name, a, b in spans if bisect_left(days, a) < bisect_right(days, b)]

@@ -1,17 +1,38 @@
-"""The whole system: scoring the feed, and reporting on the scored table while it grows."""
+"""Jobs that work together: the sender with the detector, and the detector with a live report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.detectors.rolling import DEFAULT_RULE
 from latewatch.detectors.rule import RollingRule
-from latewatch.streaming.base import REFRESH_INTERVAL
+from latewatch.jobs.publishing import enrich_and_publish
+from latewatch.operators.context import Context
+from latewatch.sinks.topics import FolderTopic
+from latewatch.streaming.base import REFRESH_INTERVAL, Source
 from latewatch.streaming.live_reports import LiveHotspots
-from latewatch.streaming.scoring import RollingScoring
+from latewatch.streaming.scoring import RollingScoring, TopicScoring
 
 _CATCH_UP_INTERVAL = "100 milliseconds"
 
 
+def publish_and_score(
+    events: DataFrame, context: Context, folder: str, target: str, partitions: int
+) -> DataFrame:
+    """Send events through a folder topic into the scored table, check the counts, and return it.
+
+    Run again, it sends only the events beyond those in the topic and scores only what is unscored.
+    """
+    topic = FolderTopic(events.sparkSession, folder, partitions, keeps_seq=True)
+    last_sent = topic.messages.read().agg(F.max("seq")).first()[0]
+    unsent = events if last_sent is None else events.where(F.col("seq") > last_sent)
+    enrich_and_publish(unsent, context, topic)
+    job = TopicScoring(events.sparkSession, target)
+    job.catch_up(topic.subscribe())
+    job.check_against(topic.sizes())
+    return job.scored.read()
+
+
 class HotspotSystem:
     """Two streams that share only the scored table, so either can stop and resume alone."""
 
@@ -25,13 +46,13 @@ class HotspotSystem:
         self.scoring = RollingScoring(spark, f"{target}/scoring", rule)
         self.hotspots = LiveHotspots(spark, f"{target}/hotspots", stations)
 
-    def start(self, messages: DataFrame, interval: str = REFRESH_INTERVAL) -> list[StreamingQuery]:
+    def start(self, messages: Source, interval: str = REFRESH_INTERVAL) -> list[StreamingQuery]:
         return [
             self.hotspots.start(self.scoring.scored.stream(), interval),
             self.scoring.start(messages, interval),
         ]
 
-    def catch_up(self, messages: DataFrame) -> None:
+    def catch_up(self, messages: Source) -> None:
         """Score the messages that have arrived, and return when the report covers them all."""
         reporting = self.hotspots.start(self.scoring.scored.stream(), _CATCH_UP_INTERVAL)
         try:

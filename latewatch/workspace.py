@@ -71,6 +71,16 @@ def spooled(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through(rows, folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a bounded batch on the executors while the block runs. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _through(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,9 +2,11 @@
 
 import json
 import math
+import os
 import random
 from collections import defaultdict, deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from fractions import Fraction
 from pathlib import Path
@@ -12,12 +14,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from latewatch.detectors.rule import RollingRule
 from latewatch.schemas import DELAY_EVENTS, INPUT_TABLES, STORED_EVENTS
+from latewatch.streaming.base import StreamingJob
 
 MONDAY = datetime(2024, 1, 1)
 
@@ -25,6 +29,39 @@ MONDAY = datetime(2024, 1, 1)
 STEADY = [2.0, 4.0] * 15
 
 
+class Recorder(StreamingJob):
+    """A job that only remembers its batches, each sorted."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, target)
+        self.batches, self.numbers = [], []
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        self.batches.append(sorted(batch.collect()))
+        self.numbers.append(number)
+
+
+def crash_after(action: Callable) -> Callable:
+    def crashing(*arguments):
+        action(*arguments)
+        raise RuntimeError("crash for the test")
+
+    return crashing
+
+
+def write_misdated(folder: Path, schema: StructType, *files: Iterable[dict]) -> str:
+    """Add files to a folder, each dated a month before the one that precedes it."""
+    folder.mkdir(exist_ok=True)
+    for number, rows in enumerate(files, len(list(folder.iterdir()))):
+        path = folder / f"file {number}+.parquet"
+        pq.write_table(arrow_table(schema, rows), path)
+        os.utime(path, (at(days=-30 * number).timestamp(),) * 2)
+    return str(folder)
+
+
 def at(minutes: float = 0, days: int = 0) -> datetime:
     return MONDAY + timedelta(days=days, minutes=minutes)
 
@@ -184,3 +221,21 @@ def _is_close(left: object, right: object) -> bool:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plan of everything that is written or checkpointed while the block runs."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def record(rows: DataFrame) -> object:
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+        yield plans

@@ -10,15 +10,19 @@ import pytest
 from latewatch import schemas
 from latewatch.detectors.rule import RollingRule
 from latewatch.jobs.backfill import ScheduledScoring, backfill_events
+from latewatch.jobs.compaction import TieredEvents
 from latewatch.jobs.exports import refresh_dashboard
 from latewatch.jobs.lookups import merge_calendar
 from latewatch.jobs.maintenance import fill_context, remove_repeats, rescore, working_copy
-from latewatch.jobs.publishing import replay_history
-from latewatch.jobs.rollups import DailyRouteSummary, roll_up_delay_quantiles, successive_loads
+from latewatch.jobs.publishing import enrich_and_publish, replay_history
+from latewatch.jobs.rollups import DailyRouteSummary, roll_up_delay_quantiles
 from latewatch.operators.context import Context
 from latewatch.settings import SEGMENT_ROWS
-from latewatch.sinks.parquet import VersionedTable
+from latewatch.sinks.parquet import BatchTable, VersionedTable
 from latewatch.sinks.topics import FolderTopic
+from latewatch.sources.history import parse_exports
+from latewatch.sources.ordered import successive_loads
+from latewatch.sources.stored import read_scored
 from tests.support import (
     MONDAY,
     STEADY,
@@ -70,12 +74,20 @@ def test_a_replay_stamps_its_messages_and_names_missing_columns(spark, tmp_path,
     ]
     topic = FolderTopic(spark, str(tmp_path))
     started_ms = time.time() * 1000
-    assert replay_history(frame(spark, schemas.HISTORY_FILES, rows), topic) == 1
+    assert replay_history(parse_exports(frame(spark, schemas.HISTORY_FILES, rows)), topic) == 1
     message = json.loads(topic.last_published().first().payload)
     assert started_ms <= message["produced_at_ms"] <= time.time() * 1000
     assert "No column 'Station'" in caplog.text
 
 
+def test_stamps_rise_during_a_long_publish(spark, tmp_path, context):
+    topic = FolderTopic(spark, str(tmp_path))
+    enrich_and_publish(delays(spark, A=noisy(20_000)), context, topic)
+    first_messages = topic.last_published().orderBy("seq").take(4_000)
+    stamps = [json.loads(message.payload)["produced_at_ms"] for message in first_messages]
+    assert stamps == sorted(stamps) and stamps[0] < stamps[-1]
+
+
 def test_a_backfill_replaces_the_earlier_one(spark, tmp_path, context):
     events = delays(spark, A=[*STEADY, math.nan, 45])
     for _ in range(2):
@@ -100,6 +112,13 @@ def test_scheduled_runs_continue_split_routes_from_saved_baselines(spark, tmp_pa
     assert_same_rows(sizes, [("busy", 3_000, 40), ("quiet", 60, 40), ("once", 1, 1)])
 
 
+def test_events_behind_the_saved_position_are_reported(spark, tmp_path, caplog):
+    events, job = delays(spark, A=noisy(10)), ScheduledScoring(spark, str(tmp_path))
+    job.run(events.where("seq > 3"))
+    job.run(events)
+    assert "2 events came in behind" in caplog.text
+
+
 def test_a_run_that_died_before_saving_baselines_is_completed(spark, tmp_path, monkeypatch):
     routes = {"A": noisy(200)}
     events = delays(spark, **routes)
@@ -179,3 +198,40 @@ def test_a_refresh_replaces_all_six_reports(spark, tmp_path):
         "stats": [(1, 1, 300.0)],
         "recent": [(1, 1, MONDAY, "A", "X", 3.0, 0.0)],
     }
+
+
+@pytest.fixture
+def tiers(spark, tmp_path):
+    return TieredEvents(spark, f"{tmp_path}/live", f"{tmp_path}/archive")
+
+
+def test_archiving_rewrites_only_the_days_that_gain_rows(spark, tiers):
+    times = [at(), at(days=1), at(-1, days=2), at(days=2), None, at(5)]
+    events = stored(spark, [{"ts": ts, "zscore": math.nan} for ts in times])
+    live, cutoff = BatchTable(spark, tiers.live.path, schemas.STORED_EVENTS), at(days=2).date()
+    live.append(events.where("id < 6"), 0)
+    assert tiers.archive_before(cutoff).rows_moved == 3
+    before = tiers.archive.parts()
+
+    live.append(events.where("id = 6").coalesce(1), 1)
+    assert tiers.archive_before(cutoff) == (1, 4, 3)
+    assert tiers.archive_before(cutoff) == (0, 3, 3)
+    assert [day for day, folder in tiers.archive.parts().items() if folder != before[day]] == [
+        "2024-01-01"
+    ]
+    assert_same_rows(tiers.read().drop("seq", "tier"), events)
+    assert_same_rows(read_scored(spark, live.path), events.where("id IN (4, 5)"))
+
+
+def test_rows_stay_live_until_the_archive_holds_them(spark, tiers, monkeypatch):
+    events, cutoff = stored(spark, [{}] * 3), at(days=1).date()
+    BatchTable(spark, tiers.live.path, schemas.STORED_EVENTS).append(events, 0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="lacks rows"):
+        patch.setattr(tiers.archive, "replace", lambda *_: None)
+        tiers.archive_before(cutoff)
+    with monkeypatch.context() as patch:
+        patch.setattr(tiers.live, "replace", lambda *_: None)
+        tiers.archive_before(cutoff)
+    tiers.archive_before(cutoff)
+    assert_same_rows(tiers.read().select("id", "tier"), [(n, "archive") for n in (1, 2, 3)])
+    assert tiers.archive.version() == 0

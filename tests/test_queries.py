@@ -1,13 +1,15 @@
 """Every ready-made query on ordinary, awkward and empty tables, against its SQL if it has any."""
 
+import math
 import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from latewatch.plans import storage, streams
 from latewatch.plans.catalog import QUERIES
 from tests.awkward import write_awkward_tables
-from tests.support import assert_same_rows, plan_of, run_sql, write_tables
+from tests.support import assert_same_rows, plan_of, recorded_plans, run_sql, tuples, write_tables
 
 STATEMENTS = {
     name: statement
@@ -15,6 +17,12 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
+# Queries of which SQL can state all columns but those that number the rows.
+PARTIAL_STATEMENTS = {
+    "partitioned_publish_score_store": storage.SCORED_BACKFILL_SQL,
+    "both_detectors_to_database": streams.SCORES_OF_BOTH_DETECTORS_SQL,
+}
+
 # Queries that have a fixed number of rows, however little there is to report on.
 FIXED_SIZES = {
     "overall_stats": 1,
@@ -44,35 +52,52 @@ def name(request):
 
 
 @pytest.fixture(scope="module")
-def runs(spark, folders, name):
-    """The query's plan and rows for each folder, started side by side to save time."""
+def plans(spark, name):
+    with recorded_plans(spark) as seen:
+        yield seen
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folders, name, plans):
+    """The query's rows for each folder, started side by side to save time."""
 
     def run(folder):
         result = QUERIES[name](spark, folder)
-        return plan_of(result), result.toArrow()
+        plans.append(plan_of(result))
+        return result.toArrow()
 
     with ThreadPoolExecutor() as pool:
         yield {kind: pool.submit(run, folder) for kind, folder in folders.items()}
 
 
-def test_ordinary_tables(name, runs, folders):
-    plan, actual = runs["ordinary"].result()
-    assert len(actual) > 0
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+def assert_as_stated(name, actual, folder):
     if name in STATEMENTS:
-        expected = run_sql(folders["ordinary"], STATEMENTS[name])
+        expected = run_sql(folder, STATEMENTS[name])
         assert actual.column_names == expected.column_names
         assert actual.schema.types == expected.schema.types
         assert_same_rows(actual, expected)
+    if name in PARTIAL_STATEMENTS:
+        expected = run_sql(folder, PARTIAL_STATEMENTS[name])
+        assert_same_rows(actual.select(expected.column_names), expected)
+
+
+def test_ordinary_tables(name, runs, folders, plans):
+    actual = runs["ordinary"].result()
+    assert len(actual) > 0
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert not any(operator in plan for plan in plans)
+    assert_as_stated(name, actual, folders["ordinary"])
 
 
 def test_awkward_tables(name, runs, folders):
-    _, actual = runs["awkward"].result()
-    if name in STATEMENTS:
-        assert_same_rows(actual, run_sql(folders["awkward"], STATEMENTS[name]))
+    actual = runs["awkward"].result()
+    assert actual.schema.types == runs["ordinary"].result().schema.types
+    assert_as_stated(name, actual, folders["awkward"])
+    if name not in STATEMENTS:
+        rows = tuples(actual)
+        assert rows and len(set(map(repr, rows))) == len(rows)
+        assert all(math.isfinite(x) for row in rows for x in row if isinstance(x, float))
 
 
 def test_empty_tables(name, runs):
-    _, actual = runs["empty"].result()
-    assert len(actual) == FIXED_SIZES.get(name, 0)
+    assert len(runs["empty"].result()) == FIXED_SIZES.get(name, 0)

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from latewatch.schemas import BINARY, INT, LONG, STRING, record
 from latewatch.settings import BATCH_ROWS
-from latewatch.sinks.database import DatabaseTable, database_url
-from latewatch.sinks.parquet import BatchTable, VersionedTable
+from latewatch.sinks.database import Database, DatabaseTable, DetectorSink, database_url
+from latewatch.sinks.parquet import BatchTable, PartitionedTable, VersionedTable
 from latewatch.sinks.topics import (
+    PARTITION_SPAN,
+    Encoding,
     FolderTopic,
     from_broker_records,
     open_topic,
-    replay_in_order,
     send_in_waves,
 )
 from latewatch.workspace import scratch_dir, shared_dir
-from tests.support import assert_same_rows, delays, frame, noisy, stored, tuples
+from tests.support import Recorder, assert_same_rows, delays, frame, noisy, stored, tuples
 
 NUMBERS = record(id=LONG)
 
@@ -72,42 +73,70 @@ def test_a_batch_appears_whole_and_once(spark, tmp_path, failing):
     assert_same_rows(spark.read.parquet(str(tmp_path)), [(0, 0), (1, 0)])
 
 
-def test_a_folder_topic_delivers_bounded_batches_in_order(spark, tmp_path, configure):
+def test_replacing_some_parts_leaves_the_others_alone(spark, tmp_path, failing):
+    table, tens = PartitionedTable(spark, str(tmp_path), NUMBERS), F.floor(F.col("id") / 10)
+    table.replace([], spark.range(0, 30, 5), tens)
+    untouched = table.parts()["2"]
+    with pytest.raises(PySparkException):
+        table.replace(["0"], failing, tens)
+    with pytest.raises(ValueError, match="not being replaced"):
+        table.replace(["1"], spark.range(1), tens)
+    table.replace(["0", "1"], spark.range(1, 2), tens, version=7)
+    table.replace(["0", "1"], spark.range(9), tens, version=7)
+    assert_same_rows(table.read(), [(1,), (20,), (25,)])
+    assert table.parts()["2"] == untouched
+
+
+def test_a_writer_clears_away_only_revisions_that_are_out_of_use(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), NUMBERS)
+    table.replace([], spark.range(2), F.col("id"))
+    for _ in range(13):
+        table.replace(["0"], spark.range(1), F.col("id"))
+    revisions = sorted(int(path.name.split("-")[1]) for path in tmp_path.glob("revision-*"))
+    assert revisions == [0, *range(3, 14)]
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+
+def publish_numbers(topic, first, stop):
+    numbers = topic.spark.range(first, stop).withColumn("route", F.col("id") % 100)
+    shuffled = numbers.orderBy(F.xxhash64("id"))
+    return topic.publish(shuffled, ["id"], Encoding(F.col("id").cast("string")))
+
+
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_a_folder_topic_delivers_dense_positions_in_bounded_batches(
+    spark, tmp_path, configure, tasks
+):
     configure(BATCH_ROWS.key, 25)
-    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", tasks)
+    topic, job = FolderTopic(spark, f"{tmp_path}/topic"), Recorder(spark, f"{tmp_path}/job")
     for first, stop in ((0, 300), (300, 300), (300, 320)):
-        shuffled = spark.range(first, stop).orderBy(F.xxhash64("id"))
-        assert topic.publish(shuffled, ["id"], F.col("id").cast("string")) == stop - first
-
-    batches = []
-    writer = topic.subscribe().writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda batch, _: batches.append(batch.orderBy("seq").collect()))
-    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    messages = sum(batches, [])
+        assert publish_numbers(topic, first, stop) == stop - first
+
+    job.catch_up(topic.subscribe())
+    messages = sum(job.batches, [])
     assert [int(message.payload) for message in messages] == list(range(320))
-    assert [message.seq for message in messages] == sorted({message.seq for message in messages})
-    assert max(map(len, batches)) <= 110
+    assert [message.seq for message in messages] == list(range(320))
+    assert max(map(len, job.batches)) <= 110
 
 
-@pytest.mark.parametrize(("small_batches", "limit"), [(False, 400), (True, 100)])
-def test_a_replay_continues_in_order(spark, tmp_path, configure, small_batches, limit):
-    configure(BATCH_ROWS.key, 100)
-    batches = []
-    for recorded in (600, 700):
-        rows = spark.range(recorded).orderBy(F.xxhash64("id"))
-        stream = replay_in_order(rows, "id", str(tmp_path / "replay"), small_batches)
-        writer = stream.writeStream.trigger(availableNow=True)
-        writer = writer.foreachBatch(lambda batch, _: batches.append(sorted(tuples(batch))))
-        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert sum(batches, []) == [(number,) for number in range(700)]
-    assert max(map(len, batches)) <= limit
+def test_each_partition_counts_its_own_messages(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    topic = FolderTopic(spark, str(tmp_path), partitions=4)
+    publish_numbers(topic, 0, 300)
+    publish_numbers(topic, 300, 500)
+    messages = topic.messages.read().toPandas().astype({"payload": int}).sort_values("payload")
+    assert set(messages.partition_no) == {0, 1, 2, 3} and messages.seq.is_unique
+    assert (messages.offset_no == messages.groupby("partition_no").cumcount()).all()
+    assert (messages.groupby(messages.payload % 100).partition_no.nunique() == 1).all()
 
 
 def test_waves_to_a_broker_keep_each_route_in_order(spark, configure):
-    configure(BATCH_ROWS.key, 20)
+    configure(BATCH_ROWS.key, 5)
     events = delays(spark, A=noisy(150), B=noisy(50))
     waves = []
-    payload = F.to_json(F.struct("seq"))
+    payload = Encoding(F.to_json(F.struct("seq")))
     assert send_in_waves(events, ["seq"], payload, lambda wave: waves.append(wave.collect())) == 200
     assert [len(wave) for wave in waves] == [20] * 10
     for route, size in {"A": 150, "B": 50}.items():
@@ -115,21 +144,27 @@ def test_waves_to_a_broker_keep_each_route_in_order(spark, configure):
         assert sent == sorted(sent) and len(sent) == size
 
 
-def test_broker_offsets_become_unique_positions(spark):
-    topic = open_topic(spark, "kafka://one:9092,two:9092/delays?partitions=2&minPartitions=8")
-    assert (topic.name, topic.partitions) == ("delays", 2)
+def test_broker_offsets_become_unique_positions_for_any_number_of_partitions(spark):
+    topic = open_topic(spark, "kafka://one:9092,two:9092/delays?minPartitions=8")
+    assert topic.address == "kafka://one:9092,two:9092/delays"
     assert topic.options == {"kafka.bootstrap.servers": "one:9092,two:9092", "minPartitions": "8"}
 
-    rows = [{"partition": partition, "offset": 5, "value": b"{}"} for partition in (0, 1)]
+    rows = [{"partition": partition, "offset": 5, "value": b"{}"} for partition in (0, 999)]
     records = frame(spark, record(partition=INT, offset=LONG, value=BINARY), rows)
-    assert tuples(from_broker_records(records, 2), "seq", "payload") == [(10, "{}"), (11, "{}")]
-    with pytest.raises(PySparkException, match="partitions"):
-        from_broker_records(records, 1).collect()
+    expected = [(5, "{}"), (999 * PARTITION_SPAN + 5, "{}")]
+    assert tuples(from_broker_records(records), "seq", "payload") == expected
+
+
+@pytest.fixture
+def server(spark):
+    # The user and the password are made up for the test.
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    return Database(database_url(spark), driver, "tester", "made-up", connections=2)
 
 
 @pytest.fixture
-def database(spark):
-    table = DatabaseTable(spark, database_url(spark), "events", connections=2)
+def database(spark, server):
+    table = DatabaseTable(spark, server, "events")
     table.create_if_absent()
     return table
 
@@ -155,28 +190,50 @@ def test_times_that_the_jvms_zone_would_garble_are_refused(spark, database):
 
 def test_appending_again_inserts_only_what_is_missing(spark, database):
     events = stored(spark, [{}] * 20)
-    database.append(events.where("id % 3 = 0"))
+    assert database.append(events.where("id % 3 = 0")) == 6
     database.create_if_absent()
-    database.append(events)
-    database.append(events)
+    assert database.append(events) == 14
+    assert database.append(events) == 0
     assert_same_rows(database.read(), events)
 
 
+def test_a_different_event_under_a_taken_id_is_refused(spark, database):
+    database.append(stored(spark, [{}]))
+    with pytest.raises(ValueError, match="different event under the id 1"):
+        database.append(stored(spark, [{"route": "A "}]))
+
+
 def test_rows_that_a_lost_task_had_committed_are_not_doubled(spark, database, monkeypatch):
     events = stored(spark, [{}] * 20)
-    find_missing = database._missing
+    insert = database._insert
 
     def commit_behind_its_back(*arguments):
         monkeypatch.undo()
-        missing = find_missing(*arguments)
         database.append(events.where("id <= 5"))
-        return missing
+        insert(*arguments)
 
-    monkeypatch.setattr(database, "_missing", commit_behind_its_back)
-    database.append(events)
+    monkeypatch.setattr(database, "_insert", commit_behind_its_back)
+    assert database.append(events) == 20
     assert_same_rows(database.read(), events)
 
 
+def test_a_scan_does_not_see_rows_that_come_after_it_was_planned(spark, database):
+    events = stored(spark, [{}] * 4)
+    database.append(events.where("id <= 2"))
+    planned = database.read()
+    database.append(events)
+    assert planned.count() == 2
+
+
+def test_two_topics_with_the_same_positions_share_a_table(spark, server):
+    messages = stored(spark, [{}] * 5).withColumnRenamed("id", "seq")
+    one, other = (DetectorSink(spark, server, "shared", "rolling", name) for name in "ab")
+    assert [sink.append(messages) for sink in (one, other, one)] == [5, 5, 0]
+    assert (one.rows_added, other.rows_added) == (5, 5)
+    assert len(set(tuples(one.read(), "id"))) == 10
+    assert "made-up" not in repr(server)
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names():
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_dir(session, "trial").startswith("hdfs:///shared/trial-")

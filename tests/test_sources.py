@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from latewatch import schemas
-from latewatch.settings import SEGMENT_ROWS
+from latewatch.jobs.archiving import load_export
 from latewatch.sources.calendar import calendar_entries
+from latewatch.sources.csv_files import read_exports
 from latewatch.sources.events import is_scorable, rejected_events
-from latewatch.sources.files import read_json_lookup, read_weather_responses, read_whole_files
+from latewatch.sources.files import read_json_lookup, read_weather_responses
 from latewatch.sources.history import (
     NEEDED_COLUMNS,
     first_valid_records,
@@ -173,16 +174,48 @@ def test_each_file_is_read_by_its_own_header(spark):
     )
 
 
-@pytest.mark.parametrize("records_per_task", [SEGMENT_ROWS.default, 100])
-def test_any_text_survives_standard_quoting(spark, configure, records_per_task):
-    configure(SEGMENT_ROWS.key, records_per_task)
+@pytest.mark.parametrize("split_bytes", [None, 10**8, 2_000])
+def test_any_text_survives_standard_quoting(spark, configure, tmp_path, split_bytes):
     rng = random.Random(0)
     names = ["".join(rng.choices('a ,"\n\r\\\xe9', k=rng.randrange(6))) for _ in range(600)]
     pairs = [*zip(names, names[1:]), ('"' * 50_000, "a,\n" * 50_000)]
     text = io.StringIO()
     csv.writer(text).writerows(("2024-01-05", "07:03", *pair, 4) for pair in pairs)
-    records = valid_records(parse_exports(exports(spark, HEADER + text.getvalue())))
-    assert tuples(records.orderBy("record_no"), "route", "station") == pairs
+    records = parse_exports(exports(spark, HEADER + text.getvalue()))
+    if split_bytes:
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        (tmp_path / "export.csv").write_text(HEADER + text.getvalue(), newline="")
+        records = read_exports(spark, str(tmp_path))
+    found = tuples(valid_records(records).orderBy("record_no"), "record_no", "route", "station")
+    assert found == [(number, *pair) for number, pair in enumerate(pairs, 1)]
+
+
+def test_loose_files_give_what_the_same_files_in_a_table_give(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 32)
+    contents = [
+        '\ufeff"Min Delay",Line,"a\nb",Station,Time,Date,Line\r\n -2 ,no,,,2:5,2024-3-10,B,more',
+        "\n\r\n" + HEADER + '2024-01-05,07:03,"\n\n",X,.5\r\n\r\nnever\n\n2024-01-05,07:03,,,1',
+        "Date,Time,line,Place,Min Delay\n2024-01-05,07:03,A,X,4",
+        HEADER,
+        "",
+    ]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_text(content, newline="")
+    loose, in_table = read_exports(spark, str(tmp_path)), parse_exports(exports(spark, *contents))
+    assert_same_rows(valid_records(loose), valid_records(in_table))
+    assert_same_rows(rejected_records(loose), rejected_records(in_table))
+
+
+def test_a_table_of_exports_is_scanned_once(spark, data_dir):
+    records = parse_exports(read_table(spark, data_dir, "history_files"))
+    assert plan_of(records).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(("content", "column"), [("", "Date"), ("Date,Time,Line\n", "Station")])
+def test_loading_one_file_names_its_missing_column(spark, tmp_path, content, column):
+    (tmp_path / "export.csv").write_text(content)
+    with pytest.raises(ValueError, match=f"no column '{column}'"):
+        load_export(spark, f"{tmp_path}/export.csv", f"{tmp_path}/events")
 
 
 def test_ordinary_exports_against_the_standard_library(spark, data_dir):
@@ -238,10 +271,11 @@ def test_every_event_is_either_scorable_or_rejected(spark):
 
 
 def test_loose_files_are_numbered_in_order_of_their_paths(spark, tmp_path):
-    for name in ("b.csv", "a b.csv", "c.csv"):
+    for name in ("b10.csv", "a b+.csv", "b9.csv"):
         (tmp_path / name).write_text(f"{HEADER}2024-01-05,07:03,A,{name},4", encoding="utf-8-sig")
-    records = valid_records(parse_exports(read_whole_files(spark, str(tmp_path))))
-    assert tuples(records.orderBy("file_id"), "station") == [("a b.csv",), ("b.csv",), ("c.csv",)]
+    records = valid_records(read_exports(spark, str(tmp_path)))
+    expected = [(1, "a b+.csv"), (2, "b9.csv"), (3, "b10.csv")]
+    assert tuples(records.orderBy("file_id"), "file_id", "station") == expected
 
 
 def test_a_later_weather_file_revises_an_earlier_one(spark, tmp_path):

@@ -10,12 +10,15 @@ from latewatch.detectors.rule import RollingRule
 from latewatch.jobs.publishing import enrich_and_publish
 from latewatch.operators.context import Context
 from latewatch.plans import live, streams
-from latewatch.schemas import FEED_MESSAGES, INPUT_TABLES, STORED_EVENTS
-from latewatch.sinks.database import DatabaseTable, database_url
+from latewatch.schemas import FEED_MESSAGES, INPUT_TABLES, STATIONS, STORED_EVENTS
+from latewatch.sinks.database import Database, DatabaseTable, DetectorSink
 from latewatch.sinks.parquet import VersionedTable
 from latewatch.sinks.topics import FolderTopic
-from latewatch.sources.tables import read_table, stream_parquet
-from latewatch.streaming import intake, live_reports, low_latency, scoring
+from latewatch.sources.ordered import OrderedFiles
+from latewatch.sources.stored import read_scored, stream_scored
+from latewatch.sources.tables import read_table
+from latewatch.streaming import intake, live_reports, scoring
+from latewatch.streaming.database_dashboard import DatabaseDashboard
 from latewatch.streaming.system import HotspotSystem
 from tests.awkward import write_awkward_tables
 from tests.support import (
@@ -23,11 +26,14 @@ from tests.support import (
     as_messages,
     assert_same_rows,
     at,
+    crash_after,
     delay_rows,
     delays,
+    frame,
     noisy,
     run_sql,
     scores_by_seq,
+    stored,
     stored_rows,
     tuples,
 )
@@ -45,15 +51,13 @@ class Inbox:
         number = len(list(self.folder.iterdir()))
         pq.write_table(arrow_table(self.schema, rows), self.folder / "_landing")
         (self.folder / "_landing").rename(self.folder / f"{number}.parquet")
-        return stream_parquet(self.spark, str(self.folder), self.schema, files_per_batch=1)
+        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1)
+        return reader.parquet(str(self.folder))
 
-
-def crash_after(action):
-    def crashing(*arguments):
-        action(*arguments)
-        raise RuntimeError("crash for the test")
-
-    return crashing
+    def deliver_in_order(self, rows):
+        """Add a file, and return all files as a source that goes by their first column."""
+        self.deliver(rows)
+        return OrderedFiles(self.spark, str(self.folder), self.schema, self.schema.names[0])
 
 
 def in_three_parts(data_dir, table):
@@ -73,13 +77,14 @@ def run_roughly(spark, tables, tmp_path):
 
     def run(table, job_type, *settings):
         inbox = Inbox(spark, tmp_path, INPUT_TABLES[table])
+        deliver = inbox.deliver if table == "stored_events" else inbox.deliver_in_order
         first, second, third = in_three_parts(tables, table)
         jobs = [job_type(spark, str(tmp_path / "target"), *settings) for _ in range(3)]
-        jobs[0].catch_up(inbox.deliver(first))
+        jobs[0].catch_up(deliver(first))
         jobs[1].process = crash_after(jobs[1].process)
         with pytest.raises(StreamingQueryException, match="crash for the test"):
-            jobs[1].catch_up(inbox.deliver(second))
-        jobs[2].catch_up(inbox.deliver(third))
+            jobs[1].catch_up(deliver(second))
+        jobs[2].catch_up(deliver(third))
         return jobs[2]
 
     return run
@@ -92,9 +97,30 @@ def test_rolling_scoring(spark, run_roughly, tables):
     assert accounted_for == read_table(spark, tables, "feed_messages").count()
 
 
-def test_batch_scoring(run_roughly, tables):
+def test_batch_scoring(spark, run_roughly, tables):
     job = run_roughly("feed_messages", scoring.BatchScoring)
-    assert_same_rows(job.read(), run_sql(tables, streams.FEED_MICROBATCH_SCORE_STORE_SQL))
+    expected = run_sql(tables, streams.FEED_MICROBATCH_SCORE_STORE_SQL)
+    assert_same_rows(job.scored.read(), expected)
+    assert read_scored(spark, job.scored.path).count() == len(expected)
+    with pytest.raises(ValueError, match="revised"):
+        stream_scored(spark, job.scored.path)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "setting", "statement"),
+    [
+        (scoring.RollingScoring, RollingRule(), streams.FEED_SCORE_STORE_SQL),
+        (scoring.BatchScoring, 2.5, streams.FEED_MICROBATCH_SCORE_STORE_SQL),
+    ],
+    ids=["rolling", "batch"],
+)
+def test_scoring_into_a_database(spark, run_roughly, tables, job_type, setting, statement):
+    sink = DetectorSink(spark, Database.configured(spark), "events", job_type.detector, "feed")
+    run_roughly("feed_messages", job_type, setting, sink)
+    rows = sink.read().drop("id", "detector", "source_id")
+    expected = run_sql(tables, statement).select(rows.columns)
+    assert_same_rows(rows, expected)
+    assert sink.rows_added == len(expected)
 
 
 def test_alerts(spark, run_roughly, tables):
@@ -102,9 +128,9 @@ def test_alerts(spark, run_roughly, tables):
     assert_same_rows(job.alerts.read(), run_sql(tables, streams.STREAM_ANOMALY_ALERTS_SQL))
 
 
-def test_scoring_on_keyed_state(run_roughly, tables, configure):
+def test_scoring_typed_events(run_roughly, tables, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    scored = run_roughly("delay_events", low_latency.EventScoring).scored.read()
+    scored = run_roughly("delay_events", scoring.EventScoring).scored.read()
     expected = run_sql(tables, streams.STREAM_ROLLING_ZSCORE_SQL)
     assert_same_rows(scored.select(*expected.column_names), expected)
 
@@ -115,7 +141,7 @@ def test_context_completion(spark, run_roughly, tables):
 
 
 def test_resend_filter(run_roughly, tables):
-    passed = run_roughly("feed_messages", intake.ResendFilter).messages.table.read()
+    passed = run_roughly("feed_messages", intake.ResendFilter).messages.read()
     assert_same_rows(passed, run_sql(tables, streams.STREAM_FEED_DROP_RESENDS_SQL))
 
 
@@ -223,22 +249,87 @@ def test_late_normal_rows_withdraw_a_surge(spark, tmp_path):
     assert tuples(job.report.read()) == [("A", at(-45), 15, 3)]
 
 
+@pytest.mark.parametrize("job_type", [live_reports.RouteSurges, live_reports.AnomalyEpisodes])
+def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path, job_type):
+    rows = stored_rows({"ts": at(600, day), "is_anomaly": True} for day in [0, 1, 2] * 3 + [1])
+    inbox, job = Inbox(spark, tmp_path, STORED_EVENTS), job_type(spark, f"{tmp_path}/target")
+    job.catch_up(inbox.deliver(rows[:-1]))
+    before = job.report.parts()
+    job.catch_up(inbox.deliver(rows[-1:]))
+    is_kept = [job.report.parts()[name] == folder for name, folder in sorted(before.items())]
+    assert is_kept == [True, False, True]
+
+
+def test_episodes_join_across_midnight(spark, tmp_path):
+    rows = stored_rows({"ts": at(minute), "is_anomaly": True} for minute in (-20, 10, -5, -35))
+    inbox = Inbox(spark, tmp_path, STORED_EVENTS)
+    job = live_reports.AnomalyEpisodes(spark, str(tmp_path / "target"))
+    inbox.deliver(rows[:2])
+    inbox.deliver(rows[2:3])
+    job.catch_up(inbox.deliver(rows[3:]))
+    assert tuples(job.report.read()) == [("A", at(-35), at(10), 4, 1, 3.0)]
+
+
 def test_from_a_topic_into_a_database_with_measured_latency(spark, tmp_path):
     routes = {"A": noisy(200), "B": noisy(50, seed=1)}
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     context = Context.load(spark, str(tmp_path))
-    database = DatabaseTable(spark, database_url(spark), "events", connections=2)
-    jobs = [low_latency.DatabaseScoring(spark, f"{tmp_path}/target", database) for _ in range(2)]
+    database = DetectorSink(spark, Database.configured(spark), "events", "rolling", topic.address)
+    jobs = [scoring.RollingScoring(spark, f"{tmp_path}/job", database=database) for _ in range(2)]
     jobs[0].process = crash_after(jobs[0].process)
     started = time.time()
 
     enrich_and_publish(delays(spark, **routes).where("seq < 400"), context, topic)
     with pytest.raises(StreamingQueryException):
-        jobs[0].catch_up(topic.subscribe(small_batches=True))
+        jobs[0].catch_up(topic.subscribe())
     enrich_and_publish(delays(spark, **routes).where("seq >= 400"), context, topic)
-    jobs[1].catch_up(topic.subscribe(small_batches=True))
+    jobs[1].catch_up(topic.subscribe())
 
-    rows = database.read().orderBy("id").collect()
+    rows = database.read().orderBy("seq").collect()
     scores = sorted(scores_by_seq(delay_rows(**routes), RollingRule()).items())
     assert [row.zscore for row in rows] == [round(score, 6) for _, (_, score, _) in scores]
     assert all(0 < row.latency_ms < 1000 * (time.time() - started) for row in rows)
+
+
+@pytest.fixture
+def followed(spark, tmp_path):
+    """A database table, and a function that starts a dashboard on it, always in one target."""
+    table = DatabaseTable(spark, Database.configured(spark), "events")
+    table.create_if_absent()
+    stations = frame(spark, STATIONS, [{"station": "X", "lat": 1.0, "lon": 2.0}])
+    return table, lambda: DatabaseDashboard(spark, table, stations, str(tmp_path))
+
+
+def test_a_database_dashboard_survives_restarts_late_commits_and_emptying(spark, followed):
+    table, dashboard = followed
+    events = stored(spark, [{"is_anomaly": True}, {"latency_ms": 0.0}, {}, {"station": "X "}])
+
+    def headline():
+        reports = dashboard().refresh()
+        return *tuples(reports["stats"])[0], reports["recent"].count()
+
+    table.append(events.where("id IN (1, 3)"))
+    assert headline() == headline() == (2, 1, 300.0, 1)
+    table.append(events.where("id = 4"))
+    assert tuples(dashboard().refresh()["hotspots"], "station", "events") == [("X", 2)]
+    table.append(events)
+    assert headline() == (4, 1, 225.0, 1)
+    table._execute("DELETE FROM events")
+    table.append(stored(spark, [{}] * 4))
+    assert headline() == (4, 0, 300.0, 0)
+    table._execute("DELETE FROM events")
+    assert headline() == (0, 0, None, 0)
+
+
+def test_a_running_database_dashboard_notices_new_rows(spark, followed, tmp_path):
+    table, dashboard = followed
+    stats = VersionedTable(spark, f"{tmp_path}/reports/stats")
+    query = dashboard().start("100 milliseconds")
+    try:
+        for version in (0, 1):
+            while not stats.has_reached(version) and not query.awaitTermination(1):
+                continue
+            table.append(stored(spark, [{}]))
+    finally:
+        query.stop()
+    assert tuples(stats.read(), "total") == [(1,)]
