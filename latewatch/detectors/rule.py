@@ -6,17 +6,24 @@ the verdicts of a block are guessed, the scores computed at once, and the guess
 verdicts until nothing changes. Each pass corrects at least the first wrong verdict, and a handful
 of passes is usual.
 
-Sums are taken over whole numbers. A score therefore depends only on the value and its baseline,
-to the last bit, however the data was divided into batches, segments or runs.
+Values are read as the decimals they were written as, and a score is rounded from the exact result.
+It therefore depends only on the value and its baseline, to the last bit, however the data was
+divided into batches, segments or runs. Short decimals are added up as machine integers, and any
+other values as pairs of floats. Only a row whose rounding the pairs leave in doubt, about one in
+a hundred thousand, needs unbounded integers.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from latewatch.detectors.pairs import Pair
+
 # The usual number of deviations above which a delay is an anomaly.
 THRESHOLD = 3.0
 
@@ -26,6 +33,9 @@ _BLOCK = 4096
 # Whole numbers below this have squares that floating point holds exactly.
 _EXACT_ROOT = 2**26
 
+# A guess at the verdicts treats larger values as this, so that no square overflows.
+_ROUGH_LIMIT = 1e50
+
 
 @dataclass(frozen=True)
 class RollingRule:
@@ -76,54 +86,102 @@ def apply_rule(
     return scores, baseline
 
 
+class _Trial(NamedTuple):
+    """Arrival ``i`` meets the baseline ``kept[oldest[i] + 1 : newest[i] + 1]``."""
+
+    kept: np.ndarray | Pair
+    arrivals: np.ndarray | Pair
+    oldest: np.ndarray
+    newest: np.ndarray
+
+
 def _score_block(rule: RollingRule, baseline: np.ndarray, block: np.ndarray) -> Scores:
-    """Score with machine integers, and again with unbounded ones if those lost any digits."""
     # The leading zero makes prefix sum number k the sum of the first k admitted values.
     values = np.concatenate([[0.0], baseline, block])
     largest = _EXACT_ROOT // (2 * rule.window)
     for scale in (10, 100):
         units = np.rint(values.clip(-largest / scale, largest / scale) * scale).astype(np.int64)
-        is_exact = (units / scale == values).all()
-        if is_exact:
-            break
+        if (units / scale == values).all():
+            guess = _first_guess(rule, units, len(block))
+            return _settle_verdicts(rule, units, guess, partial(_by_sums, scale=scale))
 
-    history, arrivals = units[1 : -len(block)], units[-len(block) :]
+    rough = values.clip(-_ROUGH_LIMIT, _ROUGH_LIMIT)
+    with np.errstate(all="ignore"):
+        guess = _first_guess(rule, rough, len(block))
+        guess = _settle_verdicts(rule, rough, guess, _by_sums).is_anomaly
+        return _settle_verdicts(rule, Pair.as_written(values), guess, _by_pairs)
+
+
+def _first_guess(rule: RollingRule, values: np.ndarray, count: int) -> np.ndarray:
+    history, arrivals = values[1:-count], values[-count:]
     typical = history if len(history) >= rule.min_samples else arrivals
-    guess = arrivals > typical.mean() + rule.threshold * typical.std()
-    scores = _settle_verdicts(rule, units, scale, guess)
-    if is_exact:
-        return scores
-    return _settle_verdicts(rule, *_unbounded_units(values), scores.is_anomaly)
+    return arrivals > typical.mean() + rule.threshold * typical.std()
 
 
-def _settle_verdicts(rule: RollingRule, units: np.ndarray, scale: int, guess: np.ndarray) -> Scores:
-    """Improve guessed verdicts on the last ``len(guess)`` units until the scores confirm them."""
-    first = len(units) - len(guess)
-    admitted = np.ones(len(units), dtype=bool)
+def _settle_verdicts(
+    rule: RollingRule, values: np.ndarray | Pair, guess: np.ndarray, measure: Callable
+) -> Scores:
+    """Improve guessed verdicts on the last ``len(guess)`` values until the scores confirm them."""
+    first = len(values) - len(guess)
+    admitted = np.ones(len(values), dtype=bool)
     while True:
         admitted[first:] = ~guess
-        kept = units[admitted]
-        sums, squares = kept.cumsum(), (kept * kept).cumsum()
         newest = admitted[first - 1 : -1].cumsum() + (first - 2)
         size = np.minimum(newest, rule.window)
-        oldest = newest - size
-        total = sums[newest] - sums[oldest]
-        spread = size * (squares[newest] - squares[oldest]) - total * total
-        scorable = (size >= rule.min_samples) & (spread > 0)
-        excess = np.where(scorable, size * units[first:] - total, 0)
-        zscore = _over_root(excess, np.where(scorable, spread, 1))
+        trial = _Trial(values[admitted], values[first:], newest - size, newest)
+        mean, zscore = measure(rule, trial)
         verdicts = zscore > rule.threshold
         if np.array_equal(verdicts, guess):
-            mean = total / (np.maximum(size, 1).astype(units.dtype) * scale)
             return Scores(size, mean, zscore, verdicts)
         guess = verdicts
 
 
+def _by_sums(rule: RollingRule, trial: _Trial, scale: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Each arrival's baseline mean and score; exact if the values times ``scale`` are integers."""
+    kept, arrivals, oldest, newest = trial
+    sums, squares, size = kept.cumsum(), (kept * kept).cumsum(), newest - oldest
+    total = sums[newest] - sums[oldest]
+    spread = size * (squares[newest] - squares[oldest]) - total * total
+    scorable = (size >= rule.min_samples) & (spread > 0)
+    excess = np.where(scorable, size * arrivals - total, 0)
+    mean = total / (np.maximum(size, 1).astype(kept.dtype) * scale)
+    return mean, _over_root(excess, np.where(scorable, spread, 1))
+
+
+def _by_pairs(rule: RollingRule, trial: _Trial) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_by_sums`` would give with unbounded integers, for any finite values."""
+    values, arrivals, oldest, newest = trial
+    size, kept = Pair(np.maximum(newest - oldest, 1.0)), values.high
+    total, total_error = values.sums(oldest, newest)
+    squares, squares_error = (values * values).sums(oldest, newest)
+    spread, excess = size * squares - total * total, size * arrivals - total
+    mean, ratio = total / size, excess * excess / spread
+
+    changes = np.append(0, kept[1:] != kept[:-1]).cumsum()
+    varies = changes[newest] > changes[np.minimum(oldest + 1, newest)]
+    scorable = varies & (size.high >= rule.min_samples)
+    means = np.where(varies, mean.high, kept[newest] + 0.0)
+    zscores = np.where(scorable, np.copysign(np.sqrt(ratio.high), excess.high), 0.0)
+
+    spread_error = size.high * squares_error + 2 * np.abs(total.high) * total_error
+    relative_error = np.abs(2 * total_error / excess.high) + np.abs(spread_error / spread.high)
+    is_certain = ~scorable | ratio.is_rounded(ratio.high * (relative_error + 2.0**-90))
+    doubtful = np.flatnonzero(varies & ~(is_certain & mean.is_rounded(total_error / size.high)))
+    for rows in np.split(doubtful, np.flatnonzero(np.diff(doubtful) > rule.window) + 1):
+        if len(rows):
+            start, end = oldest[rows[0]], newest[rows[-1]] + 1
+            units, scale = _unbounded_units(np.append(kept[start:end], arrivals.high[rows]))
+            places = oldest[rows] - start, newest[rows] - start
+            exact = _Trial(*np.split(units, [end - start]), *places)
+            means[rows], zscores[rows] = _by_sums(rule, exact, scale)
+    return means, zscores
+
+
 def _unbounded_units(values: np.ndarray) -> tuple[np.ndarray, int]:
     """The values, read as decimals, times the power of ten that makes them all whole."""
     distinct, index = np.unique(values, return_inverse=True)
     decimals = [Decimal(repr(value)) for value in distinct.tolist()]
-    places = max(-number.as_tuple().exponent for number in decimals)
+    places = max(0, *(-number.as_tuple().exponent for number in decimals))
     units = np.array([int(number.scaleb(places)) for number in decimals], dtype=object)
     return units[index], 10**places
 

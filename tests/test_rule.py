@@ -88,6 +88,24 @@ def test_a_sequence_of_many_blocks():
     assert tuple(score(values).is_anomaly) == verdicts
 
 
+@pytest.mark.parametrize(
+    "measure",
+    [
+        pytest.param(lambda x: x, id="full precision"),
+        pytest.param(lambda x: np.rint(60 * x) / 60, id="seconds"),
+        pytest.param(lambda x: x.astype(np.float32).astype(float), id="single precision"),
+        pytest.param(lambda x: 1e9 + x / 1e6, id="a tiny spread"),
+        pytest.param(lambda x: np.where(x > 30, 9999, x.round(1)), id="outliers"),
+        pytest.param(lambda x: np.where(x > 30, -x, 1 / 3), id="nearly constant"),
+    ],
+)
+def test_any_finite_delays_are_scored_exactly(measure):
+    values = measure(np.random.default_rng(0).lognormal(1, 0.8, 5_000)).tolist()
+    _, scores, verdicts = zip(*rolling_by_definition(values, RollingRule()))
+    result = score(values)
+    assert (tuple(result.zscore), tuple(result.is_anomaly)) == (scores, verdicts)
+
+
 @pytest.mark.parametrize("bad", [{"window": 10}, {"min_samples": 0}, {"threshold": float("nan")}])
 def test_impossible_settings_are_refused(bad):
     with pytest.raises(ValueError):
