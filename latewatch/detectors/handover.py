@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, ByteType, StructType
 
 from latewatch.detectors.rule import RollingRule, apply_rule
@@ -89,7 +90,8 @@ def settle(
         wanted = packed.rows
         if passes > 1:
             wanted = Lookup(stale.select(*group).distinct(), *group).join(wanted, "inner")
-        trials = wanted.join(stale.drop("admitted").hint("shuffle_hash"), group)
+        again = F.collect_list(F.struct("rule_no", "entry", "flagged_share")).alias("trials")
+        trials = wanted.join(stale.groupBy(*group).agg(again).hint("shuffle_hash"), group)
         outcomes = confirmed.unionByName(_replay(trials, keys, rules))
 
 
@@ -101,25 +103,28 @@ def _first_trials(packed: Segmented, rules: int, baselines: DataFrame | None) ->
         # Joined by segment, since a join by key alone could gather all of a key's values.
         openings = packed.rows.select(*group).join(baselines.select(*keys, "baseline"), keys)
         trials, entry = trials.join(openings, group, "left"), F.coalesce("baseline", entry)
-    return trials.select(
-        "*",
-        F.explode(F.lit(list(range(rules)))).alias("rule_no"),
-        entry.alias("entry"),
-        F.lit(None).cast(DOUBLE).alias("flagged_share"),
-    )
+    unknown = F.lit(None).cast(DOUBLE).alias("flagged_share")
+    numbers = (F.lit(number).alias("rule_no") for number in range(rules))
+    each = (F.struct(number, entry.alias("entry"), unknown) for number in numbers)
+    return trials.withColumn("trials", F.array(*each))
+
 
+def _replay(segments: DataFrame, keys: list[str], rules: Sequence[RollingRule]) -> DataFrame:
+    """Run each segment from the ``entry`` of each of its ``trials``, sending it to Python once."""
 
-def _replay(trials: DataFrame, keys: list[str], rules: Sequence[RollingRule]) -> DataFrame:
-    """Run each trial's segment from its ``entry`` baseline."""
+    def run_trials(trials: pa.Scalar, values: pa.Scalar, labels: pa.Scalar) -> list[tuple]:
+        rows = values.values.to_numpy(), labels.values.to_numpy()
+        return [_outcome(rules[t["rule_no"]], np.array(t["entry"]), *rows) for t in trials.as_py()]
 
-    @F.pandas_udf(_OUTCOME)
-    def outcome(
-        rule_no: pd.Series, entry: pd.Series, values: pd.Series, labels: pd.Series
-    ) -> pd.DataFrame:
-        results = map(_outcome, (rules[number] for number in rule_no), entry, values, labels)
-        return pd.DataFrame(results, columns=_OUTCOME.names)
+    @F.arrow_udf(ArrayType(_OUTCOME))
+    def outcomes(trials: pa.Array, values: pa.Array, labels: pa.Array) -> pa.Array:
+        return pa.array(map(run_trials, trials, values, labels), to_arrow_type(ArrayType(_OUTCOME)))
 
-    replayed = trials.withColumn("_new", outcome("rule_no", "entry", "values", "labels"))
+    replayed = (
+        segments.withColumn("_new", outcomes("trials", "values", "labels"))
+        .select(*keys, SEGMENT, F.inline(F.arrays_zip("trials", "_new")))
+        .select(*keys, SEGMENT, "trials.*", "_new")
+    )
     change = F.abs(F.col("_new.flagged_share") - F.col("flagged_share"))
     was_upset = F.coalesce(change > _UPSET_SHARE, F.lit(False)).alias("was_upset")
     return replayed.select(*keys, "rule_no", SEGMENT, "entry", "_new.*", was_upset)
