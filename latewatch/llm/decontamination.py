@@ -22,6 +22,9 @@ _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 # Hashes in a sketch beyond those that may be missing, so that one stock phrase is no candidate.
 _SPARE_HASHES = 3
 
+# A long text is unfolded into this many shingles at a time.
+_BLOCK_SHINGLES = 4096
+
 
 class BenchmarkIndex:
     """Finds the documents that hold the share ``threshold`` of an item's ``width``-word shingles.
@@ -121,9 +124,16 @@ class BenchmarkIndex:
         """A row for every occurrence of a ``shingle``, with its ``hash``."""
         words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words")
         count = F.greatest(F.size("words") - (self._width - 1), F.lit(1))
+        starts = F.sequence(F.lit(1), count, F.lit(_BLOCK_SHINGLES))
+        block_words = _BLOCK_SHINGLES + self._width - 1
+        blocks = F.transform(starts, lambda start: F.slice("words", start, block_words))
         places = [f"word_{place}" for place in range(self._width)]
         shifted = (F.slice("words", 1 + by, count).alias(name) for by, name in enumerate(places))
-        runs = texts.select(key, words).select(key, F.inline(F.arrays_zip(*shifted)))
+        runs = (
+            texts.select(key, words)
+            .select(key, F.explode(blocks).alias("words"))
+            .select(key, F.inline(F.arrays_zip(*shifted)))
+        )
         return runs.select(
             key, F.concat_ws(" ", *places).alias("shingle"), F.xxhash64(*places).alias("hash")
         )

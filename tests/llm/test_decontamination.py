@@ -52,6 +52,13 @@ def test_odd_rows(spark):
     assert_same_rows(index.clean(docs), with_clashing_columns(documents(spark, clean)))
 
 
+def test_a_long_item_is_found_whole_wherever_blocks_are_cut(spark):
+    item = " ".join(prose(9_000))
+    docs = documents(spark, [(1, item), (2, "one two three " + item)])
+    matches = BenchmarkIndex(rows(spark, ITEMS, [(7, item)])).matches(docs)
+    assert_same_rows(matches, [(1, 7, 1.0), (2, 7, 1.0)])
+
+
 def test_an_empty_benchmark_leaves_everything(spark):
     docs = documents(spark, [(1, "a b c d e f")])
     assert_same_rows(BenchmarkIndex(rows(spark, ITEMS, [])).clean(docs), docs)
