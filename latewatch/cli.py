@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import get_args
 
@@ -12,8 +12,12 @@ from latewatch.plans.catalog import QUERIES
 from latewatch.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    settings = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Iterable[Callable] = COMMANDS,
+    queries: Iterable[Callable] = QUERIES.values(),
+) -> None:
+    settings = vars(build_parser(jobs, queries).parse_args(arguments))
     run, output = settings.pop("run"), settings.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("latewatch").setLevel(logging.INFO)
@@ -25,16 +29,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Iterable[Callable], queries: Iterable[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("latewatch", description="Find unusual transit delays.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in jobs:
         _add_command(commands.add_parser, command.__name__.replace("_", "-"), command)
 
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
-    queries = query.add_subparsers(required=True, metavar="QUERY")
-    for name, function in QUERIES.items():
-        options = _add_command(queries.add_parser, name, function)
+    choices = query.add_subparsers(required=True, metavar="QUERY")
+    for function in queries:
+        options = _add_command(choices.add_parser, function.__name__, function)
         options.add_argument("data_dir", help="the folder that holds the input tables")
         options.add_argument("--output", help="a new folder for the result; by default it is shown")
     return parser
