@@ -3,7 +3,9 @@
 This is prefix filtering as in PPJoin+ (Xiao, Wang, Lin and Yu, 2008). With every set ordered rarest
 first, two similar sets must share a shingle in their prefixes. Sets are joined on those shingles,
 thinned by the length and positional filters, and each remaining pair is checked once: by the suffix
-filter, then by counting its overlap.
+filter, then by counting its overlap. Pages from one template often pass the first two filters
+without being similar, so the join also compares small bitmaps of the sets (Sandes, Teodoro and
+Melo, 2020).
 """
 
 from fractions import Fraction
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import once_per_row
 from latewatch.llm.rows import by_id, keep_once, row_key
-from latewatch.llm.shingle_sets import SLAB_BYTES, ordered_sets
+from latewatch.llm.shingle_sets import BITMAP_WORDS, SLAB_BYTES, ordered_sets
 from latewatch.llm.skew import salted_join, with_group_totals
 from latewatch.operators.components import connected_components
 from latewatch.workspace import checkpoint, spool
@@ -49,7 +51,7 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._documents = spool(ordered_sets(docs, width, self._threshold, slab_bytes))
         self._linkable = self._documents.where(F.col("fingerprint").isNotNull())
-        sets = self._linkable.select("fingerprint", "size", "tokens").distinct()
+        sets = self._linkable.select("fingerprint", "size", "tokens", "bitmap").distinct()
         self._sets = spool(sets.withColumn("set_id", F.monotonically_increasing_id()))
         self._postings = spool(self._useful_postings())
 
@@ -170,8 +172,10 @@ class JaccardJoin:
             .where("components > 1")
         )
         postings = salted_join(postings, contested, ["token"], "set_id")
+        unique = (F.col("size") - F.size("tokens")).alias("unique")
+        postings = postings.join(self._sets.select("set_id", unique, "bitmap"), "set_id")
         postings = checkpoint(postings.withColumn("is_outside", F.expr("component != largest")))
-        entry = F.struct("set_id", "size", "reach", "previous", "component", "is_outside")
+        entry = F.struct(*postings.drop("token", "components", "largest", "blocks").columns)
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
         own_block = F.pmod(F.xxhash64("set_id"), "blocks").alias("block")
         probes = postings.where("is_outside").select("token", every_block, entry.alias("x"))
@@ -181,7 +185,7 @@ class JaccardJoin:
             .where("x.component != y.component AND (NOT y.is_outside OR x.set_id < y.set_id)")
             # Sets that also share the token before this one have met there.
             .where("x.previous IS NULL OR x.previous IS DISTINCT FROM y.previous")
-            .where(self._may_match("x", "y"))
+            .where(self._may_match("x", "y") & self._bitmaps_agree("x", "y"))
         )
         return checkpoint(pairs.select(*_pair("x.set_id", "y.set_id")).distinct())
 
@@ -192,6 +196,14 @@ class JaccardJoin:
         lengths_fit = F.least(x.size, y.size) * whole >= F.greatest(x.size, y.size) * part
         return lengths_fit & (y.size <= x.reach) & (x.size <= y.reach)
 
+    def _bitmaps_agree(self, one: str, other: str) -> Column:
+        """Sets differ in all their unique shingles, and in a shared one per differing bit."""
+        x, y = F.col(one), F.col(other)
+        part, whole = self._threshold.as_integer_ratio()
+        flips = (x.bitmap[word].bitwiseXOR(y.bitmap[word]) for word in range(BITMAP_WORDS))
+        differences = x.unique + y.unique + sum(map(F.bit_count, flips))
+        return differences * (whole + part) <= (x.size + y.size) * (whole - part)
+
     def _verify(self, pairs: DataFrame) -> DataFrame:
         sets = self._sets.select("set_id", "size", "tokens")
         pairs = salted_join(pairs, sets.toDF("a", "size_a", "tokens_a"), ["a"], "b")

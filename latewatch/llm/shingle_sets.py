@@ -26,6 +26,7 @@ from latewatch.llm.rows import row_key
 from latewatch.llm.skew import shuffle_width
 
 SLAB_BYTES = 8 * 1024 * 1024
+BITMAP_WORDS = 8
 
 _BYTES_PER_ROW = 128
 _CELL_BITS = 32
@@ -36,7 +37,7 @@ _PACKETS = pa.schema(
 )
 _SETS = (
     "row_key struct<id: bigint, digest: bigint>, repeats bigint, size bigint, "
-    "fingerprint binary, tokens array<bigint>"
+    "fingerprint binary, tokens array<bigint>, bitmap array<bigint>"
 )
 
 
@@ -46,8 +47,9 @@ def ordered_sets(
     """One row per ``row_key``, with its number of ``repeats`` and the ``size`` of its set.
 
     ``tokens`` lists, in ascending order, the shingles that other documents have too; a token's
-    high bits rise with the shingle's frequency. Equal sets have the same ``fingerprint``. Both are
-    null unless at least the share ``least_shared`` of the set occurs elsewhere.
+    high bits rise with the shingle's frequency. Each token flips one bit of ``bitmap``, and equal
+    sets have the same ``fingerprint``. All three are null unless at least the share
+    ``least_shared`` of the set occurs elsewhere.
     """
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
     total = docs.agg(F.sum(weight)).first()[0] or 0
@@ -125,6 +127,7 @@ class _Census:
                 "size": pa.array(sizes, pa.int64()),
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "tokens": pa.array(tokens, pa.list_(pa.int64())),
+                "bitmap": pa.array(map(_bitmap, tokens), pa.list_(pa.int64())),
             }
         )
 
@@ -132,6 +135,13 @@ class _Census:
         return (hashes // np.uint64(2 ** (64 - _CELL_BITS) // self.buckets + 1)).astype(np.int64)
 
 
+def _bitmap(tokens: np.ndarray | None) -> np.ndarray | None:
+    if tokens is None:
+        return None
+    bits = 64 * BITMAP_WORDS
+    return np.packbits(np.bincount(tokens % bits, minlength=bits) % 2).view(np.int64)
+
+
 def _rank_bucket(packets: pa.Table) -> pa.Table:
     """Answer each packet with those of its cells that occur more than once, and their ranks."""
     cells, lengths = _unpack(packets["cells"], np.uint32)
