@@ -6,15 +6,22 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from latewatch.filesystem import FileSystem
 from latewatch.functions.clock import day
 from latewatch.sinks.parquet import PartitionedTable, without_keys
+from latewatch.sinks.topics import TOPIC_PLACE
 from latewatch.sources.stored import SCORED_ROWS
 
 logger = logging.getLogger(__name__)
 
 # Stored events are known by their id, and the streaming jobs' rows by their position.
 _KEY = ("id", "seq")
+_ROWS = StructType([*SCORED_ROWS, *TOPIC_PLACE])
+
+# How the parts begin that hold what a run left live.
+_REST = "rest-"
 
 
 class Compaction(NamedTuple):
@@ -32,8 +39,12 @@ class TieredEvents:
     """
 
     def __init__(self, spark: SparkSession, live: str, archive: str):
-        self.live = PartitionedTable(spark, live, SCORED_ROWS)
-        self.archive = PartitionedTable(spark, archive, SCORED_ROWS)
+        self.live = PartitionedTable(spark, live, _ROWS)
+        self.archive = PartitionedTable(spark, archive, _ROWS)
+        files = FileSystem(spark, live)
+        has_other_parts = any(not name.startswith(("batch=", _REST)) for name in self.live.parts())
+        if has_other_parts or files.is_file(live) or files.glob(f"{live}/*.parquet"):
+            raise ValueError(f"{live} is not a table that grows by batch=N folders.")
 
     def archive_before(self, cutoff: date) -> Compaction:
         """Move the rows from before the day ``cutoff``. Rows without a time stay live.
@@ -52,7 +63,7 @@ class TieredEvents:
             if not self._unarchived(old, days).isEmpty():
                 raise RuntimeError(f"{self.archive.path} lacks rows that were just written to it.")
             rest = rows.where(F.col("ts").isNull() | ~is_old)
-            self.live.replace(sources, rest, F.lit(f"rest-{self.live.version() + 1}"))
+            self.live.replace(sources, rest, F.lit(f"{_REST}{self.live.version() + 1}"))
         done = Compaction(moved, files_before, self._files())
         logger.info("Moved %d rows to the archive; %d files became %d", *done)
         return done

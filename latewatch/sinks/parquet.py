@@ -130,8 +130,8 @@ class BatchTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        path = self.path if number is None else self.folder(number)
-        if not self._files.exists(path):
+        path = f"{self.path}/batch=*" if number is None else self.folder(number)
+        if not self._files.glob(path):
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
@@ -189,11 +189,17 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def replace(
-        self, names: Collection[str], rows: DataFrame, part: Column, version: int | None = None
+        self,
+        names: Collection[str],
+        rows: DataFrame,
+        part: Column,
+        version: int | None = None,
+        gathers: bool = True,
     ) -> None:
         """Put ``rows`` in the place of the named parts. ``part`` names the part of each row.
 
         A stream passes its batch number as ``version``, so that a replayed batch changes nothing.
+        A write that ``gathers`` the rows by part takes a shuffle, and makes the fewest files.
         """
         current, parts = self._current()
         version = current + 1 if version is None else version
@@ -201,7 +207,9 @@ class PartitionedTable:
             return
         revision = f"revision-{version:010d}-{uuid.uuid4().hex}"
         named = rows.select(*self.schema.names, part.cast("string").alias("part"))
-        named.hint("rebalance", "part").write.parquet(f"{self.path}/{revision}", partitionBy="part")
+        if gathers:
+            named = named.hint("rebalance", "part")
+        named.write.parquet(f"{self.path}/{revision}", partitionBy="part")
 
         # A batch folder stays in place, so its removal has to be remembered.
         for name in names:

@@ -37,15 +37,11 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_scored(spark: SparkSession, path: str) -> DataFrame:
-    """Scored events as they are appended, in the shape that the live reports take.
-
-    Revisions only repeat rows that were appended before, so they are passed over.
-    """
+    """Scored events as they are appended, in the shape that the live reports take."""
     has_batches = FileSystem(spark, path).glob(f"{path}/batch=*")
     if not has_batches and PartitionedTable(spark, path, SCORED_ROWS).has_reached(0):
         raise ValueError(f"{path} is revised instead of appended to; use refresh-dashboard on it.")
-    rows = stream_parquet(spark, path, SCORED_ROWS)
-    return _numbered(rows.where(~F.col("_metadata.file_path").rlike(r"/revision-\d{10}-\w+/part=")))
+    return _numbered(stream_parquet(spark, path, SCORED_ROWS))
 
 
 def _numbered(scored: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ _STORED_BYTES_PER_ROW = 30
 # Fewer rows than this are parsed sooner than another task is started.
 _ROWS_WORTH_A_TASK = 10_000
 
+_IN_A_REVISION = r"/revision-\d{10}-\w+/part="
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -62,7 +64,8 @@ def stream_parquet(
 ) -> DataFrame:
     """Stream the Parquet files under ``path``, in batches that follow file times, not rows.
 
-    That suits jobs to which order means nothing; the others need ``OrderedFiles``.
+    That suits jobs to which order means nothing; the others need ``OrderedFiles``. The revisions
+    of a growing table only repeat rows that were appended before, so they are passed over.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark overlooks a new file that is dated a week before the newest it has seen.
@@ -72,7 +75,7 @@ def stream_parquet(
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    return reader.parquet(path).where(~F.col("_metadata.file_path").rlike(_IN_A_REVISION))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -219,10 +219,16 @@ def test_archiving_rewrites_only_the_days_that_gain_rows(spark, tiers):
     assert [day for day, folder in tiers.archive.parts().items() if folder != before[day]] == [
         "2024-01-01"
     ]
-    assert_same_rows(tiers.read().drop("seq", "tier"), events)
+    assert_same_rows(tiers.read().select(*events.columns), events)
     assert_same_rows(read_scored(spark, live.path), events.where("id IN (4, 5)"))
 
 
+def test_a_plain_parquet_folder_cannot_be_archived_from(spark, tmp_path):
+    stored(spark, [{}]).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="batch=N"):
+        TieredEvents(spark, f"{tmp_path}/plain", f"{tmp_path}/archive")
+
+
 def test_rows_stay_live_until_the_archive_holds_them(spark, tiers, monkeypatch):
     events, cutoff = stored(spark, [{}] * 3), at(days=1).date()
     BatchTable(spark, tiers.live.path, schemas.STORED_EVENTS).append(events, 0)
