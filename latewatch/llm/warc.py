@@ -129,12 +129,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         return batches_of(records, _SEGMENTS, "block")
 
     def reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_reassemble(row["origin_id"], row["segments"]) for row in rows_of(batches))
-        return batches_of(found, _CAPTURES, "payload")
+        return batches_of((_reassemble(**row) for row in rows_of(batches)), _CAPTURES, "payload")
 
     groups = files.mapInArrow(segments, from_arrow_schema(_SEGMENTS)).groupBy("origin_id")
-    segment = F.struct("number", "total_length", "block", "description")
-    groups = groups.agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+    groups = groups.agg(
+        F.sort_array(F.collect_set(F.struct("number", "total_length", "block"))).alias("segments"),
+        F.min_by("description", F.struct("number", "description.file")).alias("description"),
+    )
     return files.mapInArrow(whole, captures).union(groups.mapInArrow(reassembled, captures))
 
 
@@ -240,12 +241,12 @@ def _number(headers: dict[str, str], name: str) -> int | None:
     return number
 
 
-def _reassemble(origin_id: str, segments: list[dict]) -> dict:
-    """Join the segments of one record, which come in order of their numbers."""
-    description = segments[0]["description"] | {"record_id": origin_id}
+def _reassemble(origin_id: str, segments: list[dict], description: dict) -> dict:
+    """Join the distinct segments of one record, which come in order of their numbers."""
+    description = description | {"record_id": origin_id}
     blocks = {segment["number"]: segment["block"] for segment in segments}
     total_length = segments[-1]["total_length"]
-    if any(segment["block"] != blocks[segment["number"]] for segment in segments):
+    if len(blocks) < len(segments):
         return description | {"problem": "conflicting_segments"}
     if total_length is None or list(blocks) != list(range(1, len(blocks) + 1)):
         return description | {"problem": "missing_segment"}
