@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.llm.rows import boxed, row_key
-from latewatch.llm.skew import join_by_size
+from latewatch.llm.skew import join_by_size, with_group_totals
 from latewatch.operators.lookup import Lookup
 from latewatch.workspace import checkpoint
 
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 
-# Hashes in a sketch beyond those that may be missing, so that one stock phrase is no candidate.
+# Hashes in a sketch beyond those that may be missing, so that one chance hit is no candidate.
 _SPARE_HASHES = 3
 
+# A shingle of more items than this enters a sketch last, as it would pair a document with them all.
+_STOCK_PHRASE_USES = 8
+
 # A long text is unfolded into this many shingles at a time.
 _BLOCK_SHINGLES = 4096
 
@@ -43,11 +46,10 @@ class BenchmarkIndex:
 
         item = Window.partitionBy("item")
         shingles = self._shingles(items.select(row_key("item_id").alias("item"), "text"), "item")
-        ranks = {
-            "size": F.count("*").over(item),
-            "rank": F.row_number().over(item.orderBy("hash", "shingle")),
-        }
-        self._items = checkpoint(shingles.distinct().withColumns(ranks))
+        shingles = with_group_totals(shingles.distinct(), ["hash"], "item", uses=(F.sum, F.lit(1)))
+        order = item.orderBy(F.col("uses") > _STOCK_PHRASE_USES, "hash", "shingle")
+        ranks = {"size": F.count("*").over(item), "rank": F.row_number().over(order)}
+        self._items = checkpoint(shingles.withColumns(ranks))
 
         partition_limit = F.pow(2, F.ceil(F.log2("size"))).cast("long")
         sketch_size = F.least(self._may_lack(partition_limit) + _SPARE_HASHES, "size")
