@@ -94,6 +94,8 @@ class LanguageProfiles:
 
         Texts without a letter go, and so do those that resemble no profile by ``min_score``. If
         nothing was learned and nothing is ``wanted``, only the former can be told and only they go.
+        Rows are judged one by one, so repeated rows share their fate, other columns may be null or
+        have any name, and no rows give no rows.
         """
         if not self.languages and wanted is None:
             return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -42,6 +42,7 @@ class NeighbourClassifier:
 
         ``labels`` has ``doc_id`` and a ``label`` of 0 or 1; any other label, and any null id, is
         ignored. Several labels of one id are averaged, and of its rows the greatest text counts.
+        A null text is empty, other columns are ignored, and either table may have no rows.
         """
         chosen = (
             labels.select("doc_id", F.col("label").cast("double"))
