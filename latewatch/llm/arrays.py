@@ -1,13 +1,16 @@
 """Small Arrow and NumPy helpers for the operators that work on text inside tasks."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -28,6 +31,19 @@ def once_per_row(function: Callable, result: DataType | str) -> Callable[..., Co
     return F.arrow_udf(function, result).asNondeterministic()
 
 
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object together with its code, so that executors need no copy of the package."""
+    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(model)))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    pickled: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space. A null text has no words."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))

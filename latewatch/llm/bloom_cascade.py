@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.llm.arrays import hash_strings, once_per_row, scramble
+from latewatch.llm.arrays import broadcast, hash_strings, once_per_row, scramble
 from latewatch.workspace import checkpoint
 
 # Each level expects to pass on this many mistakes per key that it holds.
@@ -104,7 +104,7 @@ class BloomCascade:
 
     def members(self, spark: SparkSession, keys: Column) -> Column:
         """The listed ones of an array of keys."""
-        shared = spark.sparkContext.broadcast(self)
+        shared = broadcast(spark, self)
 
         def select(lists: pa.Array) -> pa.Array:
             values, offsets = lists.flatten(), lists.offsets.to_numpy()

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latewatch.llm.arrays import once_per_row, slices_of
+from latewatch.llm.arrays import broadcast, once_per_row, slices_of
 from latewatch.llm.rows import boxed
 
 UNDETERMINED = "und"
@@ -49,7 +49,7 @@ class LanguageProfiles:
         broadcast, so more than ``max_languages`` are refused.
         """
         letters = _letter_table()
-        shared = docs.sparkSession.sparkContext.broadcast(letters)
+        shared = broadcast(docs.sparkSession, letters)
         labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
         counts = labelled.where(F.col("lang") != UNDETERMINED).mapInArrow(
             lambda batches: _count_by_language(batches, shared.value),
@@ -79,7 +79,7 @@ class LanguageProfiles:
         languages the first by name wins. Texts of any length are counted whole. The language is
         ``und``, with score 0, if the text is null or has no letter, or if nothing was learned.
         """
-        shared = spark.sparkContext.broadcast(self)
+        shared = broadcast(spark, self)
 
         def guess(texts: pa.Array) -> pa.Array:
             found = [shared.value._nearest(text.as_py() or "", document_grams) for text in texts]

@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.llm.arrays import hash_strings, once_per_row, scramble, slices_of, split_words
+from latewatch.llm.arrays import (
+    broadcast,
+    hash_strings,
+    once_per_row,
+    scramble,
+    slices_of,
+    split_words,
+)
 
 _TERMS_PER_KIND = 256
 _TERMS = 3 * _TERMS_PER_KIND
@@ -79,7 +86,7 @@ class NeighbourClassifier:
         repeated texts score alike. A null or blank text scores 0, and one that resembles no
         example, as when there are none, 0.5.
         """
-        shared = spark.sparkContext.broadcast(self)
+        shared = broadcast(spark, self)
 
         def vote(texts: pa.Array) -> pa.Array:
             blocks = shared.value._vote(texts, neighbours)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from latewatch.llm.arrays import once_per_row
+from latewatch.llm.arrays import broadcast, once_per_row
 
 # Which section gets a token that touches several: the one with its first character, with its last
 # character, or with most of its characters (the earlier one on a tie).
@@ -99,7 +99,7 @@ def count_tokens(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"The rule must be one of {get_args(Rule)}.")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast(docs.sparkSession, tokenizer)
 
     def count(texts: pa.Array, layouts: pa.Array) -> pa.Array:
         rows = ((text.as_py() or "", layout.as_py() or []) for text, layout in zip(texts, layouts))

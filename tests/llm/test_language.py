@@ -1,11 +1,14 @@
 """Profiles and the out-of-place distance against plain counting."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from latewatch.llm.arrays import broadcast
 from latewatch.llm.language import LanguageProfiles
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import assert_same_rows
@@ -53,6 +56,16 @@ def test_guesses_follow_the_definition(spark, profiles):
     assert_same_rows(guesses, [*map(by_definition, texts), *[("und", 0.0)] * 3])
 
 
+def test_a_broadcast_model_works_where_the_package_is_missing(spark, profiles, tmp_path):
+    program = (
+        "import pickle, sys; sys.modules['latewatch'] = None;"
+        "print(pickle.load(open(sys.argv[1], 'rb'))._nearest('der Hund', 40)[0])"
+    )
+    shared = broadcast(spark, profiles)
+    command = [sys.executable, "-c", program, shared._path]
+    assert subprocess.check_output(command, cwd=tmp_path, text=True) == "de\n"
+
+
 def test_only_recognised_languages_stay(spark, profiles):
     known = [(1, "the lazy cat", "de"), (1, "the lazy cat", "de"), (None, "der faule Hund")]
     docs = with_clashing_columns(documents(spark, [*known, (2, None), (3, "42"), (4, "車")]))
