@@ -8,21 +8,29 @@ without being similar, so the join also compares small bitmaps of the sets (Sand
 Melo, 2020).
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from latewatch.llm.arrays import once_per_row
 from latewatch.llm.rows import by_id, keep_once, row_key
 from latewatch.llm.shingle_sets import BITMAP_WORDS, SLAB_BYTES, ordered_sets
-from latewatch.llm.skew import salted_join, with_group_totals
+from latewatch.llm.skew import join_by_size, salted_join, shuffle_width, with_group_totals
 from latewatch.operators.components import connected_components
+from latewatch.session import unless_configured
 from latewatch.workspace import checkpoint, spool
 
 _SUFFIX_DEPTH = 2
+_BYTES_PER_TOKEN = 8
+_DOCUMENT = ("row_key", "repeats", "size")
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
+
+# Counting shingles shuffles more than the corpus's size. This frees that disk straight after.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class JaccardJoin:
@@ -47,9 +55,10 @@ class JaccardJoin:
     ):
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("The threshold must lie in (0, 1] and the width be at least 1.")
-        self._docs, self._block_sets = docs, block_sets
+        self._docs, self._block_sets, self._slab_bytes = docs, block_sets, slab_bytes
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._documents = spool(ordered_sets(docs, width, self._threshold, slab_bytes))
+        with unless_configured(docs.sparkSession, _FREE_SHUFFLES):
+            self._documents = spool(ordered_sets(docs, width, self._threshold, slab_bytes))
         self._linkable = self._documents.where(F.col("fingerprint").isNotNull())
         sets = self._linkable.select("fingerprint", "size", "tokens", "bitmap").distinct()
         self._sets = spool(sets.withColumn("set_id", F.monotonically_increasing_id()))
@@ -92,12 +101,12 @@ class JaccardJoin:
             first=(F.min, by_id()),
             component_size=(F.sum, F.lit(1)),
         )
-        alone = self._documents.where(F.col("fingerprint").isNull()).drop("fingerprint", "tokens")
+        alone = self._documents.where(F.col("fingerprint").isNull()).select(*_DOCUMENT)
         alone = alone.withColumns({"first": by_id(), "component_size": F.lit(1)})
         return linked.drop("component").unionByName(alone)
 
     def _with_sets(self, sets: DataFrame) -> DataFrame:
-        documents = self._linkable.drop("tokens")
+        documents = self._linkable.select(*_DOCUMENT, "fingerprint")
         return salted_join(documents, sets, ["fingerprint"], "row_key").drop("fingerprint")
 
     def _spanning_links(self) -> DataFrame:
@@ -205,15 +214,30 @@ class JaccardJoin:
         return differences * (whole + part) <= (x.size + y.size) * (whole - part)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar enough.
+
+        The sets are dealt into slabs, and a pair belongs to the tile of its two slabs. A set is
+        sent once to each tile that needs it, however many of its pairs lie there.
+        """
+        width = shuffle_width(pairs.sparkSession)
+        slabs = max(self._slabs_for(self._sets), math.isqrt(4 * width))
+        tile = F.xxhash64(*(F.pmod(F.xxhash64(end), F.lit(slabs)) for end in "ab"))
+        pairs = pairs.withColumn("tile", tile)
+        needed = pairs.select("tile", F.explode(F.array("a", "b")).alias("set_id"))
         sets = self._sets.select("set_id", "size", "tokens")
-        pairs = salted_join(pairs, sets.toDF("a", "size_a", "tokens_a"), ["a"], "b")
-        pairs = salted_join(pairs, sets.toDF("b", "size_b", "tokens_b"), ["b"], "a")
-        part, whole = self._threshold.as_integer_ratio()
-        required = F.expr(f"({part} * (size_a + size_b) + {part + whole - 1}) div {part + whole}")
-        count = once_per_row(_overlaps, "bigint")
-        counted = pairs.withColumn("overlap", count("tokens_a", "tokens_b", required))
-        similarity = F.expr("overlap / (size_a + size_b - overlap)").alias("similarity")
-        return counted.where(F.col("overlap") >= required).select("a", "b", similarity)
+        sets = join_by_size(sets, needed.distinct(), "set_id", "inner")
+
+        # Most tiles are nearly empty, so several share a call.
+        call = F.pmod("tile", F.lit(max(self._slabs_for(sets), width)))
+        pairs, sets = (rows.withColumn("tile", call).groupBy("tile") for rows in (pairs, sets))
+        threshold = self._threshold
+        return pairs.cogroup(sets).applyInArrow(
+            lambda pairs, sets: _similar_pairs(pairs, sets, threshold), from_arrow_schema(_LINKS)
+        )
+
+    def _slabs_for(self, sets: DataFrame) -> int:
+        tokens = sets.agg(F.sum("size")).first()[0] or 0
+        return math.ceil(tokens * _BYTES_PER_TOKEN / self._slab_bytes)
 
 
 def _pair(one: str, other: str) -> tuple[Column, Column]:
@@ -226,10 +250,17 @@ def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _overlaps(left: pa.Array, right: pa.Array, required: pa.Array) -> pa.Array:
-    pairs = zip(left, right, required.to_pylist())
-    found = [_overlap(a.values.to_numpy(), b.values.to_numpy(), least) for a, b, least in pairs]
-    return pa.array(found, pa.int64())
+def _similar_pairs(pairs: pa.Table, sets: pa.Table, threshold: Fraction) -> pa.Table:
+    ids = sets["set_id"].to_pylist()
+    sizes = dict(zip(ids, sets["size"].to_pylist()))
+    tokens = dict(zip(ids, (tokens.values.to_numpy() for tokens in sets["tokens"])))
+    least_share, similarities = threshold / (1 + threshold), np.zeros(len(pairs))
+    for place, (a, b) in enumerate(zip(pairs["a"].to_numpy(), pairs["b"].to_numpy())):
+        total = sizes[a] + sizes[b]
+        required = math.ceil(least_share * total)
+        if (overlap := _overlap(tokens[a], tokens[b], required) or 0) >= required:
+            similarities[place] = overlap / (total - overlap)
+    return pa.table([pairs["a"], pairs["b"], similarities], schema=_LINKS).filter(similarities > 0)
 
 
 def _overlap(a: np.ndarray, b: np.ndarray, required: int) -> int | None:
