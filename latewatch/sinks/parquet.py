@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latewatch.filesystem import FileSystem
-from latewatch.sources.tables import empty_table, stream_parquet
+from latewatch.sources.tables import as_appended, empty_table, stream_parquet
 
 # Superseded versions that a writer keeps of its own, for readers who are still using them.
 _SPARE_VERSIONS = 10
@@ -129,11 +129,12 @@ class BatchTable:
             self.append(rows, number)
 
     def read(self, number: int | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        path = f"{self.path}/batch=*" if number is None else self.folder(number)
-        if not self._files.glob(path):
+        """All rows that were appended, or those of one batch."""
+        path = self.path if number is None else self.folder(number)
+        if not self._files.exists(path):
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+        rows = self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+        return as_appended(rows) if number is None else rows
 
     def stream(self) -> DataFrame:
         """Follow the table, which need not have any rows yet."""

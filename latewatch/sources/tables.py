@@ -64,8 +64,7 @@ def stream_parquet(
 ) -> DataFrame:
     """Stream the Parquet files under ``path``, in batches that follow file times, not rows.
 
-    That suits jobs to which order means nothing; the others need ``OrderedFiles``. The revisions
-    of a growing table only repeat rows that were appended before, so they are passed over.
+    That suits jobs to which order means nothing; the others need ``OrderedFiles``.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark overlooks a new file that is dated a week before the newest it has seen.
@@ -75,7 +74,12 @@ def stream_parquet(
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path).where(~F.col("_metadata.file_path").rlike(_IN_A_REVISION))
+    return as_appended(reader.parquet(path))
+
+
+def as_appended(rows: DataFrame) -> DataFrame:
+    """Pass over the revisions of a growing table, which only repeat rows that it had before."""
+    return rows.where(~F.col("_metadata.file_path").rlike(_IN_A_REVISION))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
