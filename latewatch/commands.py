@@ -28,6 +28,7 @@ from latewatch.streaming import live_reports, system
 from latewatch.streaming.base import REFRESH_INTERVAL, Source, StreamingJob
 from latewatch.streaming.database_dashboard import DatabaseDashboard
 from latewatch.streaming.intake import ContextCompletion, HistoryIngest, ResendFilter
+from latewatch.streaming.low_latency import LiveScoring, RejectsOnly
 from latewatch.streaming.scoring import AnomalyAlerts, BatchScoring, RollingScoring
 from latewatch.workspace import spooled
 
@@ -182,6 +183,33 @@ def score_feed_by_batch(
     _run(BatchScoring(spark, target, threshold, sink), feed.subscribe(), interval, once)
 
 
+def score_live(
+    spark: SparkSession,
+    *,
+    topic: str,
+    target: str,
+    threshold: float = DEFAULT_RULE.threshold,
+    url: str = "",
+    table: str = "scored_events",
+    driver: str = "",
+    user: str = "",
+    password: str = "",
+    once: bool = False,
+) -> None:
+    """What score-feed does, with the least latency; for a topic that has no large backlog."""
+    feed, sink = open_topic(spark, topic), None
+    if url:
+        database = Database.configured(spark, url, driver, user, password)
+        sink = DetectorSink(spark, database, table, RollingScoring.detector, feed.address)
+    jobs = {
+        LiveScoring(spark, target, RollingRule(threshold), sink): "0 seconds",
+        RejectsOnly(spark, f"{target}/rejects"): "1 minute",
+    }
+    queries = [job.start(feed.subscribe(), None if once else every) for job, every in jobs.items()]
+    while not all([query.awaitTermination(1) for query in queries]):
+        continue
+
+
 def score_new_events(
     spark: SparkSession, *, source: str, target: str, threshold: float = DEFAULT_RULE.threshold
 ) -> None:
@@ -304,6 +332,7 @@ COMMANDS = (
     drop_resends,
     score_feed,
     score_feed_by_batch,
+    score_live,
     score_new_events,
     raise_alerts,
     archive_events,

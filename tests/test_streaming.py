@@ -17,7 +17,7 @@ from latewatch.sinks.topics import FolderTopic
 from latewatch.sources.ordered import OrderedFiles
 from latewatch.sources.stored import read_scored, stream_scored
 from latewatch.sources.tables import read_table
-from latewatch.streaming import intake, live_reports, scoring
+from latewatch.streaming import intake, live_reports, low_latency, scoring
 from latewatch.streaming.database_dashboard import DatabaseDashboard
 from latewatch.streaming.system import HotspotSystem
 from tests.awkward import write_awkward_tables
@@ -135,6 +135,12 @@ def test_scoring_typed_events(run_roughly, tables, configure):
     assert_same_rows(scored.select(*expected.column_names), expected)
 
 
+def test_scoring_on_keyed_state(run_roughly, tables, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    job = run_roughly("feed_messages", low_latency.LiveScoring)
+    assert_same_rows(job.scored.read(), run_sql(tables, streams.FEED_SCORE_STORE_SQL))
+
+
 def test_context_completion(spark, run_roughly, tables):
     job = run_roughly("feed_messages", intake.ContextCompletion, Context.load(spark, tables))
     assert_same_rows(job.events.read(), run_sql(tables, streams.STREAM_ENRICH_CONTEXT_SQL))
