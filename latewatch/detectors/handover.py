@@ -15,8 +15,9 @@ That crosses the shift in one pass instead of one pass per segment.
 
 import itertools
 import logging
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,8 @@ from latewatch.detectors.rule import RollingRule, apply_rule
 from latewatch.operators.lookup import Lookup
 from latewatch.operators.segments import SEGMENT, Segmented
 from latewatch.operators.sequences import map_segments
-from latewatch.schemas import DOUBLE, LONG, record
+from latewatch.schemas import BOOLEAN, DOUBLE, LONG, record
+from latewatch.settings import SEGMENT_ROWS
 from latewatch.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -41,6 +43,8 @@ _UPSET_SHARE = 0.01
 _UNLABELLED = -1
 _PACKED = record(values=ArrayType(DOUBLE), labels=ArrayType(ByteType()))
 _OUTCOME = record(admitted=ArrayType(DOUBLE), flagged_share=DOUBLE, tp=LONG, fp=LONG, fn=LONG)
+_STATE = record(baseline=ArrayType(DOUBLE), is_certain=BOOLEAN, restart=BOOLEAN)
+_LEG = "_leg"
 
 
 def pack(segments: Segmented, value: str, label: str | None = None) -> Segmented:
@@ -143,38 +147,89 @@ def _outcome(rule: RollingRule, entry: np.ndarray, values: np.ndarray, labels: n
 
 
 def _hand_over(outcomes: DataFrame, keys: list[str], rules: Sequence[RollingRule]) -> DataFrame:
-    """Give each segment the entry that its predecessors imply, and say if that ``is_stale``."""
-    chain = [*keys, "rule_no"]
-    ordered = (
-        outcomes.withColumn("is_stale", F.lit(False))
-        .repartition(*chain)
-        .sortWithinPartitions(*chain, SEGMENT)
+    """Give each segment the entry that its predecessors imply, and say if that ``is_stale``.
+
+    A key's segments are walked in legs, whose baselines add up to about a segment's rows. Only one
+    summary per leg meets the key's others, to find the state in which each leg opens.
+    """
+    chain, relay = [*keys, "rule_no"], _Relay([rule.window for rule in rules])
+    length = max(SEGMENT_ROWS.get(outcomes.sparkSession) // max(relay.windows), 2)
+    outcomes = checkpoint(outcomes).withColumn("is_stale", F.lit(False))
+    is_whole = F.col(SEGMENT) == 0
+    segments = outcomes.where(~is_whole).withColumn(_LEG, F.floor(F.col(SEGMENT) / length))
+    legs, summary = segments.groupBy(*chain, _LEG), StructType([*segments.schema, *_STATE])
+    summaries = legs.applyInPandas(lambda leg: relay.summarise(leg), summary)
+    openings = summaries.groupBy(*chain).applyInPandas(lambda key: relay.open(key), summary)
+    openings = openings.select(*chain, _LEG, *_STATE.names).groupBy(*chain, _LEG)
+    walked = legs.cogroup(openings).applyInPandas(
+        lambda leg, opening: relay.follow(leg, opening), segments.schema
     )
-    return ordered.mapInPandas(partial(_follow_chains, chain=chain, rules=rules), ordered.schema)
+    return walked.drop(_LEG).unionByName(outcomes.where(is_whole))
 
 
-def _follow_chains(
-    frames: Iterator[pd.DataFrame], chain: list[str], rules: Sequence[RollingRule]
-) -> Iterator[pd.DataFrame]:
-    """Walk along each key's outcomes. Entries are certain up to the first stale one.
+class _State(NamedTuple):
+    """The entry that a walk along a key implies next. It is certain up to the first stale entry.
 
-    Beyond that they are guessed from what the stale segments admitted, unless the last certain
-    segment was upset. Then those outcomes are distrusted, and all restart from its baseline.
+    Beyond that it is guessed from what the stale segments admitted, unless the last certain
+    segment was upset. Then those outcomes are distrusted, and all ``restart`` from its baseline.
     """
-    current = None
-    for frame in frames:
-        entries, stale = [], []
-        identities = frame[chain].itertuples(index=False, name=None)
-        for identity, segment in zip(identities, frame.itertuples()):
-            if identity != current:
-                current, baseline = identity, segment.entry
-                is_certain, restart = True, False
-            entries.append(baseline)
-            stale.append(not np.array_equal(baseline, segment.entry))
-            is_certain = is_certain and not stale[-1]
-            if is_certain:
-                restart = segment.was_upset
-            if is_certain or not restart:
-                window = rules[segment.rule_no].window
-                baseline = np.concatenate([baseline, segment.admitted])[-window:]
-        yield frame.assign(entry=pd.Series(entries, dtype=object), is_stale=stale)
+
+    baseline: np.ndarray
+    is_certain: bool = True
+    restart: bool = False
+
+
+@dataclass(frozen=True)
+class _Relay:
+    """The three steps of a walk in legs. ``windows`` has the window of each rule."""
+
+    windows: Sequence[int]
+
+    def summarise(self, leg: pd.DataFrame) -> pd.DataFrame:
+        """The leg as if it were one segment, with the state it ends in if its entry is right."""
+        leg = leg.sort_values(SEGMENT)
+        end = self._walk_leg(leg, _State(leg["entry"].iat[0]))[-1]
+        admitted = np.concatenate(leg["admitted"].tolist())[-self._window(leg) :]
+        return _with_states(leg.head(1).assign(admitted=[admitted]), [end])
+
+    def open(self, summaries: pd.DataFrame) -> pd.DataFrame:
+        """Replace the state that each of a key's legs ends in by the one that it opens in."""
+        summaries = summaries.sort_values(_LEG)
+        start = _State(summaries["entry"].iat[0])
+        return _with_states(summaries, self._walk(summaries, start, _states_of(summaries))[:-1])
+
+    def follow(self, leg: pd.DataFrame, opening: pd.DataFrame) -> pd.DataFrame:
+        """Give the leg's segments their implied entries."""
+        leg = leg.sort_values(SEGMENT)
+        entries = [state.baseline for state in self._walk_leg(leg, *_states_of(opening))[:-1]]
+        is_stale = [not np.array_equal(*both) for both in zip(entries, leg["entry"])]
+        return leg.assign(entry=entries, is_stale=is_stale)
+
+    def _walk_leg(self, leg: pd.DataFrame, start: _State) -> list[_State]:
+        window = self._window(leg)
+        closings = (np.concatenate(both)[-window:] for both in zip(leg["entry"], leg["admitted"]))
+        ends = [_State(end, restart=upset) for end, upset in zip(closings, leg["was_upset"])]
+        return self._walk(leg, start, ends)
+
+    def _walk(self, parts: pd.DataFrame, start: _State, ends: list[_State]) -> list[_State]:
+        """The state before each part, and after the last. ``ends`` hold where an entry is right."""
+        states, window = [start], self._window(parts)
+        for entry, admitted, end in zip(parts["entry"], parts["admitted"], ends):
+            baseline, is_certain, restart = states[-1]
+            if is_certain and np.array_equal(baseline, entry):
+                states.append(end)
+            else:
+                guess = baseline if restart else np.concatenate([baseline, admitted])[-window:]
+                states.append(_State(guess, False, restart))
+        return states
+
+    def _window(self, parts: pd.DataFrame) -> int:
+        return self.windows[parts["rule_no"].iat[0]]
+
+
+def _states_of(rows: pd.DataFrame) -> list[_State]:
+    return list(map(_State._make, rows[_STATE.names].itertuples(index=False)))
+
+
+def _with_states(rows: pd.DataFrame, states: list[_State]) -> pd.DataFrame:
+    return rows.assign(**dict(zip(_STATE.names, map(list, zip(*states)))))
