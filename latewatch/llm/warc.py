@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from latewatch.llm import warc_format
 from latewatch.llm.arrays import batches_of, rows_of
+from latewatch.llm.byte_streams import read_pieces, streams_of
 from latewatch.llm.rows import keep_once, row_key
 from latewatch.llm.skew import salted_join, with_group_totals
 from latewatch.workspace import checkpoint
@@ -28,6 +29,9 @@ from latewatch.workspace import checkpoint
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_RESPONSE = "application/http;msgtype=response"
 
+# The endings of archives' names: the usual ones, and the one that Spark's writer gives them.
+_SUFFIXES = (".warc", ".gz", ".txt")
+
 _DESCRIPTION = {
     "record_id": pa.string(),
     "record_type": pa.string(),
@@ -113,19 +117,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``conflicting_segments``, ``wrong_length``, ``bad_framing``, ``wrong_digest``, or
     ``damaged_file`` for the unreadable rest of a file. Identical copies of a segment count once.
 
-    Only segments are shuffled. A file is read by one task and must be under 2 GB.
+    A file named ``*.warc``, ``*.gz`` or ``*.txt`` is streamed through one task and may have any
+    size. The files are read once for whole records and once for segments, so that only the latter
+    are shuffled and nothing is stored in between.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    files = files.select("path", "content")
+    files = read_pieces(spark, path, _SUFFIXES)
     captures = from_arrow_schema(_CAPTURES)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for record in _scan(rows_of(batches)) if record["origin_id"] is None)
+        records = (record for record in _scan(batches) if record["origin_id"] is None)
         found = (_capture(record["description"], record["block"]) for record in records)
         return batches_of(found, _CAPTURES, "payload")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for record in _scan(rows_of(batches)) if record["origin_id"] is not None)
+        records = (record for record in _scan(batches) if record["origin_id"] is not None)
         return batches_of(records, _SEGMENTS, "block")
 
     def reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,14 +210,14 @@ def _records(page: dict, date: str, layout: Layout) -> Iterator[bytes]:
         yield warc_format.format_record(headers, block[start : start + layout.segment_bytes])
 
 
-def _scan(files: Iterable[dict]) -> Iterator[dict]:
+def _scan(pieces: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The physical records. Segments have an ``origin_id``; a file's damaged rest has no block."""
-    for file in files:
+    for file, stream in streams_of(pieces):
         try:
-            for headers, block in warc_format.parse_records(file["content"]):
-                yield _describe(headers, file["path"]) | {"block": block}
+            for headers, block in warc_format.parse_records(stream):
+                yield _describe(headers, file) | {"block": block}
         except (ValueError, EOFError, OSError, zlib.error):
-            yield {"origin_id": None, "block": None, "description": {"file": file["path"]}}
+            yield {"origin_id": None, "block": None, "description": {"file": file}}
 
 
 def _describe(headers: dict[str, str], file: str) -> dict:

@@ -30,11 +30,9 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(record, compresslevel=1, mtime=0)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(archive: io.BufferedReader) -> Iterator[tuple[dict[str, str], bytes]]:
     """The lower-cased headers and the block of each record of a plain or gzipped archive."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+    stream = gzip.GzipFile(fileobj=archive) if archive.peek().startswith(_GZIP_MAGIC) else archive
     while line := stream.readline():
         if line.isspace():
             continue

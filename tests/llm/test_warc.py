@@ -1,6 +1,7 @@
 """Round trips through archives, and records that are damaged on purpose for the tests."""
 
 import gzip
+import io
 import random
 
 import pytest
@@ -36,7 +37,8 @@ def test_odd_pages_come_back_byte_for_byte(spark, tmp_path, layout):
         ],
     )
     files = [path.read_bytes() for path in (tmp_path / "warc").glob("part-*")]
-    records = [list(warc_format.parse_records(gzip.decompress(file))) for file in files]
+    streams = (io.BufferedReader(io.BytesIO(gzip.decompress(file))) for file in files)
+    records = [list(warc_format.parse_records(stream)) for stream in streams]
     assert max(map(len, records)) <= layout.file_records
     assert max(len(block) for _, block in sum(records, [])) == layout.segment_bytes
 
