@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.llm.rows import boxed, row_key
-from latewatch.llm.skew import join_by_size, with_group_totals
+from latewatch.llm.skew import join_by_size, salted_join, with_group_totals
 from latewatch.operators.lookup import Lookup
 from latewatch.workspace import checkpoint
 
@@ -37,6 +37,8 @@ class BenchmarkIndex:
     shingle, so such an item matches only a document of just those words. Null texts and texts
     without words match nothing. Texts of any length are read whole. Ids may be null, rows equal in
     id and text share one verdict, other columns never clash, and an empty table matches nothing.
+
+    Items with equal texts are searched for once, however many ids they are listed under.
     """
 
     def __init__(self, items: DataFrame, threshold: float = 0.8, width: int = 5):
@@ -44,9 +46,14 @@ class BenchmarkIndex:
             raise ValueError("The threshold must lie in (0, 1] and the width be at least 1.")
         self._threshold, self._width = Fraction(threshold).limit_denominator(1_000_000), width
 
+        listed = items.select(row_key("item_id").alias("listed"), "text").distinct()
+        first = F.min("listed").withField("copies", F.count("*"))
+        texts = listed.groupBy("text").agg(first.alias("item"))
+        self._listings = salted_join(listed, texts, ["text"], "listed").drop("text")
+
         item = Window.partitionBy("item")
-        shingles = self._shingles(items.select(row_key("item_id").alias("item"), "text"), "item")
-        shingles = with_group_totals(shingles.distinct(), ["hash"], "item", uses=(F.sum, F.lit(1)))
+        shingles = self._shingles(texts, "item").distinct()
+        shingles = with_group_totals(shingles, ["hash"], "item", uses=(F.sum, F.lit(1)))
         order = item.orderBy(F.col("uses") > _STOCK_PHRASE_USES, "hash", "shingle")
         ranks = {"size": F.count("*").over(item), "rank": F.row_number().over(order)}
         self._items = checkpoint(shingles.withColumns(ranks))
@@ -59,8 +66,9 @@ class BenchmarkIndex:
 
     def matches(self, docs: DataFrame) -> DataFrame:
         """Every ``doc_id`` and ``item_id`` that match, with the exact ``containment``."""
-        return self._verified(docs).select(
-            F.col("row_key.id").alias("doc_id"), F.col("item.id").alias("item_id"), "containment"
+        found = Lookup(self._listings, "item").join(self._verified(docs), "inner")
+        return found.select(
+            F.col("row_key.id").alias("doc_id"), F.col("listed.id").alias("item_id"), "containment"
         )
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
@@ -71,7 +79,7 @@ class BenchmarkIndex:
         order = F.struct(-F.col("containment"), "item")
         found = self._verified(docs).groupBy("row_key")
         found = found.agg(
-            F.count("*").alias("n_items"),
+            F.sum("item.copies").alias("n_items"),
             F.min_by("item.id", order).alias("item_id"),
             F.max("containment").alias("containment"),
         )
