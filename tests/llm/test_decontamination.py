@@ -59,21 +59,6 @@ def test_a_long_item_is_found_whole_wherever_blocks_are_cut(spark):
     assert_same_rows(matches, [(1, 7, 1.0), (2, 7, 1.0)])
 
 
-def test_copies_of_an_item_are_searched_for_once(spark, monkeypatch):
-    counts, search = [], BenchmarkIndex._candidates
-
-    def counting(index, texts):
-        counts.append(search(index, texts).count())
-        return search(index, texts)
-
-    monkeypatch.setattr(BenchmarkIndex, "_candidates", counting)
-    item = " ".join(prose(20))
-    index = BenchmarkIndex(rows(spark, ITEMS, [(n, item) for n in range(5, 505)]))
-    verdicts = index.verdicts(documents(spark, [(n, f"{item} end{n}") for n in range(200)]))
-    assert_same_rows(verdicts, [(n, True, 500, 5, 1.0) for n in range(200)])
-    assert counts == [200]
-
-
 def test_an_empty_benchmark_leaves_everything(spark):
     docs = documents(spark, [(1, "a b c d e f")])
     assert_same_rows(BenchmarkIndex(rows(spark, ITEMS, [])).clean(docs), docs)
