@@ -61,12 +61,14 @@ class Segmented:
     """Rows with a ``SEGMENT`` number that never falls along each key's ascending ``order``.
 
     ``is_split`` is false when every key is known to be a single segment. Keys must not be null.
+    ``row_count`` is an estimate for sizing tasks, and 0 if there is none.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     is_split: bool
+    row_count: float = 0
 
     def with_rows(self, rows: DataFrame) -> "Segmented":
         """The same segments over rows derived from these."""
@@ -133,9 +135,11 @@ def split_large_keys(
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     cuts = None
     if row_count > SEGMENT_ROWS.get(rows.sparkSession):
-        cuts = _choose_cuts(rows.select(key.alias("_key"), position.alias("_cut")))
+        cuts, estimate = _choose_cuts(rows.select(key.alias("_key"), position.alias("_cut")))
+        row_count = estimate if math.isinf(row_count) else row_count
     if cuts is None:
-        return Segmented(rows.withColumn(SEGMENT, F.lit(0)), keys, order, is_split=False)
+        whole = rows.withColumn(SEGMENT, F.lit(0))
+        return Segmented(whole, keys, order, is_split=False, row_count=row_count)
 
     # A binary search, unrolled, for the number of cuts at or before the row.
     longest = cuts.agg(F.max(F.array_size("_cuts"))).first()[0] or 0
@@ -148,21 +152,27 @@ def split_large_keys(
     # If Spark copied the search into a later filter, the copy would double in size at every step.
     number = F.col("_passed") + F.col("_cuts").isNotNull().cast("int")
     numbered = evaluate_once(located, **{SEGMENT: number}).select(*rows.columns, SEGMENT)
-    return Segmented(numbered, keys, order, is_split=True)
+    return Segmented(numbered, keys, order, is_split=True, row_count=row_count)
 
 
-def _choose_cuts(positions: DataFrame) -> DataFrame | None:
-    """For each large key, sorted positions about one segment apart; None if no key is large."""
+def _choose_cuts(positions: DataFrame) -> tuple[DataFrame | None, float]:
+    """For each large key, sorted positions about one segment apart; None if no key is large.
+
+    Also returns the number of rows, as estimated from the same sample.
+    """
     segment_rows = SEGMENT_ROWS.get(positions.sparkSession)
     spacing = min(_SAMPLES_PER_SEGMENT, segment_rows)
     sample = checkpoint(positions.sample(spacing / segment_rows, seed=1).hint("rebalance"))
-    large = sample.groupBy("_key").count().where(F.col("count") > spacing)
-    if large.isEmpty():
-        return None
+    sizes = sample.groupBy("_key").count()
+    sampled, largest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+    row_count = sampled * segment_rows / spacing
+    if largest <= spacing:
+        return None, row_count
 
+    large = sizes.where(F.col("count") > spacing)
     most_cuts = max(BROADCAST_BYTES.get(positions.sparkSession) // BYTES_PER_CUT, 1)
-    spacing = max(spacing, math.ceil(sample.count() / most_cuts))
-    return checkpoint(
+    spacing = max(spacing, math.ceil(sampled / most_cuts))
+    cuts = checkpoint(
         sample.join(large, "_key", "left_semi")
         .repartitionByRange("_key", "_cut")
         .sortWithinPartitions("_key", "_cut")
@@ -171,3 +181,4 @@ def _choose_cuts(positions: DataFrame) -> DataFrame | None:
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     )
+    return cuts, row_count

@@ -1,5 +1,6 @@
 """Handing whole segments, each in its order, to a NumPy function."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latewatch.operators.segments import SEGMENT, Segmented
+from latewatch.settings import SORT_ROWS
 
 _HASH = "_hash"
 
@@ -34,10 +36,23 @@ def map_segments(
             result = function(rows.drop_columns(_HASH), _ordered_rows(rows, group, order))
             yield from result.to_batches()
 
-    hashed = segments.rows.repartition(*group).withColumn(_HASH, F.xxhash64(*group))
+    hashed = _dealt_out(segments, group).withColumn(_HASH, F.xxhash64(*group))
     return hashed.sortWithinPartitions(_HASH).mapInArrow(apply, schema)
 
 
+def _dealt_out(segments: Segmented, group: list[str]) -> DataFrame:
+    """Shuffle whole segments to tasks of about ``SORT_ROWS`` rows, or fewer for a small input.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take ten times as much to sort.
+    """
+    rows, spark = segments.rows, segments.rows.sparkSession
+    tasks = math.ceil(segments.row_count / SORT_ROWS.get(spark))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(spark.sparkContext.defaultParallelism, partitions):
+        return rows.repartition(*group)
+    return rows.repartition(tasks, *group)
+
+
 def _whole_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches so that each table ends where the hash changes."""
     waiting, waiting_hash = [], None

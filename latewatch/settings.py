@@ -19,6 +19,9 @@ class Limit:
 # About how many rows of one key a task handles at once. Larger keys are split.
 SEGMENT_ROWS = Limit("spark.latewatch.segmentRows", 250_000)
 
+# About how many rows, of any keys, a task sorts for a detector. More rows make more tasks.
+SORT_ROWS = Limit("spark.latewatch.sortRows", 500_000)
+
 # The largest lookup table that is broadcast. Larger ones are joined by a salted shuffle.
 BROADCAST_BYTES = Limit("spark.latewatch.broadcastBytes", 64 * 1024 * 1024)
 

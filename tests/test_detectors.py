@@ -6,15 +6,18 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from latewatch.detectors.clipped import clipped_baselines
 from latewatch.detectors.diagnostics import frozen_runs
 from latewatch.detectors.grouped import score_by_batch, score_by_group, score_robustly
+from latewatch.detectors.handover import pack
 from latewatch.detectors.rolling import score_rolling
 from latewatch.detectors.rule import RollingRule
 from latewatch.detectors.tuning import Backtest
+from latewatch.operators.segments import split_large_keys
 from latewatch.schemas import DELAY_EVENTS
-from latewatch.settings import SEGMENT_ROWS
+from latewatch.settings import SEGMENT_ROWS, SORT_ROWS
 from tests.support import (
     STEADY,
     assert_same_rows,
@@ -111,6 +114,17 @@ def test_threshold_search_bisects_on_precision(spark):
     assert {step.meets_target for step in steps} == {True, False}
 
 
+@pytest.mark.parametrize(("count", "routes"), [(8_000, 1), (16_000, 1), (16_000, 800)])
+def test_more_events_make_more_tasks_and_not_larger_sorts(spark, configure, count, routes):
+    configure(SEGMENT_ROWS.key, 100)
+    configure(SORT_ROWS.key, 800)
+    events = spark.range(count).selectExpr("id AS seq", f"id % {routes} AS route", "1.0 AS delay")
+    packed = pack(split_large_keys(events, ["route"], ["seq"]), "delay").rows
+    tasks = packed.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size in tuples(tasks.agg(F.sum(F.array_size("values"))))]
+    assert sum(sizes) == count and max(sizes) < 2_000
+
+
 def test_group_scores_include_the_row_itself(spark):
     events = delays(spark, nine=[0] * 8 + [9], eight=[0] * 7 + [8], lone=[50], equal=[0.1] * 7)
     scored = score_by_group(events).where("delay_min > 0").select("route", "zscore", "is_anomaly")
