@@ -65,6 +65,14 @@ def test_a_range_reads_only_its_own_files_through_a_pushed_filter(
     assert all("GreaterThanOrEqual(seq" in plan for _, plan in scans)
 
 
+def test_a_range_of_many_files_gives_each_core_several_tasks(spark, tmp_path, deliver):
+    job, tasks = Recorder(spark, f"{tmp_path}/job"), []
+    job.transform = lambda rows: tasks.append(rows.rdd.getNumPartitions()) or rows
+    job.catch_up(deliver(*(range(first, first + 5) for first in range(0, 120, 5))))
+    assert [row.seq for batch in job.batches for row in batch] == list(range(120))
+    assert min(tasks) >= 3 * spark.sparkContext.defaultParallelism
+
+
 def test_after_a_crash_the_ranges_come_as_before(spark, tmp_path, configure, deliver):
     configure(BATCH_ROWS.key, 25)
     files = deliver(range(300))

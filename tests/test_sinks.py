@@ -14,6 +14,7 @@ from latewatch.settings import BATCH_ROWS
 from latewatch.sinks.database import Database, DatabaseTable, DetectorSink, database_url
 from latewatch.sinks.parquet import BatchTable, PartitionedTable, VersionedTable
 from latewatch.sinks.topics import (
+    MESSAGES_PER_FILE,
     PARTITION_SPAN,
     Encoding,
     FolderTopic,
@@ -132,6 +133,14 @@ def test_each_partition_counts_its_own_messages(spark, tmp_path, configure):
     assert (messages.groupby(messages.payload % 100).partition_no.nunique() == 1).all()
 
 
+def test_a_long_topic_is_written_in_short_files(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    topic = FolderTopic(spark, str(tmp_path))
+    publish_numbers(topic, 0, MESSAGES_PER_FILE + 7)
+    sizes = topic.messages.read().groupBy("_metadata.file_path").count()
+    assert sorted(tuples(sizes, "count")) == [(7,), (MESSAGES_PER_FILE,)]
+
+
 def test_waves_to_a_broker_keep_each_route_in_order(spark, configure):
     configure(BATCH_ROWS.key, 5)
     events = delays(spark, A=noisy(150), B=noisy(50))
