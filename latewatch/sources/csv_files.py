@@ -3,17 +3,26 @@
 Spark's CSV source can't split such a file, and doesn't number its records. Here files are read as
 lines. With standard quoting, a line starts a record if an even number of quotes precedes it. Each
 split counts its records for both cases, and one summary per split then tells which case is true.
+Lines are counted by the task that reads them, so a longer file makes more tasks, not larger ones.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from latewatch.operators.lookup import Lookup
+from latewatch.schemas import LONG, record
 from latewatch.sources.files import numbered_files, read_files
 from latewatch.sources.history import locate_columns, parse_records
 from latewatch.workspace import checkpoint
 
-_SPLIT = ("file_id", "split")
+_SPLIT = ("file", "split")
+_COUNTS = record(parity=LONG, starts_0=LONG, starts_1=LONG)
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -24,11 +33,10 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = read_files(spark, path, "text", lineSep="\n")
     files = numbered_files(lines)
-    lines = files.join(lines.withColumn("line_no", F.monotonically_increasing_id()))
-    lines = lines.select(*_SPLIT, "line_no", F.make_valid_utf8("value").alias("line"))
+    lines = lines.select(*_SPLIT, F.make_valid_utf8("value").alias("line"))
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     lines = lines.withColumns({"odd": quotes % 2, "is_blank": F.col("line").isin("", "\r")})
-    splits = checkpoint(_openings(lines))
+    splits = checkpoint(files.join(_openings(lines)))
     records = _records(lines, splits)
 
     headers = _records(lines, splits.where("earlier <= 1")).where("record_no = 0")
@@ -44,35 +52,77 @@ def _before(value: Column, order: WindowSpec) -> Column:
     return F.sum(value).over(order) - value
 
 
+def _counted(lines: DataFrame) -> DataFrame:
+    """Add running counts within each split to lines that are still in the order of their reading.
+
+    ``parity`` is that of the quotes before the line. ``starts_0`` and ``starts_1`` count the
+    records begun so far, if the split opens outside quotes and if it opens inside.
+    """
+    schema = StructType([*lines.schema, *_COUNTS])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, quotes, earlier = None, 0, [0, 0]
+        for split, rows in _by_split(batches):
+            if split != current:
+                current, quotes, earlier = split, 0, [0, 0]
+            odd, has_text = rows["odd"].to_numpy(), ~rows["is_blank"].to_numpy(zero_copy_only=False)
+            parity = (quotes + np.cumsum(odd) - odd) % 2
+            starts = [earlier[case] + np.cumsum(has_text & (parity == case)) for case in (0, 1)]
+            quotes, earlier = quotes + odd.sum(), [counts[-1] for counts in starts]
+            yield pa.record_batch([*rows.columns, parity, *starts], names=schema.names)
+
+    return lines.mapInArrow(count, schema)
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """Cut batches where the split changes, as a task may read several small ones."""
+    for batch in batches:
+        ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in _SPLIT)).tolist()
+        for start, end in zip([0, *ends], ends):
+            yield [batch[name][start].as_py() for name in _SPLIT], batch[start:end]
+
+
 def _openings(lines: DataFrame) -> DataFrame:
-    """Per split: whether it ``opens_inside`` quotes (1) or not (0), and the ``earlier`` records."""
-    in_file = Window.partitionBy("file_id").orderBy("split")
-    parity = _before(F.col("odd"), Window.partitionBy(*_SPLIT).orderBy("line_no")) % 2
-    starts = (F.count_if((F.col("parity") == case) & ~F.col("is_blank")) for case in (0, 1))
+    """Per split: whether it ``opens_inside`` quotes (1) or not (0), and the ``earlier`` records.
+
+    A split ``has_pieces`` if any of its lines belongs to a record of several lines.
+    """
+    in_file = Window.partitionBy("file").orderBy("split")
+    starts = (F.max(f"starts_{case}") for case in (0, 1))
     earlier = _before(F.col("starts")[F.col("opens_inside")], in_file)
     return (
-        lines.withColumn("parity", parity)
+        _counted(lines.drop("line"))
         .groupBy(*_SPLIT)
         .agg(F.sum("odd").alias("odd"), F.array(*starts).alias("starts"))
         .withColumn("opens_inside", _before(F.col("odd"), in_file) % 2)
-        .select(*_SPLIT, "opens_inside", earlier.alias("earlier"))
+        .withColumn("has_pieces", F.expr("opens_inside = 1 OR odd > 0"))
+        .select(*_SPLIT, "opens_inside", "has_pieces", earlier.alias("earlier"))
     )
 
 
 def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """The numbered records of these splits. Only those that span several lines are regrouped."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    is_outside = (F.col("opens_inside") + _before(F.col("odd"), in_split)) % 2 == 0
-    numbered = (
-        Lookup(splits, *_SPLIT)
-        .join(lines, "inner")
-        .withColumn("is_start", is_outside)
-        .where("NOT (is_start AND is_blank)")
-        .withColumn("record_no", F.col("earlier") + F.count_if("is_start").over(in_split) - 1)
-    )
     is_whole = F.expr("is_start AND odd = 0")
     pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))
-    joined = numbered.where(~is_whole).groupBy("file_id", "record_no")
-    joined = joined.agg(F.array_join(pieces["line"], "\n").alias("line"))
-    records = numbered.where(is_whole).select(*joined.columns).union(joined)
+    joined = (
+        _numbered(lines, splits.where("has_pieces"))
+        .where(~is_whole)
+        .groupBy("file_id", "record_no")
+        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+    )
+    records = _numbered(lines, splits).where(is_whole).select(*joined.columns).union(joined)
     return records.select("file_id", "record_no", F.rtrim("line", F.lit("\r")).alias("_record"))
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The lines of these splits, each with its ``record_no`` and whether it ``is_start`` of it."""
+    first, last = splits.agg(F.min("split"), F.max("split")).first()
+    counted = _counted(lines.where(F.col("split").between(first, last)))
+    starts = F.when(F.col("opens_inside") == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
+    return (
+        Lookup(splits, *_SPLIT)
+        .join(counted.withColumn("line_no", F.monotonically_increasing_id()), "inner")
+        .withColumn("is_start", F.col("parity") == F.col("opens_inside"))
+        .where("NOT (is_start AND is_blank)")
+        .withColumn("record_no", F.col("earlier") + starts - 1)
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from latewatch import schemas
 from latewatch.jobs.archiving import load_export
+from latewatch.settings import BROADCAST_BYTES
 from latewatch.sources.calendar import calendar_entries
 from latewatch.sources.csv_files import read_exports
 from latewatch.sources.events import is_scorable, rejected_events
@@ -206,6 +207,30 @@ def test_loose_files_give_what_the_same_files_in_a_table_give(spark, configure,
     assert_same_rows(rejected_records(loose), rejected_records(in_table))
 
 
+def test_no_task_gets_more_of_a_file_than_its_split(spark, configure, tmp_path):
+    line = "2024-01-05,07:03,A,X,4\n"
+    configure("spark.sql.files.maxPartitionBytes", 100 * len(line))
+    (tmp_path / "export.csv").write_text(HEADER + line * 1_000)
+    records = valid_records(read_exports(spark, str(tmp_path)))
+    tasks = records.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size in tuples(tasks.count())]
+    assert sum(sizes) == 1_000 and max(sizes) <= 100
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES.default])
+def test_files_that_share_a_task_are_counted_apart(spark, configure, tmp_path, broadcast_bytes):
+    configure(BROADCAST_BYTES.key, broadcast_bytes)
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    names = ["a", "b\n\n\n\nc", "d", "e\nf"]
+    text = "".join(f'2024-01-05,07:03,A,"{name}",4\n\n' for name in names)
+    for file_id, ending in enumerate(['"never closed\n\n', "", ""], 1):
+        (tmp_path / f"{file_id}.csv").write_text(HEADER + text + ending)
+    records = valid_records(read_exports(spark, str(tmp_path)))
+    expected = [(file_id, *record) for file_id in (1, 2, 3) for record in enumerate(names, 1)]
+    assert_same_rows(records.select("file_id", "record_no", "station"), expected)
+
+
 def test_a_table_of_exports_is_scanned_once(spark, data_dir):
     records = parse_exports(read_table(spark, data_dir, "history_files"))
     assert plan_of(records).count("FileScan") == 1
